@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT, UNKNOWN_BOROUGH, Preset
 from civicflow.functions.dates import date_flag, parse_feed_timestamp, wall_clock
-from civicflow.operators.combine import merge_one_row
+from civicflow.operators.combine import attach_global, merge_one_row
 from civicflow.operators.dedup import latest_per_key
 from civicflow.operators.measures import last_pipeline_run
 
@@ -157,3 +157,45 @@ def quarantine_rejected_requests(raw: DataFrame, preset: Preset = DEFAULT) -> Da
     )
     return joined.select("ingest_id", "unique_key", reason.alias("reason")).filter(
         F.col("reason").isNotNull())
+
+
+def run_reconciliation(run_log: DataFrame, requests: DataFrame, observations: DataFrame) -> DataFrame:
+    """Each logged run's reported counts against the raw rows loaded in its window.
+
+    A run's window is (previous run's ``ran_at``, its own ``ran_at``]; the
+    first window is open below.  Raw rows are first counted per load time,
+    then matched to windows with an equi-join on the calendar day: every
+    window is expanded to the days it touches and load times before the first
+    run are pinned to the first run's day.  Rows after the last run are not
+    reported.
+    """
+    order = Window.orderBy("ran_at", "run_id")
+    runs = run_log.select("run_id", "ran_at", "rows_311", "rows_weather",
+                          F.lag("ran_at").over(order).alias("_prev"))
+    first_day = run_log.agg(F.min("ran_at").cast("date").alias("_first_day"))
+    run_days = runs.select(
+        "run_id", "ran_at", "_prev",
+        F.explode(F.sequence(F.coalesce(F.col("_prev"), F.col("ran_at")).cast("date"),
+                             F.col("ran_at").cast("date"))).alias("_day"),
+    )
+
+    def counted(raw: DataFrame, name: str) -> DataFrame:
+        per_load = raw.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("_rows"))
+        bucketed = attach_global(per_load, first_day).select(
+            "ingested_at", "_rows",
+            F.greatest(F.col("ingested_at").cast("date"), F.col("_first_day")).alias("_day"))
+        matched = bucketed.join(run_days, "_day", "inner").filter(
+            (F.col("_prev").isNull() | (F.col("ingested_at") > F.col("_prev")))
+            & (F.col("ingested_at") <= F.col("ran_at")))
+        return matched.groupBy("run_id").agg(F.sum("_rows").cast("long").alias(name))
+
+    out = (runs.join(counted(requests, "raw_requests"), "run_id", "left")
+           .join(counted(observations, "raw_observations"), "run_id", "left"))
+    raw_req = F.coalesce(F.col("raw_requests"), F.lit(0)).cast("long")
+    raw_obs = F.coalesce(F.col("raw_observations"), F.lit(0)).cast("long")
+    return out.select(
+        "run_id", "ran_at", "rows_311", raw_req.alias("raw_requests"),
+        (F.col("rows_311") - raw_req).alias("diff_requests"),
+        "rows_weather", raw_obs.alias("raw_observations"),
+        (F.col("rows_weather") - raw_obs).alias("diff_observations"),
+    )
