@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.functions.bands import precipitation_band, temperature_band
@@ -24,12 +24,22 @@ def complaint_groups(staged: DataFrame) -> DataFrame:
     the same groups as joining first, with far fewer rows to join.
     """
     micros = resolution_micros(F.col("created_at"), F.col("closed_at"))
-    return staged.groupBy(*GRAIN).agg(
+    groups = staged.groupBy(*GRAIN).agg(
         F.count(F.lit(1)).alias("complaint_count"),
-        F.avg("resolution_hours").alias("avg_resolution_hrs"),
-        F.count("resolution_hours").alias("resolved_count"),
+        F.count(micros).alias("resolved_count"),
         F.sum(micros).alias("resolution_micros_sum"),
     )
+    return groups.withColumn("avg_resolution_hrs", mean_resolution_hours(
+        F.col("resolution_micros_sum"), F.col("resolved_count")))
+
+
+def mean_resolution_hours(micros_sum: Column, resolved: Column) -> Column:
+    """Mean resolution hours from the exact microsecond sum; NULL when nothing was resolved.
+
+    Dividing one exact integer sum keeps the mean independent of summation
+    order, so a mart updated in place equals one rebuilt from scratch.
+    """
+    return F.when(resolved > 0, micros_sum / resolved / F.lit(3_600_000_000.0))
 
 
 def attach_weather(groups: DataFrame, weather: DataFrame) -> DataFrame:

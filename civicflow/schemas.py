@@ -17,7 +17,8 @@ STATION_RESULT = T.StructType([
     T.StructField("datatype", T.StringType()),
     T.StructField("station", T.StringType()),
     T.StructField("attributes", T.StringType()),
-    T.StructField("value", READING),
+    # Read as text and cast afterwards, so one odd value cannot void the whole page.
+    T.StructField("value", T.StringType()),
 ])
 STATION_BODY = T.StructType([T.StructField("results", T.ArrayType(STATION_RESULT))])
 
