@@ -56,7 +56,45 @@ def attach_weather(groups: DataFrame, weather: DataFrame) -> DataFrame:
 
 def daily_mart(staged: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per complaint date, borough and type with counts, resolution and weather bands."""
-    joined = attach_weather(complaint_groups(staged), weather)
+    return mart_from_groups(complaint_groups(staged), weather)
+
+
+def group_contributions(staged: DataFrame, sign: int) -> DataFrame:
+    """Additive mart measures of staged complaints per grain, multiplied by ``sign``."""
+    micros = resolution_micros(F.col("created_at"), F.col("closed_at"))
+    return staged.groupBy(*GRAIN).agg(
+        (F.count(F.lit(1)) * sign).alias("complaint_count"),
+        (F.count(micros) * sign).alias("resolved_count"),
+        (F.coalesce(F.sum(micros), F.lit(0)) * sign).alias("resolution_micros_sum"),
+    )
+
+
+def apply_group_changes(groups: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add signed contributions to stored groups; groups left without complaints disappear.
+
+    ``groups`` holds the additive columns of a mart (count, resolved count,
+    microsecond sum).  The result has the same columns and equals the groups
+    of a full rebuild, because every stored measure is an exact sum.
+    """
+    base = groups.select(*GRAIN, "complaint_count", "resolved_count",
+                         F.coalesce(F.col("resolution_micros_sum"), F.lit(0)).alias("resolution_micros_sum"))
+    summed = base.unionByName(changes).groupBy(*GRAIN).agg(
+        F.sum("complaint_count").alias("complaint_count"),
+        F.sum("resolved_count").alias("resolved_count"),
+        F.sum("resolution_micros_sum").alias("resolution_micros_sum"),
+    ).filter(F.col("complaint_count") > 0)
+    return summed.select(
+        *GRAIN, F.col("complaint_count").cast("long").alias("complaint_count"),
+        F.col("resolved_count").cast("long").alias("resolved_count"),
+        F.when(F.col("resolved_count") > 0, F.col("resolution_micros_sum")).cast("long")
+        .alias("resolution_micros_sum"),
+    ).withColumn("avg_resolution_hrs",
+                 mean_resolution_hours(F.col("resolution_micros_sum"), F.col("resolved_count")))
+
+
+def mart_from_groups(groups: DataFrame, weather: DataFrame) -> DataFrame:
+    """The mart's columns from complaint groups and daily weather."""
+    joined = attach_weather(groups, weather)
     return joined.select(
         *GRAIN, "complaint_count", "avg_resolution_hrs",
         "temp_max_c", "temp_min_c", "temp_avg_c", "precipitation_mm", "snowfall_mm",

@@ -183,3 +183,89 @@ def daily_batch_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime | No
         [(run_id, ran_at, rows_311, rows_weather)], RUN_LOG)
     log.append(entry, run_id)
     return batch_rows(spark, log, run_id)
+
+
+CURRENT_TABLE = "current_requests"
+
+
+def upsert_current_requests(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Merge every landed request record into the current-state table keyed by ``unique_key``.
+
+    The batch (each landed file once, sanitized, no lookback) is appended to
+    the raw request store, and the current-state table is republished with
+    the newest version of every key: history orders by load time, batch
+    records are newer than all history, a later-landed file wins and within a
+    file the later record wins.
+    """
+    from civicflow.operators import current
+
+    pages = inputs.request_pages(spark, data_dir)
+    raw = inputs.requests_raw(spark, data_dir)
+    run_ts = latest_instant((pages, "landed_at"), (raw, "ingested_at"))
+    root = _warehouse(spark, warehouse, "upsert_current_requests")
+    store = request_store(spark, root, raw)
+    append_request_batch(spark, store, pages, run_ts, batch_id_of(run_ts))
+    files = page_ops.latest_landed(pages)
+    records = page_ops.sanitize_request_fields(page_ops.parse_request_pages(files))
+    merged = current.merge_versions(current.history_versions(raw), current.page_versions(records))
+    publish_snapshot(merged.select(*current.CURRENT_COLUMNS), root, CURRENT_TABLE)
+    return read_current(spark, root, CURRENT_TABLE)
+
+
+def absorb_batch(requests_history: DataFrame, batch_requests: DataFrame, observations: DataFrame,
+                 stations: DataFrame, groups_before: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
+    """The mart after folding a batch of deliveries into it, equal to a full rebuild.
+
+    Only keys present in the batch are re-deduplicated: their old staged
+    version is subtracted from its group and their new one added, so a
+    request that moved to another date, borough or type leaves its old group,
+    and groups left empty disappear.  Weather is recomputed from all readings,
+    so every borough-day with new readings gets its new metrics and bands.
+    """
+    from civicflow.operators.mart import apply_group_changes, group_contributions, mart_from_groups
+    from civicflow.operators.staging import STAGED_COLUMNS
+
+    keys = batch_requests.filter(F.col("unique_key").isNotNull()).select("unique_key").distinct()
+    touched_history = requests_history.join(keys, "unique_key", "left_semi")
+    columns = requests_history.columns
+    before = stage_complaints(touched_history, preset).select(*STAGED_COLUMNS)
+    after = stage_complaints(touched_history.unionByName(batch_requests.select(*columns)), preset)
+    changes = group_contributions(before, -1).unionByName(group_contributions(after, 1))
+    groups = apply_group_changes(groups_before, changes)
+    return mart_from_groups(groups, stage_weather(observations, stations, preset))
+
+
+def absorb_late_data(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                     preset: Preset = DEFAULT) -> DataFrame:
+    """Fold the landed pages into the raw tables and the mart as one late batch.
+
+    The batch is loaded with no lookback at an instant after every history
+    row.  The mart before the batch is the published one (built from history
+    if none is published yet); the result is published as a new snapshot.
+    Batch ids come from the run instant, so applying the same batch again
+    rewrites the same raw partitions and starts from the same mart.
+    """
+    req_pages = inputs.request_pages(spark, data_dir)
+    obs_pages = inputs.station_pages(spark, data_dir)
+    stations = inputs.stations(spark, data_dir)
+    history_req = inputs.requests_raw(spark, data_dir)
+    history_obs = inputs.observations_raw(spark, data_dir)
+    latest = latest_instant((req_pages, "landed_at"), (obs_pages, "landed_at"),
+                            (history_req, "ingested_at"), (history_obs, "ingested_at"))
+    run_ts = latest + dt.timedelta(seconds=1)
+    batch_id = batch_id_of(run_ts)
+    root = _warehouse(spark, warehouse, "absorb_late_data")
+    requests = request_store(spark, root, history_req)
+    observations = observation_store(spark, root, history_obs)
+    batch_req = append_request_batch(spark, requests, req_pages, run_ts, batch_id)
+    append_observation_batch(spark, observations, obs_pages, stations, run_ts, batch_id)
+    base_root = join_path(root, "before")
+    from civicflow.sinks.snapshots import current_snapshot
+    if current_snapshot(spark, base_root, MART_TABLE) is None:
+        rebuild_and_publish_mart(history_req, history_obs, stations, base_root, preset)
+    groups_before = read_current(spark, base_root, MART_TABLE)
+    history_only = requests.read(exclude_batch=batch_id).select(*inputs.requests_raw(spark, data_dir).columns)
+    mart = absorb_batch(history_only, batch_req.select(*history_only.columns), observations.read(),
+                        stations, groups_before, preset)
+    publish_snapshot(mart, root, MART_TABLE)
+    return read_current(spark, root, MART_TABLE)
