@@ -269,3 +269,23 @@ def absorb_late_data(spark: SparkSession, data_dir: str, warehouse: str | None =
                         stations, groups_before, preset)
     publish_snapshot(mart, root, MART_TABLE)
     return read_current(spark, root, MART_TABLE)
+
+
+def export_mart_to_database(spark: SparkSession, data_dir: str, url: str,
+                            properties: dict[str, str] | None = None,
+                            preset: Preset = DEFAULT) -> DataFrame:
+    """Write the staging and mart layers to a database over JDBC and read the mart back.
+
+    ``url`` names a database the cluster can reach (for example a PostgreSQL
+    instance the dashboard reads); the mart is read back in parallel ranges of
+    its date column.
+    """
+    from civicflow.sinks import jdbc
+
+    staged = stage_complaints(inputs.requests_raw(spark, data_dir), preset)
+    weather = stage_weather(inputs.observations_raw(spark, data_dir), inputs.stations(spark, data_dir), preset)
+    mart = daily_mart(staged, weather)
+    jdbc.export_layers({"staged_complaints": staged, "staged_weather": weather, "mart": mart}, url, properties)
+    bounds = mart.agg(F.min("complaint_date").alias("lo"), F.max("complaint_date").alias("hi")).first()
+    return jdbc.read_table(spark, url, jdbc.LAYER_TABLES["mart"], properties, "complaint_date",
+                           bounds["lo"], bounds["hi"])
