@@ -22,7 +22,6 @@ from civicflow.operators.dedup import latest_per_key
 from civicflow.schemas import READING, REQUEST_PAGE, STATION_BODY
 
 _ARRAY_START = r"\A\s*\["
-_OBJECT_START = r"\A\s*\{"
 
 
 def latest_landed(pages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -121,7 +120,9 @@ def load_request_pages(pages: DataFrame, existing_raw: DataFrame, run_ts: dt.dat
 
 
 def station_page_is_object(body: Column) -> Column:
-    return body.rlike(_OBJECT_START) & F.from_json(body, STATION_BODY).isNotNull()
+    """True when the whole body parses as one JSON object (error pages and cut-off text do not)."""
+    kind = F.schema_of_variant(F.try_parse_json(body))
+    return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
 
 
 def parse_station_pages(pages: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def parse_station_pages(pages: DataFrame) -> DataFrame:
     its first 10 characters (empty when absent); values are DECIMAL(12,3).
     """
     parsed = F.from_json(F.col("body"), STATION_BODY)
-    results = F.when(F.col("body").rlike(_OBJECT_START), parsed.getField("results"))
+    results = F.when(station_page_is_object(F.col("body")), parsed.getField("results"))
     exploded = pages.select("file_name", "station_id", "landed_at",
                             F.posexplode(results).alias("pos", "r"))
     return exploded.select(
@@ -171,12 +172,11 @@ def station_load_report(pages: DataFrame, stations: DataFrame) -> DataFrame:
     """Per configured station: landed files, failed files and readings yielded."""
     files = latest_landed(pages, extra=("station_id",))
     parsed = F.from_json(F.col("body"), STATION_BODY)
+    is_object = station_page_is_object(F.col("body"))
     per_file = files.select(
-        "station_id",
-        (~station_page_is_object(F.col("body"))).alias("_failed"),
-        F.coalesce(F.size(F.when(F.col("body").rlike(_OBJECT_START), parsed.getField("results"))),
-                   F.lit(0)).alias("_rows"),
-    ).select("station_id", "_failed", F.when(F.col("_rows") < 0, 0).otherwise(F.col("_rows")).alias("_rows"))
+        "station_id", (~is_object).alias("_failed"),
+        F.coalesce(F.size(F.when(is_object, parsed.getField("results"))), F.lit(0)).alias("_rows"),
+    ).select("station_id", "_failed", F.greatest(F.col("_rows"), F.lit(0)).alias("_rows"))
     per_station = per_file.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.count_if("_failed").alias("n_failed"),
