@@ -13,19 +13,21 @@ from civicflow.config import (
 )
 
 
-def temperature_band(temp_max: Column) -> Column:
-    """Band of the daily maximum; first lower bound (inclusive) reached wins, NULL is the coldest."""
-    expr = None
+def temperature_band(temp_max: Column, null_label: str | None = TEMPERATURE_FALLBACK) -> Column:
+    """Band of the daily maximum; first lower bound (inclusive) reached wins.
+
+    A missing maximum gets ``null_label``, by default the coldest band as the
+    dashboard slicers expect; pass another label (or None) to keep it apart.
+    """
+    expr = F.when(temp_max.isNull(), F.lit(null_label))
     for bound, label in TEMPERATURE_BANDS:
-        cond = temp_max >= F.lit(bound)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+        expr = expr.when(temp_max >= F.lit(bound), F.lit(label))
     return expr.otherwise(F.lit(TEMPERATURE_FALLBACK))
 
 
-def precipitation_band(precip: Column) -> Column:
-    """Band of the daily rainfall; bounds are strict, NULL is Dry."""
-    expr = None
+def precipitation_band(precip: Column, null_label: str | None = PRECIPITATION_FALLBACK) -> Column:
+    """Band of the daily rainfall; bounds are strict.  Missing rainfall gets ``null_label`` (Dry)."""
+    expr = F.when(precip.isNull(), F.lit(null_label))
     for bound, label in PRECIPITATION_BANDS:
-        cond = precip > F.lit(bound)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+        expr = expr.when(precip > F.lit(bound), F.lit(label))
     return expr.otherwise(F.lit(PRECIPITATION_FALLBACK))

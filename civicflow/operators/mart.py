@@ -54,9 +54,14 @@ def attach_weather(groups: DataFrame, weather: DataFrame) -> DataFrame:
     return groups.join(w, cond, "left").drop("w_borough", "obs_date")
 
 
-def daily_mart(staged: DataFrame, weather: DataFrame) -> DataFrame:
-    """One row per complaint date, borough and type with counts, resolution and weather bands."""
-    return mart_from_groups(complaint_groups(staged), weather)
+def daily_mart(staged: DataFrame, weather: DataFrame, null_label: tuple[str | None, str | None] | None = None
+               ) -> DataFrame:
+    """One row per complaint date, borough and type with counts, resolution and weather bands.
+
+    ``null_label`` optionally relabels groups without weather as
+    (temperature label, rainfall label) instead of the coldest and dry bands.
+    """
+    return mart_from_groups(complaint_groups(staged), weather, null_label)
 
 
 def group_contributions(staged: DataFrame, sign: int) -> DataFrame:
@@ -92,14 +97,17 @@ def apply_group_changes(groups: DataFrame, changes: DataFrame) -> DataFrame:
                  mean_resolution_hours(F.col("resolution_micros_sum"), F.col("resolved_count")))
 
 
-def mart_from_groups(groups: DataFrame, weather: DataFrame) -> DataFrame:
+def mart_from_groups(groups: DataFrame, weather: DataFrame,
+                     null_label: tuple[str | None, str | None] | None = None) -> DataFrame:
     """The mart's columns from complaint groups and daily weather."""
     joined = attach_weather(groups, weather)
+    temp = temperature_band(F.col("temp_max_c")) if null_label is None \
+        else temperature_band(F.col("temp_max_c"), null_label[0])
+    precip = precipitation_band(F.col("precipitation_mm")) if null_label is None \
+        else precipitation_band(F.col("precipitation_mm"), null_label[1])
     return joined.select(
         *GRAIN, "complaint_count", "avg_resolution_hrs",
         "temp_max_c", "temp_min_c", "temp_avg_c", "precipitation_mm", "snowfall_mm",
-        "wind_speed_ms",
-        temperature_band(F.col("temp_max_c")).alias("temp_category"),
-        precipitation_band(F.col("precipitation_mm")).alias("precip_category"),
+        "wind_speed_ms", temp.alias("temp_category"), precip.alias("precip_category"),
         "resolved_count", "resolution_micros_sum",
     )

@@ -9,6 +9,7 @@ averages.  Large sums are taken as DECIMAL so they cannot overflow.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,14 +37,22 @@ def _resolution_sums() -> list[Column]:
     ]
 
 
-def total_complaints(mart: DataFrame) -> DataFrame:
-    """Headline total: sum of complaint counts, 0 on an empty mart."""
-    return mart.agg(F.coalesce(_total(), F.lit(0).cast("long")).alias("total"))
+def _sliced(mart: DataFrame, where: Column | str | None) -> DataFrame:
+    """Rows selected by the dashboard slicers (a filter applied before any measure)."""
+    return mart if where is None else mart.filter(where)
 
 
-def daily_trend(mart: DataFrame) -> DataFrame:
-    """City-wide complaints per day that has complaints."""
-    return mart.groupBy("complaint_date").agg(_total().alias("total"))
+def total_complaints(mart: DataFrame, by: Sequence[str] = (), where: Column | str | None = None) -> DataFrame:
+    """Headline total: sum of complaint counts per ``by`` group; 0 on an empty mart without grouping."""
+    rows = _sliced(mart, where)
+    if by:
+        return rows.groupBy(*by).agg(_total().alias("total"))
+    return rows.agg(F.coalesce(_total(), F.lit(0).cast("long")).alias("total"))
+
+
+def daily_trend(mart: DataFrame, by: Sequence[str] = (), where: Column | str | None = None) -> DataFrame:
+    """Complaints per day (and per ``by`` group) over the days that have complaints."""
+    return _sliced(mart, where).groupBy(*by, "complaint_date").agg(_total().alias("total"))
 
 
 def calendar_daily_totals(mart: DataFrame) -> DataFrame:
@@ -59,36 +68,38 @@ def calendar_daily_totals(mart: DataFrame) -> DataFrame:
     return calendar.join(daily, "date", "left").select("date", "total")
 
 
-def rolling_7d_average(mart: DataFrame, days: int = 7) -> DataFrame:
+def rolling_7d_average(mart: DataFrame, days: int = 7, by: Sequence[str] = (),
+                       where: Column | str | None = None) -> DataFrame:
     """Mean daily total over each date and the six days before it that have data.
 
     Each daily total is sent to the ``days`` dates whose window contains it and
     summed there, so the computation is an ordinary distributed aggregation
     rather than one ordered window over the whole history.
     """
-    daily = daily_trend(mart)
+    daily = daily_trend(mart, by, where)
     spread = daily.select(
-        "complaint_date", "total", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_shift"),
-    ).select(F.date_add("complaint_date", F.col("_shift")).alias("complaint_date"), "total")
-    window = spread.groupBy("complaint_date").agg(
+        *by, "complaint_date", "total", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_shift"),
+    ).select(*by, F.date_add("complaint_date", F.col("_shift")).alias("complaint_date"), "total")
+    window = spread.groupBy(*by, "complaint_date").agg(
         F.sum("total").alias("_sum"), F.count(F.lit(1)).alias("days_in_window"))
-    return daily.join(window, "complaint_date", "inner").select(
-        "complaint_date", "total",
+    return daily.join(window, [*by, "complaint_date"], "inner").select(
+        *by, "complaint_date", "total",
         (F.col("_sum") / F.col("days_in_window")).cast("double").alias("avg_7d"),
         F.col("days_in_window").cast("long").alias("days_in_window"),
     )
 
 
-def weather_complaint_index(mart: DataFrame) -> DataFrame:
+def weather_complaint_index(mart: DataFrame, by: Sequence[str] = (),
+                            where: Column | str | None = None) -> DataFrame:
     """The index as the dashboard formula evaluates it per single selected band.
 
     Total complaints over the band's mean row count, which is the band's
-    number of mart rows.
+    number of mart rows (within each ``by`` group and the slicers' rows).
     """
-    per_band = mart.groupBy("temp_category").agg(
+    per_band = _sliced(mart, where).groupBy(*by, "temp_category").agg(
         _total().alias("total"), F.avg("complaint_count").alias("mean_count"))
     return per_band.select(
-        "temp_category", "total", F.col("mean_count").cast("double").alias("mean_count"),
+        *by, "temp_category", "total", F.col("mean_count").cast("double").alias("mean_count"),
         F.try_divide(F.col("total").cast("double"), F.col("mean_count")).alias("weather_index"),
     )
 
