@@ -19,8 +19,9 @@ from civicflow.operators.mart import daily_mart
 from civicflow.operators.staging import stage_complaints
 from civicflow.operators.weather import stage_weather
 from civicflow.plans import inputs
-from civicflow.schemas import OBSERVATIONS_RAW, REQUESTS_LOADED, RUN_LOG
+from civicflow.schemas import OBSERVATIONS_RAW, REQUESTS_LOADED, REQUESTS_RAW, RUN_LOG
 from civicflow.session import join_path, scratch_path, session_timezone
+from civicflow.sinks.files import exists
 from civicflow.sinks.raw import RawTable
 from civicflow.sinks.snapshots import publish_snapshot, read_current
 from civicflow.sources import pages as page_ops
@@ -67,7 +68,7 @@ def append_request_batch(spark: SparkSession, store: RawTable, pages: DataFrame,
                          days_back: int | None = None) -> DataFrame:
     """Load the not-yet-loaded request pages as batch ``batch_id``; return the batch's rows."""
     fresh = store.new_files(pages, batch_id)
-    rows = page_ops.load_request_pages(fresh, store.read(exclude_batch=batch_id), run_ts,
+    rows = page_ops.load_request_pages(fresh, store.id_floor(exclude_batch=batch_id), run_ts,
                                        session_timezone(spark), as_of, days_back)
     store.append(rows, batch_id)
     store.record_files(page_ops.latest_landed(fresh), batch_id)
@@ -79,7 +80,7 @@ def append_observation_batch(spark: SparkSession, store: RawTable, pages: DataFr
                              as_of: dt.date | None = None, days_back: int | None = None) -> DataFrame:
     """Load the not-yet-loaded station pages as batch ``batch_id``; return the batch's rows."""
     fresh = store.new_files(pages, batch_id)
-    rows = page_ops.load_station_pages(fresh, stations, store.read(exclude_batch=batch_id), run_ts,
+    rows = page_ops.load_station_pages(fresh, stations, store.id_floor(exclude_batch=batch_id), run_ts,
                                        session_timezone(spark), as_of, days_back)
     store.append(rows, batch_id)
     store.record_files(page_ops.latest_landed(fresh, extra=("station_id",)), batch_id)
@@ -153,13 +154,18 @@ def refresh_mart_snapshot(spark: SparkSession, data_dir: str, warehouse: str | N
 def daily_batch_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None,
                     as_of: dt.datetime | None = None, request_days_back: int | None = 2,
                     observation_days_back: int | None = 5, warehouse: str | None = None,
-                    preset: Preset = DEFAULT) -> DataFrame:
+                    preset: Preset = DEFAULT, incremental: bool = True) -> DataFrame:
     """The daily run: load landed pages, rebuild and publish the mart, then log the run.
 
     The run id is one more than the largest logged id, and every write of the
     run is keyed by it: a rerun after a stop replaces the stopped attempt's
     partial writes instead of appending them again.  A failure raises before
     the log row is written, leaving the previous mart published.
+
+    When the previous run's mart is stored in the warehouse and
+    ``incremental`` is set, the new mart is that mart with this run's batch
+    folded in by exact per-group changes (see ``absorb_batch``), which equals
+    a full rebuild without re-reading all history; otherwise it is rebuilt.
     """
     req_pages = inputs.request_pages(spark, data_dir)
     obs_pages = inputs.station_pages(spark, data_dir)
@@ -175,7 +181,17 @@ def daily_batch_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime | No
     loaded_req = append_request_batch(spark, requests, req_pages, run_ts, run_id, as_of, request_days_back)
     loaded_obs = append_observation_batch(spark, observations, obs_pages, stations, run_ts, run_id,
                                           as_of.date(), observation_days_back)
-    rebuild_and_publish_mart(requests.read(), observations.read(), stations, root, preset)
+    previous = join_path(root, "mart_by_run", f"run_id={run_id - 1}")
+    if incremental and exists(spark, join_path(previous, "_SUCCESS")):
+        history = requests.read(exclude_batch=run_id).select(*REQUESTS_RAW.fieldNames())
+        mart = absorb_batch(history, loaded_req.select(*REQUESTS_RAW.fieldNames()), observations.read(),
+                            stations, spark.read.parquet(previous), preset)
+    else:
+        mart = daily_mart(stage_complaints(requests.read(), preset),
+                          stage_weather(observations.read(), stations, preset))
+    this_run = join_path(root, "mart_by_run", f"run_id={run_id}")
+    mart.write.mode("overwrite").parquet(this_run)
+    publish_snapshot(spark.read.parquet(this_run), root, MART_TABLE)
     rows_311 = loaded_req.count()
     rows_weather = loaded_obs.count()
     ran_at = max(dt.datetime.now(dt.timezone.utc), run_ts)

@@ -18,6 +18,11 @@ from pyspark.sql import types as T
 from civicflow.session import join_path
 from civicflow.sinks.files import exists
 
+IDS_SCHEMA = T.StructType([
+    T.StructField("max_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 FILES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("landed_at", T.TimestampType()),
@@ -40,6 +45,35 @@ class RawTable:
     def files_path(self) -> str:
         return join_path(self.path, "_files")
 
+    @property
+    def ids_path(self) -> str:
+        return join_path(self.path, "_ids")
+
+    HISTORY_BATCH = -1
+
+    def id_floor(self, exclude_batch: int | None = None) -> DataFrame:
+        """The largest ingest id in use, outside batch ``exclude_batch``, as a one-column frame.
+
+        Every batch records its largest id when it is appended, and the history
+        table's largest id is recorded once, so a new batch never rescans the
+        raw table to find where its ids start.
+        """
+        from civicflow.sinks.files import list_dirs
+        if self.history is not None and f"batch_id={self.HISTORY_BATCH}" not in list_dirs(self.spark, self.ids_path):
+            self._record_ids(self.history, self.HISTORY_BATCH)
+        if not any(n.startswith("batch_id=") for n in list_dirs(self.spark, self.ids_path)):
+            return self.spark.createDataFrame([], "ingest_id bigint")
+        ids = self.spark.read.schema(IDS_SCHEMA).parquet(self.ids_path)
+        if exclude_batch is not None:
+            ids = ids.filter(F.col("batch_id") != F.lit(exclude_batch))
+        return ids.select(F.col("max_id").alias("ingest_id"))
+
+    def _record_ids(self, rows: DataFrame, batch_id: int) -> None:
+        (rows.agg(F.max("ingest_id").cast("long").alias("max_id"))
+         .withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.ids_path))
+
     def appended(self, exclude_batch: int | None = None) -> DataFrame | None:
         if not exists(self.spark, join_path(self.path, "_SUCCESS")) and not self._has_batches():
             return None
@@ -76,6 +110,9 @@ class RawTable:
          .withColumn("ingest_date", F.to_date(self.time_column))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", "ingest_date").parquet(self.path))
+        if "ingest_id" in self.schema.fieldNames():
+            written = self.spark.read.parquet(self.path).filter(F.col("batch_id") == F.lit(batch_id))
+            self._record_ids(written, batch_id)
 
     def loaded_files(self, exclude_batch: int | None = None) -> DataFrame:
         if not self._has_file_log():

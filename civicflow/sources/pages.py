@@ -94,13 +94,14 @@ def _with_ingest_ids(rows: DataFrame, sizes: DataFrame, existing: DataFrame) ->
         "ingest_id", F.col("_base") + F.col("_offset") + F.col("pos") + F.lit(1)).drop("_base", "_offset")
 
 
-def load_request_pages(pages: DataFrame, existing_raw: DataFrame, run_ts: dt.datetime,
+def load_request_pages(pages: DataFrame, existing_ids: DataFrame, run_ts: dt.datetime,
                        session_tz: str, as_of: dt.datetime | None = None,
                        days_back: int | None = None) -> DataFrame:
     """Rows to append to the raw request table for one run.
 
     Every landed file is taken once (latest copy), every record is sanitized
-    and stamped with the run instant and a new ingest id, and flagged for a
+    and stamped with the run instant and a new ingest id above every id in
+    ``existing_ids`` (the raw table or a log of its largest ids), and flagged for a
     future or unparseable created date.  With ``days_back`` only records
     created strictly after midnight ``days_back`` days before the as-of date
     are kept.  Nothing is deduplicated.
@@ -114,7 +115,7 @@ def load_request_pages(pages: DataFrame, existing_raw: DataFrame, run_ts: dt.dat
         since = F.date_sub(as_of_col.cast("date"), days_back).cast("timestamp_ntz")
         flagged = flagged.filter(parse_feed_timestamp(F.col("created_date")) > since)
     sizes = files.select("file_name", F.json_array_length("body").alias("_n"))
-    stamped = _with_ingest_ids(flagged, sizes, existing_raw)
+    stamped = _with_ingest_ids(flagged, sizes, existing_ids)
     return stamped.select(
         "ingest_id", instant_column(run_ts, session_tz).alias("ingested_at"), *REQUEST_FIELDS, "date_flag")
 
@@ -145,7 +146,7 @@ def parse_station_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def load_station_pages(pages: DataFrame, stations: DataFrame, existing_obs: DataFrame,
+def load_station_pages(pages: DataFrame, stations: DataFrame, existing_ids: DataFrame,
                        run_ts: dt.datetime, session_tz: str, as_of: dt.date | None = None,
                        days_back: int | None = None) -> DataFrame:
     """Rows to append to the raw observation table for one run.
@@ -162,7 +163,7 @@ def load_station_pages(pages: DataFrame, stations: DataFrame, existing_obs: Data
     if days_back is not None:
         day = F.lit(as_of if as_of is not None else run_ts.date())
         readings = readings.filter(parse_iso_date(F.col("date")).between(F.date_sub(day, days_back), day))
-    stamped = _with_ingest_ids(readings.join(labels, "station_id", "inner"), sizes, existing_obs)
+    stamped = _with_ingest_ids(readings.join(labels, "station_id", "inner"), sizes, existing_ids)
     return stamped.select(
         "ingest_id", instant_column(run_ts, session_tz).alias("ingested_at"), "station_id",
         "station_name", "date", "datatype", "value", "attributes")

@@ -83,7 +83,7 @@ def start_request_ingest(pages: DataFrame, store_path: str, checkpoint: str,
         store = RawTable(spark, store_path, REQUESTS_LOADED, history)
         fresh = store.new_files(batch, epoch)
         run_ts = _now()
-        rows = page_ops.load_request_pages(fresh, store.read(exclude_batch=epoch), run_ts,
+        rows = page_ops.load_request_pages(fresh, store.id_floor(exclude_batch=epoch), run_ts,
                                            session_timezone(spark), as_of)
         store.append(rows, epoch)
         store.record_files(page_ops.latest_landed(fresh), epoch)
@@ -99,7 +99,7 @@ def start_station_ingest(pages: DataFrame, stations: DataFrame, store_path: str,
         spark = batch.sparkSession
         store = RawTable(spark, store_path, OBSERVATIONS_RAW, history)
         fresh = store.new_files(batch, epoch)
-        rows = page_ops.load_station_pages(fresh, stations, store.read(exclude_batch=epoch), _now(),
+        rows = page_ops.load_station_pages(fresh, stations, store.id_floor(exclude_batch=epoch), _now(),
                                            session_timezone(spark))
         store.append(rows, epoch)
         store.record_files(page_ops.latest_landed(fresh, extra=("station_id",)), epoch)

@@ -80,3 +80,22 @@ def test_daily_run_logs_once_and_keeps_mart_on_failure(spark, small_dir):
                           inputs.run_log(spark, small_dir), time_column="ran_at").read()
     assert log.filter(f"run_id > {again.run_id}").count() == 0
     assert committed_snapshots(spark, wh, ingest.MART_TABLE) == published
+
+
+def test_incremental_daily_run_equals_rebuild(spark, small_dir):
+    wh = tempfile.mkdtemp(prefix="daily-inc-")
+    early_dir = tempfile.mkdtemp(prefix="early-")
+    for name in os.listdir(small_dir):
+        shutil.copy(os.path.join(small_dir, name), early_dir)
+    for table in ("request_pages", "station_pages"):
+        pages = pq.read_table(os.path.join(small_dir, f"{table}.parquet")).sort_by("landed_at")
+        pq.write_table(pages.slice(0, pages.num_rows // 2), os.path.join(early_dir, f"{table}.parquet"))
+    ingest.daily_batch_run(spark, early_dir, warehouse=wh, request_days_back=None, observation_days_back=None)
+    second = ingest.daily_batch_run(spark, small_dir, warehouse=wh, request_days_back=None,
+                                    observation_days_back=None).first()
+    assert second.rows_311 > 0
+    cols = inputs.requests_raw(spark, small_dir).columns
+    req = ingest.request_store(spark, wh, inputs.requests_raw(spark, small_dir)).read().select(*cols)
+    obs = ingest.observation_store(spark, wh, inputs.observations_raw(spark, small_dir)).read()
+    rebuild = daily_mart(stage_complaints(req), stage_weather(obs, inputs.stations(spark, small_dir)))
+    assert_same_rows(_rows(read_current(spark, wh, ingest.MART_TABLE)), _rows(rebuild))
