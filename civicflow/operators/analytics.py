@@ -6,12 +6,12 @@ every group is reduced map-side and no group's rows are gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.config import UNKNOWN_BOROUGH
 from civicflow.functions.dates import parse_feed_timestamp
-from civicflow.operators.combine import EXACT, attach_global, pearson_from_sums
+from civicflow.operators.combine import EXACT, pearson_from_sums
 from civicflow.operators.measures import borough_days
 
 
@@ -108,37 +108,46 @@ def type_temperature_correlation(staged: DataFrame, weather: DataFrame) -> DataF
     """Per complaint type, Pearson's r of borough-day counts with the day's maximum temperature.
 
     Borough-days without complaints of a type count as zero.  Zeros add
-    nothing to the sums of counts, so only days with complaints are joined and
-    the population's own sums are attached from a one-row aggregate; no
-    type-by-day grid is built.
+    nothing to the sums of counts, so only days with complaints are joined;
+    the population's own sums are carried by one extra row of the per-type
+    aggregate.  No type-by-day grid is built.
     """
     span = staged.agg(F.min("complaint_date").alias("_lo"), F.max("complaint_date").alias("_hi"))
-    population = attach_global(
-        weather.filter(F.col("temp_max_c").isNotNull() & (F.col("borough") != F.lit(UNKNOWN_BOROUGH)))
-        .select("borough", "obs_date", "temp_max_c"),
-        span,
-    ).filter(F.col("obs_date").between(F.col("_lo"), F.col("_hi"))).select(
-        "borough", F.col("obs_date").alias("complaint_date"), F.col("temp_max_c").cast(EXACT).alias("t"))
-    pop_sums = population.agg(
-        F.count(F.lit(1)).cast("long").alias("n_days"),
-        F.sum("t").alias("st"), F.sum(F.col("t") * F.col("t")).alias("stt"))
-    counts = (staged.filter(F.col("complaint_type").isNotNull())
-              .groupBy("complaint_type", "borough", "complaint_date")
+    calendar = span.filter(F.col("_lo").isNotNull()).select(
+        F.explode(F.sequence("_lo", "_hi")).alias("complaint_date"))
+    population = (weather.filter(F.col("temp_max_c").isNotNull() & (F.col("borough") != F.lit(UNKNOWN_BOROUGH)))
+                  .select("borough", F.col("obs_date").alias("complaint_date"),
+                          F.col("temp_max_c").cast(EXACT).alias("t"))
+                  .join(calendar, "complaint_date", "inner"))
+    typed = staged.filter(F.col("complaint_type").isNotNull())
+    counts = (typed.groupBy("complaint_type", "borough", "complaint_date")
               .agg(F.count(F.lit(1)).cast(EXACT).alias("c")))
-    in_population = counts.join(population, ["borough", "complaint_date"], "inner")
-    per_type_all = staged.filter(F.col("complaint_type").isNotNull()).select("complaint_type").distinct()
-    per_type = in_population.groupBy("complaint_type").agg(
-        F.sum("c").alias("sc"), F.sum(F.col("c") * F.col("c")).alias("scc"),
-        F.sum(F.col("c") * F.col("t")).alias("sct"))
-    types = attach_global(per_type_all.join(per_type, "complaint_type", "left"), pop_sums)
     zero = F.lit(0).cast(EXACT)
-    sc = F.coalesce(F.col("sc"), zero)
-    return types.select(
+    # Every type, with the sums of its counts over the population's borough-days ...
+    per_type = (typed.select("complaint_type", F.lit(None).cast(EXACT).alias("c"), F.lit(None).cast(EXACT).alias("t"))
+                .unionByName(counts.join(population, ["borough", "complaint_date"], "inner")
+                             .select("complaint_type", "c", "t")))
+    # ... and one row, with no type, holding the population's size and temperature sums.
+    pop_row = population.select(F.lit(None).cast("string").alias("complaint_type"),
+                                F.lit(None).cast(EXACT).alias("c"), "t", F.lit(True).alias("_pop"))
+    sums = (per_type.withColumn("_pop", F.lit(False)).unionByName(pop_row)
+            .groupBy("_pop", "complaint_type").agg(
+                F.coalesce(F.sum("c"), zero).alias("sc"), F.coalesce(F.sum(F.col("c") * F.col("c")), zero).alias("scc"),
+                F.coalesce(F.sum(F.col("c") * F.col("t")), zero).alias("sct"),
+                F.count("t").alias("_n"), F.sum("t").alias("_st"), F.sum(F.col("t") * F.col("t")).alias("_stt")))
+    # The aggregate has one row per complaint type plus one: a window over it stays small.
+    everything = Window.partitionBy()
+
+    def population_value(name: str) -> Column:
+        return F.max(F.when(F.col("_pop"), F.col(name))).over(everything)
+
+    with_pop = sums.select("*", population_value("_n").alias("n_days"), population_value("_st").alias("st"),
+                           population_value("_stt").alias("stt"))
+    return with_pop.filter(~F.col("_pop")).select(
         "complaint_type", F.coalesce(F.col("n_days"), F.lit(0)).cast("long").alias("n_days"),
-        sc.cast("long").alias("complaints"),
-        pearson_from_sums(F.coalesce(F.col("n_days"), F.lit(0)), sc, F.col("st"),
-                          F.coalesce(F.col("scc"), zero), F.col("stt"),
-                          F.coalesce(F.col("sct"), zero)).alias("r_temp"),
+        F.col("sc").cast("long").alias("complaints"),
+        pearson_from_sums(F.coalesce(F.col("n_days"), F.lit(0)), F.col("sc"), F.col("st"), F.col("scc"),
+                          F.col("stt"), F.col("sct")).alias("r_temp"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Helpers for attaching global aggregates and exact correlation statistics."""
+"""Helpers for one-row summaries and exact correlation statistics."""
 
 from __future__ import annotations
 
@@ -11,16 +11,6 @@ from pyspark.sql import types as T
 EXACT = T.DecimalType(38, 6)
 
 
-def attach_global(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add the columns of ``totals``, a global aggregate with exactly one row, to every row.
-
-    ``totals`` must be an aggregate without grouping keys, so its size is
-    proven to be one row and it is broadcast.
-    """
-    keyed = totals.withColumn("_global", F.lit(0))
-    return df.withColumn("_global", F.lit(0)).join(F.broadcast(keyed), "_global", "left").drop("_global")
-
-
 def merge_one_row(frames: Sequence[DataFrame]) -> DataFrame:
     """Merge one-row frames with disjoint columns into one row, without a join."""
     cols: list[str] = []

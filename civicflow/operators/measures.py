@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.config import BOROUGHS
-from civicflow.operators.combine import attach_global, moment_sums, pearson_of
+from civicflow.operators.combine import moment_sums, pearson_of
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -119,10 +119,11 @@ def band_baseline_index(mart: DataFrame) -> DataFrame:
 def borough_breakdown(mart: DataFrame) -> DataFrame:
     """Complaints per borough and the borough's share of the city total, in percent."""
     per_borough = mart.groupBy("borough").agg(_total().alias("total"))
-    city = mart.agg(F.sum("complaint_count").alias("_city"))
-    return attach_global(per_borough, city).select(
+    # One row per borough: the window spans a handful of rows, whatever the data volume.
+    city = F.sum("total").over(Window.partitionBy())
+    return per_borough.select(
         "borough", "total",
-        F.try_divide(F.col("total") * F.lit(100.0), F.col("_city").cast("double")).alias("pct_of_total"),
+        F.try_divide(F.col("total") * F.lit(100.0), city.cast("double")).alias("pct_of_total"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT, UNKNOWN_BOROUGH, Preset
 from civicflow.functions.dates import date_flag, parse_feed_timestamp, wall_clock
-from civicflow.operators.combine import attach_global, merge_one_row
+from civicflow.operators.combine import merge_one_row
 from civicflow.operators.dedup import latest_per_key
 from civicflow.operators.measures import last_pipeline_run
 
@@ -169,10 +169,11 @@ def run_reconciliation(run_log: DataFrame, requests: DataFrame, observations: Da
     run are pinned to the first run's day.  Rows after the last run are not
     reported.
     """
+    # The run log has one row per run, so ordering it in one window stays small.
     order = Window.orderBy("ran_at", "run_id")
     runs = run_log.select("run_id", "ran_at", "rows_311", "rows_weather",
                           F.lag("ran_at").over(order).alias("_prev"))
-    first_day = run_log.agg(F.min("ran_at").cast("date").alias("_first_day"))
+    first_day = run_log.agg(F.min("ran_at").cast("date")).first()[0]
     run_days = runs.select(
         "run_id", "ran_at", "_prev",
         F.explode(F.sequence(F.coalesce(F.col("_prev"), F.col("ran_at")).cast("date"),
@@ -181,14 +182,17 @@ def run_reconciliation(run_log: DataFrame, requests: DataFrame, observations: Da
 
     def counted(raw: DataFrame, name: str) -> DataFrame:
         per_load = raw.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("_rows"))
-        bucketed = attach_global(per_load, first_day).select(
-            "ingested_at", "_rows",
-            F.greatest(F.col("ingested_at").cast("date"), F.col("_first_day")).alias("_day"))
+        bucketed = per_load.select(
+            "ingested_at", "_rows", F.greatest(F.col("ingested_at").cast("date"), F.lit(first_day)).alias("_day"))
         matched = bucketed.join(run_days, "_day", "inner").filter(
             (F.col("_prev").isNull() | (F.col("ingested_at") > F.col("_prev")))
             & (F.col("ingested_at") <= F.col("ran_at")))
         return matched.groupBy("run_id").agg(F.sum("_rows").cast("long").alias(name))
 
+    if first_day is None:
+        empty = run_log.select("run_id", "ran_at", "rows_311")
+        return empty.select("run_id", "ran_at", "rows_311", *[F.lit(0).cast("long").alias(c) for c in (
+            "raw_requests", "diff_requests", "rows_weather", "raw_observations", "diff_observations")])
     out = (runs.join(counted(requests, "raw_requests"), "run_id", "left")
            .join(counted(observations, "raw_observations"), "run_id", "left"))
     raw_req = F.coalesce(F.col("raw_requests"), F.lit(0)).cast("long")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from civicflow.config import FEED_TIMEZONE, REQUEST_FIELDS, TRUNCATE_LENGTH, TRUNCATED_FIELDS
 from civicflow.functions.dates import date_flag, parse_feed_timestamp, parse_iso_date, to_zone_wall_clock
 from civicflow.functions.text import has_edge_space, strip_unicode, truncate
-from civicflow.operators.combine import attach_global
 from civicflow.operators.dedup import latest_per_key
 from civicflow.schemas import READING, REQUEST_PAGE, STATION_BODY
 
@@ -83,15 +82,15 @@ def _with_ingest_ids(rows: DataFrame, sizes: DataFrame, existing: DataFrame) ->
     ``sizes`` has one row per file with its record count ``_n``; the running
     offsets are computed over those per-file rows only.
     """
+    # One row per landed file of the batch, so the running sum runs over few rows.
     offsets = sizes.select(
         "file_name",
         (F.sum("_n").over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, 0))
          - F.col("_n")).alias("_offset"),
     )
-    base = existing.agg(F.coalesce(F.max("ingest_id"), F.lit(0)).cast("long").alias("_base"))
-    offsets = attach_global(offsets, base)
+    base = existing.agg(F.max("ingest_id")).first()[0] or 0
     return rows.join(offsets, "file_name", "inner").withColumn(
-        "ingest_id", F.col("_base") + F.col("_offset") + F.col("pos") + F.lit(1)).drop("_base", "_offset")
+        "ingest_id", F.lit(base).cast("long") + F.col("_offset") + F.col("pos") + F.lit(1)).drop("_offset")
 
 
 def load_request_pages(pages: DataFrame, existing_ids: DataFrame, run_ts: dt.datetime,
