@@ -33,15 +33,18 @@ def _warehouse(spark: SparkSession, warehouse: str | None, purpose: str) -> str:
     return warehouse or scratch_path(spark, purpose)
 
 
-def latest_instant(*frames_and_columns: tuple[DataFrame, str]) -> dt.datetime | None:
-    """The latest instant among the given timestamp columns, as an aware UTC datetime."""
+def latest_instant(*frames_and_columns: tuple[DataFrame, str]) -> dt.datetime:
+    """The latest instant among the given timestamp columns, as an aware UTC datetime.
+
+    With no rows at all, the current time stands in.
+    """
     latest = None
     for frame, column in frames_and_columns:
         micros = frame.agg(F.unix_micros(F.max(column)).alias("m")).first()["m"]
         if micros is not None and (latest is None or micros > latest):
             latest = micros
     if latest is None:
-        return None
+        return dt.datetime.now(dt.timezone.utc)
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest)
 
 
@@ -88,8 +91,7 @@ def append_observation_batch(spark: SparkSession, store: RawTable, pages: DataFr
 
 
 def batch_rows(spark: SparkSession, store: RawTable, batch_id: int) -> DataFrame:
-    return (spark.read.parquet(store.path).filter(F.col("batch_id") == F.lit(batch_id))
-            .select(*store.schema.fieldNames()))
+    return store.batches(batch_id).select(*store.schema.fieldNames())
 
 
 def load_request_pages(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None,

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.session import join_path
-from civicflow.sinks.files import exists
 
 IDS_SCHEMA = T.StructType([
     T.StructField("max_id", T.LongType()),
@@ -74,10 +73,23 @@ class RawTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.ids_path))
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        """Columns as stored: the declared ones plus the two partition columns."""
+        return T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType()),
+                             T.StructField("ingest_date", T.DateType())])
+
+    def batches(self, batch_id: int | None = None) -> DataFrame:
+        """Appended rows (of one batch, or of all); empty when nothing was appended yet."""
+        if not self._has_batches():
+            return self.spark.createDataFrame([], self.stored_schema)
+        df = self.spark.read.schema(self.stored_schema).parquet(self.path)
+        return df if batch_id is None else df.filter(F.col("batch_id") == F.lit(batch_id))
+
     def appended(self, exclude_batch: int | None = None) -> DataFrame | None:
-        if not exists(self.spark, join_path(self.path, "_SUCCESS")) and not self._has_batches():
+        if not self._has_batches():
             return None
-        df = self.spark.read.parquet(self.path)
+        df = self.spark.read.schema(self.stored_schema).parquet(self.path)
         if exclude_batch is not None:
             df = df.filter(F.col("batch_id") != F.lit(exclude_batch))
         return df.select(*self.schema.fieldNames())
@@ -111,8 +123,7 @@ class RawTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", "ingest_date").parquet(self.path))
         if "ingest_id" in self.schema.fieldNames():
-            written = self.spark.read.parquet(self.path).filter(F.col("batch_id") == F.lit(batch_id))
-            self._record_ids(written, batch_id)
+            self._record_ids(self.batches(batch_id), batch_id)
 
     def loaded_files(self, exclude_batch: int | None = None) -> DataFrame:
         if not self._has_file_log():

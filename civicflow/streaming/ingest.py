@@ -192,7 +192,8 @@ def as_of_of_latest_landing(pages: DataFrame, session_tz: str) -> DataFrame:
 
 
 def store_rows(spark: SparkSession, store_path: str, schema) -> DataFrame:
-    return spark.read.parquet(store_path).select(*schema.fieldNames())
+    """Every row appended to a raw store (empty when nothing was appended)."""
+    return RawTable(spark, store_path, schema).batches().select(*schema.fieldNames())
 
 
 def checkpoint_of(root: str, name: str) -> str:
