@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.config import DEFAULT, FEED_TIMEZONE, Preset
+from civicflow.config import DEFAULT, FEED_TIMEZONE, REQUEST_FIELDS, TRUNCATED_FIELDS, Preset
+from civicflow.plans.oracle import FEED_TIMESTAMP_SQL, UNICODE_SPACE_CLASS, strip_sql
 from civicflow.operators.mart import daily_mart
 from civicflow.operators.staging import stage_complaints
 from civicflow.operators.weather import stage_weather
@@ -29,6 +30,167 @@ from civicflow.sources import pages as page_ops
 MART_TABLE = "mart_complaints_weather"
 
 
+def _request_field(name: str, cut: bool) -> str:
+    value = strip_sql(f"json_extract_string(body, '$[' || pos || '].{name}')")
+    return f"substring({value}, 1, 500) AS {name}" if cut else f"{value} AS {name}"
+
+
+# Every landed request record, sanitized and stamped as one run at the latest landing time.
+LOAD_REQUEST_PAGES_SQL = f"""
+WITH files AS (
+    SELECT file_name, arg_max(body, (landed_at, body)) AS body FROM request_pages GROUP BY file_name),
+sized AS (
+    SELECT file_name, body, CAST(json_array_length(body) AS BIGINT) AS n,
+           sum(json_array_length(body)) OVER (ORDER BY file_name ROWS UNBOUNDED PRECEDING)
+             - json_array_length(body) AS off
+    FROM files),
+records AS (SELECT s.*, r.pos FROM sized s, LATERAL range(CAST(s.n AS BIGINT)) AS r(pos)),
+fields AS (
+    SELECT off, pos, {", ".join(_request_field(n, n in TRUNCATED_FIELDS) for n in REQUEST_FIELDS)}
+    FROM records),
+run AS (SELECT max(landed_at) AS t FROM request_pages),
+base AS (SELECT coalesce(max(ingest_id), 0) AS b FROM requests_raw),
+typed AS (
+    SELECT *, CASE WHEN regexp_full_match(created_date, {FEED_TIMESTAMP_SQL})
+                   THEN try_cast(created_date AS TIMESTAMP) END AS created_at
+    FROM fields)
+SELECT CAST(base.b + off + pos + 1 AS BIGINT) AS ingest_id, run.t AS ingested_at,
+       {", ".join(REQUEST_FIELDS)},
+       CASE WHEN created_date IS NULL OR created_date = '' THEN NULL
+            WHEN created_at IS NULL THEN 'UNPARSEABLE_DATE'
+            WHEN created_at > timezone('America/New_York', run.t) + INTERVAL 1 DAY THEN 'FUTURE_DATE'
+       END AS date_flag
+FROM typed, run, base"""
+
+# Readings of configured stations from every landed station file that is a JSON object.
+LOAD_STATION_PAGES_SQL = """
+WITH latest AS (
+    SELECT file_name, arg_max(station_id, (landed_at, body)) AS station_id,
+           arg_max(body, (landed_at, body)) AS raw_body
+    FROM station_pages GROUP BY file_name),
+files AS (SELECT *, CASE WHEN json_valid(raw_body) THEN raw_body END AS body FROM latest),
+usable AS (
+    SELECT f.file_name, f.station_id, s.station_name, f.body,
+           CAST(coalesce(json_array_length(f.body, '$.results'), 0) AS BIGINT) AS n
+    FROM files f JOIN stations s ON f.station_id = s.station_id
+    WHERE json_type(f.body) = 'OBJECT'),
+sized AS (
+    SELECT *, sum(n) OVER (ORDER BY file_name ROWS UNBOUNDED PRECEDING) - n AS off
+    FROM usable WHERE n > 0),
+records AS (SELECT s.*, r.pos FROM sized s, LATERAL range(CAST(s.n AS BIGINT)) AS r(pos)),
+run AS (SELECT max(landed_at) AS t FROM station_pages),
+base AS (SELECT coalesce(max(ingest_id), 0) AS b FROM observations_raw)
+SELECT CAST(base.b + off + pos + 1 AS BIGINT) AS ingest_id, run.t AS ingested_at, station_id, station_name,
+       coalesce(substring(json_extract_string(body, '$.results[' || pos || '].date'), 1, 10), '') AS date,
+       json_extract_string(body, '$.results[' || pos || '].datatype') AS datatype,
+       try_cast(json_extract_string(body, '$.results[' || pos || '].value') AS DECIMAL(12,3)) AS value,
+       json_extract_string(body, '$.results[' || pos || '].attributes') AS attributes
+FROM records, run, base"""
+
+STATION_LOAD_REPORT_SQL = """
+WITH latest AS (
+    SELECT file_name, arg_max(station_id, (landed_at, body)) AS station_id,
+           arg_max(body, (landed_at, body)) AS raw_body
+    FROM station_pages GROUP BY file_name),
+files AS (SELECT *, CASE WHEN json_valid(raw_body) THEN raw_body END AS body FROM latest),
+checked AS (
+    SELECT station_id, NOT coalesce(json_type(body) = 'OBJECT', false) AS failed,
+           CASE WHEN json_type(body) = 'OBJECT'
+                THEN coalesce(json_array_length(body, '$.results'), 0) ELSE 0 END AS n
+    FROM files),
+per_station AS (
+    SELECT station_id, count(*) AS n_files, count(*) FILTER (WHERE failed) AS n_failed,
+           sum(n) FILTER (WHERE NOT failed) AS n_rows
+    FROM checked GROUP BY station_id)
+SELECT s.station_id, s.station_name AS borough, CAST(coalesce(p.n_files, 0) AS BIGINT) AS n_files,
+       CAST(coalesce(p.n_failed, 0) AS BIGINT) AS n_failed, CAST(coalesce(p.n_rows, 0) AS BIGINT) AS n_rows,
+       coalesce(p.n_files, 0) > 0 AND coalesce(p.n_failed, 0) = 0 AS ok
+FROM stations s LEFT JOIN per_station p ON s.station_id = p.station_id"""
+
+
+def _record_field(name: str, cut: bool) -> str:
+    value = strip_sql(f"json_extract_string(body, '$[' || pos || '].{name}')")
+    return f"substring({value}, 1, 500) AS {name}" if cut else f"{value} AS {name}"
+
+
+# The current version of every key after merging all landed records into history.
+UPSERT_CURRENT_REQUESTS_SQL = f"""
+WITH files AS (
+    SELECT file_name, arg_max(landed_at, (landed_at, body)) AS landed_at,
+           arg_max(body, (landed_at, body)) AS body
+    FROM request_pages GROUP BY file_name),
+records AS (
+    SELECT f.*, r.pos FROM files f, LATERAL range(CAST(json_array_length(f.body) AS BIGINT)) AS r(pos)),
+batch AS (
+    SELECT {", ".join(_record_field(n, n in TRUNCATED_FIELDS) for n in REQUEST_FIELDS)},
+           'batch' AS source, 1 AS tier, landed_at AS t, file_name AS f, pos AS p
+    FROM records),
+history AS (
+    SELECT {", ".join(REQUEST_FIELDS)}, 'history' AS source, 0 AS tier, ingested_at AS t, '' AS f,
+           ingest_id AS p
+    FROM requests_raw),
+versions AS (
+    SELECT * FROM batch WHERE unique_key IS NOT NULL
+    UNION ALL SELECT * FROM history WHERE unique_key IS NOT NULL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY tier DESC, t DESC, f DESC, p DESC) AS rn
+    FROM versions)
+SELECT {", ".join(REQUEST_FIELDS)}, source FROM ranked WHERE rn = 1"""
+
+_FIELD_LIST = ", ".join(f"'{n}'" for n in REQUEST_FIELDS)
+_WS = UNICODE_SPACE_CLASS
+
+# Per landed request file: whether it is an array of objects and counts of suspect records.
+VALIDATE_REQUEST_PAGES_SQL = f"""
+WITH latest AS (
+    SELECT file_name, arg_max(body, (landed_at, body)) AS raw_body FROM request_pages GROUP BY file_name),
+files AS (SELECT file_name, CASE WHEN json_valid(raw_body) THEN raw_body END AS body FROM latest),
+shaped AS (
+    SELECT file_name, body,
+           coalesce(json_type(body) = 'ARRAY'
+                    AND list_bool_and(list_transform(CAST(json_extract(body, '$[*]') AS JSON[]),
+                                                     lambda e: json_type(e) = 'OBJECT')) IS NOT FALSE,
+                    false) AS valid_json
+    FROM files),
+records AS (
+    SELECT s.file_name, CAST(json_extract(s.body, '$[' || r.pos || ']') AS JSON) AS rec
+    FROM shaped s, LATERAL range(CAST(json_array_length(s.body) AS BIGINT)) AS r(pos)
+    WHERE s.valid_json),
+fields AS (
+    SELECT r.file_name, r.rec, k.key, json_type(r.rec, '$.' || k.key) AS kind,
+           json_extract_string(r.rec, '$.' || k.key) AS text
+    FROM records r, LATERAL unnest(json_keys(r.rec)) AS k(key)),
+flags AS (
+    SELECT file_name, rec,
+           bool_or(key IN ({_FIELD_LIST}) AND kind NOT IN ('VARCHAR', 'NULL')) AS nonstring,
+           bool_or(key IN ({_FIELD_LIST}) AND kind = 'VARCHAR'
+                   AND regexp_matches(text, '^{_WS}|{_WS}$')) AS padded,
+           bool_or(key IN ('complaint_type', 'descriptor', 'borough', 'agency', 'status', 'incident_zip')
+                   AND length({strip_sql("text")}) > 500) AS overlong,
+           bool_or(key NOT IN ({_FIELD_LIST})) AS extra
+    FROM fields GROUP BY file_name, rec),
+per_record AS (
+    SELECT r.file_name,
+           coalesce(json_extract_string(r.rec, '$.unique_key') IS NULL
+                    OR {strip_sql("json_extract_string(r.rec, '$.unique_key')")} = '', true) AS missing_key,
+           coalesce(f.nonstring, false) AS nonstring, coalesce(f.padded, false) AS padded,
+           coalesce(f.overlong, false) AS overlong, coalesce(f.extra, false) AS extra
+    FROM records r LEFT JOIN flags f ON f.file_name = r.file_name AND f.rec = r.rec),
+counts AS (
+    SELECT file_name, count(*) AS n_records, count(*) FILTER (WHERE missing_key) AS n_missing_key,
+           count(*) FILTER (WHERE nonstring) AS n_nonstring, count(*) FILTER (WHERE padded) AS n_padded,
+           count(*) FILTER (WHERE overlong) AS n_overlong, count(*) FILTER (WHERE extra) AS n_extra
+    FROM per_record GROUP BY file_name)
+SELECT s.file_name, s.valid_json,
+       CASE WHEN s.valid_json THEN CAST(coalesce(c.n_records, 0) AS BIGINT) END AS n_records,
+       CASE WHEN s.valid_json THEN CAST(coalesce(c.n_missing_key, 0) AS BIGINT) END AS n_missing_key,
+       CASE WHEN s.valid_json THEN CAST(coalesce(c.n_nonstring, 0) AS BIGINT) END AS n_nonstring,
+       CASE WHEN s.valid_json THEN CAST(coalesce(c.n_padded, 0) AS BIGINT) END AS n_padded,
+       CASE WHEN s.valid_json THEN CAST(coalesce(c.n_overlong, 0) AS BIGINT) END AS n_overlong,
+       CASE WHEN s.valid_json THEN CAST(coalesce(c.n_extra, 0) AS BIGINT) END AS n_extra
+FROM shaped s LEFT JOIN counts c ON s.file_name = c.file_name"""
+
+
 def _warehouse(spark: SparkSession, warehouse: str | None, purpose: str) -> str:
     return warehouse or scratch_path(spark, purpose)
 

@@ -166,3 +166,18 @@ def test_validate_request_pages(spark):
     assert (second.n_records, second.n_missing_key) == (2, 0)
     for name in ("landing/bad.json", "landing/mixed.json"):
         assert report[name].valid_json is False and report[name].n_records is None
+
+
+def test_loaders_match_sql(spark, small_dir, odd_dir):
+    from tests.compare import check_against_sql
+    for d in (small_dir, odd_dir):
+        check_against_sql(ingest.load_request_pages(spark, d), d, ingest.LOAD_REQUEST_PAGES_SQL)
+        check_against_sql(ingest.load_station_pages(spark, d), d, ingest.LOAD_STATION_PAGES_SQL)
+        check_against_sql(ingest.station_load_report(spark, d), d, ingest.STATION_LOAD_REPORT_SQL)
+
+
+def test_validation_and_upsert_match_sql(spark, small_dir, odd_dir):
+    from tests.compare import check_against_sql
+    for d in (small_dir, odd_dir):
+        check_against_sql(ingest.validate_request_pages(spark, d), d, ingest.VALIDATE_REQUEST_PAGES_SQL)
+        check_against_sql(ingest.upsert_current_requests(spark, d), d, ingest.UPSERT_CURRENT_REQUESTS_SQL)
