@@ -57,39 +57,6 @@ def staged_outcome(created_date: Column, borough: Column, preset: Preset = DEFAU
             F.when(kept, normalize_borough(borough, preset.borough_aliases)))
 
 
-def count_deltas(state: DataFrame | None, batch: DataFrame, preset: Preset = DEFAULT
-                 ) -> tuple[DataFrame, DataFrame]:
-    """Fold new raw deliveries into per-key staging outcomes and derive count changes.
-
-    ``state`` holds, per key, the order of its newest version and where that
-    version is counted (NULL when it does not survive staging).  Returns the
-    changed keys' new state rows and the +1/-1 changes per complaint date and
-    borough.  A delivery that is not newer than the stored version changes
-    nothing, so replaying a batch is harmless.
-    """
-    newest = latest_per_key(batch, "unique_key",
-                            columns=["created_date", "borough", "ingested_at", "ingest_id"])
-    date_col, borough_col = staged_outcome(F.col("created_date"), F.col("borough"), preset)
-    incoming = newest.select(
-        "unique_key", F.struct("ingested_at", "ingest_id").alias("_order"),
-        date_col.alias("complaint_date"), borough_col.alias("borough"))
-    if state is None:
-        joined = incoming.select("*", *[F.lit(None).alias(c) for c in ("_old_order", "_old_date", "_old_borough")])
-    else:
-        old = state.select("unique_key", F.col("_order").alias("_old_order"),
-                           F.col("complaint_date").alias("_old_date"), F.col("borough").alias("_old_borough"))
-        joined = incoming.join(old, "unique_key", "left")
-    changed = joined.filter(F.col("_old_order").isNull() | (F.col("_order") > F.col("_old_order")))
-    minus = changed.filter(F.col("_old_date").isNotNull()).select(
-        F.col("_old_date").alias("complaint_date"), F.col("_old_borough").alias("borough"),
-        F.lit(-1).cast("long").alias("delta"))
-    plus = changed.filter(F.col("complaint_date").isNotNull()).select(
-        "complaint_date", "borough", F.lit(1).cast("long").alias("delta"))
-    deltas = minus.unionByName(plus).groupBy("complaint_date", "borough").agg(
-        F.sum("delta").alias("delta"))
-    return changed.select("unique_key", "_order", "complaint_date", "borough"), deltas
-
-
 def apply_deltas(counts: DataFrame | None, deltas: DataFrame) -> DataFrame:
     """Add count changes to a (complaint_date, borough, complaints) table; zero rows disappear."""
     parts = deltas.select("complaint_date", "borough", F.col("delta").alias("complaints"))

@@ -7,16 +7,22 @@ same operators as the batch jobs.  Every write of a micro-batch is keyed by
 its epoch id and replaces an earlier attempt of that epoch, and the streaming
 checkpoint records which input was consumed, so a restart resumes without
 losing or doubling rows.  Files already taken by an earlier epoch are skipped
-even if they land again.
+even if they land again.  The complaint-count stream keeps its per-key
+versions in Spark's checkpointed state store instead of a table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from civicflow.config import DEFAULT, FEED_TIMEZONE, Preset
 from civicflow.functions.dates import to_zone_wall_clock
@@ -32,8 +38,6 @@ CURRENT_STATE_SCHEMA_DDL = (
     "descriptor string, borough string, incident_zip string, latitude string, longitude string, "
     "agency string, status string, source string, "
     "_order struct<tier:int,time:timestamp,file:string,pos:bigint>")
-KEY_STATE_DDL = ("unique_key string, _order struct<ingested_at:timestamp,ingest_id:bigint>, "
-                 "complaint_date date, borough string")
 COUNTS_DDL = "complaint_date date, borough string, complaints bigint"
 
 
@@ -146,27 +150,83 @@ def current_requests_table(spark: SparkSession, state_root: str) -> DataFrame:
     return state.select(*current.CURRENT_COLUMNS)
 
 
+# Per-key state of the complaint-count stream: the newest version seen (load
+# time in microseconds, ingest id) and where that version is counted (day
+# number and borough; NULL when it does not survive staging).
+KEY_STATE_DDL = "_t long, _id long, _day int, borough string"
+COUNT_DELTAS_DDL = "_day int, borough string, delta long"
+
+
+def fold_key_versions(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one key's new deliveries into its stored newest version and emit count changes.
+
+    The newest delivery is the one with the greatest (load time, ingest id).
+    If it is newer than the stored version, the key's old place loses one
+    complaint and its new place gains one (nothing when the place is
+    unchanged); a delivery that is not newer changes nothing, so a replayed
+    or out-of-order row cannot roll a key back.
+    """
+    frame = pd.concat(list(frames), ignore_index=True)
+    loads = frame["_t"].to_numpy()
+    ids = frame["_id"].to_numpy()
+    pos = int(np.lexsort((ids, loads))[-1])
+    newest = (int(loads[pos]), int(ids[pos]))
+    day = frame["_day"].iloc[pos]
+    place = (None, None) if pd.isna(day) else (int(day), frame["borough"].iloc[pos])
+    old_place: tuple = (None, None)
+    if state.exists:
+        old_t, old_id, old_day, old_borough = state.get
+        if newest <= (old_t, old_id):
+            return
+        old_place = (old_day, old_borough)
+    state.update((*newest, *place))
+    if place == old_place:
+        return
+    rows = []
+    if old_place[0] is not None:
+        rows.append((old_place[0], old_place[1], -1))
+    if place[0] is not None:
+        rows.append((place[0], place[1], 1))
+    yield pd.DataFrame(rows, columns=["_day", "borough", "delta"]).astype({"_day": "int32", "delta": "int64"})
+
+
+def count_changes_stream(raw_rows: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
+    """+1/-1 count changes per day number and borough from a stream of raw deliveries.
+
+    Typing and the staging test run as built-in expressions before the
+    grouping, so only four small columns per delivery reach Python.  The
+    newest version of every key lives in the query's checkpointed state
+    store, so each micro-batch touches only the keys it delivers, whatever
+    the size of the history.  The number of state partitions is fixed by
+    ``spark.sql.shuffle.partitions`` when the query first starts.
+    """
+    complaint_date, borough = current.staged_outcome(F.col("created_date"), F.col("borough"), preset)
+    versions = raw_rows.filter(F.col("unique_key").isNotNull()).select(
+        "unique_key", F.unix_micros("ingested_at").alias("_t"), F.col("ingest_id").alias("_id"),
+        F.unix_date(complaint_date).alias("_day"), borough.alias("borough"))
+    return versions.groupBy("unique_key").applyInPandasWithState(
+        fold_key_versions, COUNT_DELTAS_DDL, KEY_STATE_DDL, "append", GroupStateTimeout.NoTimeout)
+
+
 def start_daily_borough_counts(raw_rows: DataFrame, state_root: str, checkpoint: str,
                                preset: Preset = DEFAULT, available_now: bool = True) -> StreamingQuery:
     """Maintain staged complaint counts per day and borough from streaming raw deliveries.
 
-    Each epoch folds its deliveries into the per-key staging outcome and adds
-    the resulting +1/-1 changes to the counts, so a correction moves a
-    complaint from its old day or borough to the new one.
+    Per-key versions are kept by the stateful step (see
+    ``count_changes_stream``); each epoch adds its count changes to the
+    committed counts, so a correction moves a complaint from its old day or
+    borough to the new one.  Only the counts table, one row per day and
+    borough, is rewritten per epoch.
     """
-    def process(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        keys = read_state(spark, state_root, "keys", _ddl(spark, KEY_STATE_DDL), before=epoch)
+    def process(changes: DataFrame, epoch: int) -> None:
+        spark = changes.sparkSession
         counts = read_state(spark, state_root, "counts", _ddl(spark, COUNTS_DDL), before=epoch)
-        changed, deltas = current.count_deltas(keys, batch.filter(F.col("unique_key").isNotNull()), preset)
-        new_counts = current.apply_deltas(counts, deltas)
-        new_keys = changed if keys is None else keys.join(
-            changed.select("unique_key"), "unique_key", "left_anti").unionByName(changed)
-        write_state(new_keys, state_root, "keys", epoch)
-        write_state(new_counts, state_root, "counts", epoch)
+        deltas = changes.select(F.date_from_unix_date("_day").alias("complaint_date"), "borough", "delta")
+        write_state(current.apply_deltas(counts, deltas), state_root, "counts", epoch)
         commit(spark, state_root, epoch)
 
-    writer = raw_rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = (count_changes_stream(raw_rows, preset).writeStream.foreachBatch(process)
+              .option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,7 +13,8 @@ import pyarrow.parquet as pq
 from civicflow.config import REQUEST_FIELDS
 from civicflow.operators import current
 from civicflow.plans import streams
-from civicflow.schemas import REQUESTS_LOADED
+from civicflow.operators.staging import stage_complaints
+from civicflow.schemas import REQUESTS_LOADED, REQUESTS_RAW
 from civicflow.sources import pages as page_ops
 from civicflow.streaming import ingest as streaming
 from tests.compare import assert_same_rows, run_sql
@@ -91,3 +93,47 @@ def test_current_requests_stream_equals_batch_merge(spark, small_dir):
     expected = current.merge_versions(current.history_versions(history), current.page_versions(records))
     assert_same_rows([tuple(r) for r in got.collect()],
                      [tuple(r) for r in expected.select(*current.CURRENT_COLUMNS).collect()])
+
+
+def _delivery(ingest_id, minute, key, created, borough, ctype="Noise"):
+    return (ingest_id, dt.datetime(2025, 1, 1, 0, minute), key, created, None, ctype, None, borough,
+            None, None, None, None, None)
+
+
+def test_daily_borough_counts_follow_corrections_across_epochs(spark):
+    # Made-up deliveries: moves, stale replays, a key that leaves staging, load-time ties.
+    epochs = [
+        [_delivery(1, 1, "a", "2024-09-01T08:00:00.000", "MANHATTAN"),
+         _delivery(2, 1, "b", "2024-09-01T09:00:00.000", "BK"),
+         _delivery(3, 1, "c", "2024-09-03T10:00:00.000", "QUEENS"),
+         _delivery(4, 1, "d", "2024-07-01T10:00:00.000", "BRONX"),
+         _delivery(5, 1, "e", "2024-09-04T10:00:00.000", "BRONX"),
+         _delivery(6, 1, "e", "2024-09-05T10:00:00.000", "QUEENS"),
+         _delivery(7, 1, None, "2024-09-01T10:00:00.000", "BRONX"),
+         _delivery(8, 1, "f", "2024-09-06T10:00:00.000", "SI")],
+        [_delivery(9, 2, "a", "2024-09-02T08:00:00.000", "BROOKLYN"),
+         _delivery(10, 0, "b", "2024-09-09T09:00:00.000", "QUEENS"),
+         _delivery(11, 2, "c", "not a date", "QUEENS"),
+         _delivery(12, 2, "d", "2024-09-01T10:00:00.000", "BRONX"),
+         _delivery(13, 2, "f", "2024-09-06T11:00:00.000", "si", ctype="Other")],
+        [_delivery(1, 1, "a", "2024-09-01T08:00:00.000", "MANHATTAN"),
+         _delivery(14, 3, "g", "2024-09-02T08:00:00.000", None)],
+    ]
+    landing = tempfile.mkdtemp(prefix="raw-landing-")
+    root = tempfile.mkdtemp(prefix="counts-")
+    for i, rows in enumerate(epochs):
+        columns = list(zip(*rows))
+        table = pa.table({"ingest_id": pa.array(columns[0], pa.int64()),
+                          "ingested_at": pa.array(columns[1], pa.timestamp("us", tz="UTC")),
+                          **{name: pa.array(columns[j + 2], pa.string()) for j, name in enumerate(REQUEST_FIELDS)}})
+        pq.write_table(table, os.path.join(landing, f"requests_raw-{i}.parquet"))
+        streaming.start_daily_borough_counts(streaming.raw_request_stream(spark, landing),
+                                             os.path.join(root, "state"),
+                                             os.path.join(root, "checkpoint")).awaitTermination()
+    got = streaming.daily_borough_counts_table(spark, os.path.join(root, "state"))
+    everything = spark.createDataFrame([r for rows in epochs for r in rows], REQUESTS_RAW)
+    expected = stage_complaints(everything).groupBy("complaint_date", "borough").count()
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+    assert sorted((str(r.complaint_date), r.borough, r.complaints) for r in got.collect()) == [
+        ("2024-09-01", "Bronx", 1), ("2024-09-01", "Brooklyn", 1), ("2024-09-02", "Brooklyn", 1),
+        ("2024-09-02", "Unknown", 1), ("2024-09-05", "Queens", 1), ("2024-09-06", "Staten Island", 1)]
