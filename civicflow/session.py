@@ -52,13 +52,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Published tables, run state and lineage cuts go below it.  When the setting
-    is absent (local runs and tests) a fresh private folder is created and
-    registered as the checkpoint folder, so later calls agree.
+    is absent on a local master (local runs and tests) a fresh private folder
+    is created and registered as the checkpoint folder, so later calls agree.
+    On a cluster a folder on the driver's disk would be invisible to the
+    executors, so the setting is required there.
     """
     configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder on storage shared by the cluster")
         configured = tempfile.mkdtemp(prefix="civicflow-")
         spark.sparkContext.setCheckpointDir(configured)
         spark.conf.set("spark.checkpoint.dir", configured)
