@@ -5,6 +5,9 @@ Each epoch writes the new contents of every state table it owns to
 epoch) and then writes the marker ``<root>/_commits/<n>``.  Readers and the next
 epoch use the latest committed epoch only, so an epoch that failed half-way is
 invisible and its replay starts from the same committed state.
+
+A table can also be kept as a log: each epoch writes only what it adds, and
+readers take the union of the committed epochs' folders (``read_log``).
 """
 
 from __future__ import annotations
@@ -46,3 +49,18 @@ def commit(spark: SparkSession, root: str, epoch: int) -> None:
     marker = join_path(root, "_commits", str(epoch))
     if not exists(spark, marker):
         write_text(spark, marker, "")
+
+
+def epochs_with(spark: SparkSession, root: str, table: str, before: int | None = None) -> list[int]:
+    """Committed epochs (strictly before ``before`` when given) that wrote ``table``, oldest first."""
+    written = {n.split("=", 1)[1] for n in list_dirs(spark, join_path(root, table)) if n.startswith("epoch=")}
+    return [e for e in _commits(spark, root) if str(e) in written and (before is None or e < before)]
+
+
+def read_log(spark: SparkSession, root: str, table: str, schema: T.StructType, since: int | None = None,
+             before: int | None = None) -> DataFrame | None:
+    """Everything that committed epochs appended to ``table`` (from ``since`` on), or None if nothing."""
+    epochs = [e for e in epochs_with(spark, root, table, before) if since is None or e >= since]
+    if not epochs:
+        return None
+    return spark.read.schema(schema).parquet(*[join_path(root, table, f"epoch={e}") for e in epochs])

@@ -8,7 +8,9 @@ its epoch id and replaces an earlier attempt of that epoch, and the streaming
 checkpoint records which input was consumed, so a restart resumes without
 losing or doubling rows.  Files already taken by an earlier epoch are skipped
 even if they land again.  The complaint-count stream keeps its per-key
-versions in Spark's checkpointed state store instead of a table.
+versions in Spark's checkpointed state store; the current-request table is a
+compacted base plus a per-epoch change log.  Neither rewrites its whole state
+per micro-batch.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from civicflow.functions.dates import to_zone_wall_clock
 from civicflow.operators import current
 from civicflow.schemas import OBSERVATIONS_RAW, REQUEST_PAGES, REQUESTS_LOADED, REQUESTS_RAW, STATION_PAGES
 from civicflow.session import join_path, session_timezone
-from civicflow.sinks.epochs import commit, read_state, write_state
+from civicflow.sinks.epochs import commit, epochs_with, read_log, read_state, write_state
 from civicflow.sinks.raw import FILES_SCHEMA, RawTable
 from civicflow.sources import pages as page_ops
 
@@ -112,30 +114,61 @@ def start_station_ingest(pages: DataFrame, stations: DataFrame, store_path: str,
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _compacted_epoch(spark: SparkSession, state_root: str, before: int | None) -> int | None:
+    bases = epochs_with(spark, state_root, "base", before)
+    return bases[-1] if bases else None
+
+
+def _since_base(spark: SparkSession, state_root: str, base_table: str, log_table: str, schema,
+                before: int | None) -> DataFrame | None:
+    """A compacted table's latest committed base plus what the log added from that epoch on."""
+    base_epoch = _compacted_epoch(spark, state_root, before)
+    if base_epoch is None:
+        return None
+    base = spark.read.schema(schema).parquet(join_path(state_root, base_table, f"epoch={base_epoch}"))
+    log = read_log(spark, state_root, log_table, schema, since=base_epoch, before=before)
+    return base if log is None else base.unionByName(log)
+
+
+def _current_state(spark: SparkSession, state_root: str, before: int | None = None) -> DataFrame | None:
+    """The winning version per key over the committed base and the change log after it."""
+    versions = _since_base(spark, state_root, "base", "changes", _ddl(spark, CURRENT_STATE_SCHEMA_DDL), before)
+    return None if versions is None else current.merge_versions(versions)
+
+
 def start_current_requests(pages: DataFrame, state_root: str, checkpoint: str, history: DataFrame,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, compact_every: int = 8) -> StreamingQuery:
     """Keep the current version of every request key as landed pages stream in.
 
-    The state starts from the newest history delivery per key.  Each epoch
-    merges the new files' records into the last committed state and commits
-    the result together with the list of files taken.
+    The table is a compacted base plus an append-only change log.  Each epoch
+    writes only its new files' winning version per key and the list of files
+    it took, so its cost follows the batch, not the table.  Readers take the
+    newest version per key over the base and the later changes.  Every
+    ``compact_every`` logged epochs the merged table becomes the new base, so
+    reads stay bounded.  The first base is the newest history delivery per
+    key; page versions always outrank history, a later-landed file wins and,
+    within a file, the later record.  Files taken by an earlier epoch are
+    skipped, so a replayed file cannot roll a key back.
     """
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        state = read_state(spark, state_root, "current_requests",
-                           _ddl(spark, CURRENT_STATE_SCHEMA_DDL), before=epoch)
-        taken = read_state(spark, state_root, "files", FILES_SCHEMA, before=epoch)
-        if state is None:
-            state = current.merge_versions(current.history_versions(history))
+        base_epoch = _compacted_epoch(spark, state_root, epoch)
+        taken = None
+        if base_epoch is None:
+            write_state(current.merge_versions(current.history_versions(history)), state_root, "base", epoch)
+            write_state(spark.createDataFrame([], FILES_SCHEMA), state_root, "files_base", epoch)
+        else:
+            taken = _since_base(spark, state_root, "files_base", "files", FILES_SCHEMA, epoch)
+            logged = [e for e in epochs_with(spark, state_root, "changes", epoch) if e >= base_epoch]
+            if len(logged) >= compact_every:
+                write_state(_current_state(spark, state_root, epoch), state_root, "base", epoch)
+                write_state(taken, state_root, "files_base", epoch)
         fresh = batch if taken is None else batch.join(taken.select("file_name"), "file_name", "left_anti")
         files = page_ops.latest_landed(fresh)
         records = page_ops.sanitize_request_fields(page_ops.parse_request_pages(files))
-        merged = current.merge_versions(state, current.page_versions(records))
-        new_taken = files.select("file_name", "landed_at", F.lit(epoch).cast("long").alias("batch_id"))
-        if taken is not None:
-            new_taken = taken.unionByName(new_taken)
-        write_state(merged, state_root, "current_requests", epoch)
-        write_state(new_taken, state_root, "files", epoch)
+        write_state(current.merge_versions(current.page_versions(records)), state_root, "changes", epoch)
+        write_state(files.select("file_name", "landed_at", F.lit(epoch).cast("long").alias("batch_id")),
+                    state_root, "files", epoch)
         commit(spark, state_root, epoch)
 
     writer = pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -144,7 +177,7 @@ def start_current_requests(pages: DataFrame, state_root: str, checkpoint: str, h
 
 def current_requests_table(spark: SparkSession, state_root: str) -> DataFrame:
     """The committed current-state table: one row per key with its winning version."""
-    state = read_state(spark, state_root, "current_requests", _ddl(spark, CURRENT_STATE_SCHEMA_DDL))
+    state = _current_state(spark, state_root)
     if state is None:
         raise FileNotFoundError(f"no committed state under {state_root}")
     return state.select(*current.CURRENT_COLUMNS)

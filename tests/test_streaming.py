@@ -9,12 +9,14 @@ import tempfile
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from civicflow.config import REQUEST_FIELDS
 from civicflow.operators import current
 from civicflow.plans import streams
 from civicflow.operators.staging import stage_complaints
 from civicflow.schemas import REQUESTS_LOADED, REQUESTS_RAW
+from civicflow.sinks.epochs import epochs_with
 from civicflow.sources import pages as page_ops
 from civicflow.streaming import ingest as streaming
 from tests.compare import assert_same_rows, run_sql
@@ -75,19 +77,23 @@ def test_daily_borough_counts_stream_equals_staging(spark, small_dir, odd_dir):
         assert_same_rows([tuple(r) for r in got.collect()], expected)
 
 
-def test_current_requests_stream_equals_batch_merge(spark, small_dir):
+@pytest.mark.parametrize("compact_every", [8, 1])
+def test_current_requests_stream_equals_batch_merge(spark, small_dir, compact_every):
     table = pq.read_table(os.path.join(small_dir, "request_pages.parquet"))
-    first, second = _split(table, "landed_at", 2)
+    first, second, third = _split(table, "landed_at", 3)
     landing = tempfile.mkdtemp(prefix="landing-")
     root = tempfile.mkdtemp(prefix="current-")
     history = spark.read.parquet(os.path.join(small_dir, "requests_raw.parquet"))
-    for i, part in enumerate((first, second, first.filter(pc.equal(pc.field("landed_at"),
-                                                                   pc.min(first["landed_at"]))))):
+    # The earliest page lands again last; it must not roll its keys back.
+    replay = first.filter(pc.equal(pc.field("landed_at"), pc.min(first["landed_at"])))
+    for i, part in enumerate((first, second, third, replay)):
         pq.write_table(part, os.path.join(landing, f"request_pages-{i}.parquet"))
         streaming.start_current_requests(streaming.page_table_stream(spark, landing, "request_pages"),
                                          os.path.join(root, "state"), os.path.join(root, "checkpoint"),
-                                         history).awaitTermination()
+                                         history, compact_every=compact_every).awaitTermination()
     got = streaming.current_requests_table(spark, os.path.join(root, "state"))
+    bases = epochs_with(spark, os.path.join(root, "state"), "base")
+    assert len(bases) == (4 if compact_every == 1 else 1)
     pages = spark.read.parquet(os.path.join(small_dir, "request_pages.parquet"))
     records = page_ops.sanitize_request_fields(page_ops.parse_request_pages(page_ops.latest_landed(pages)))
     expected = current.merge_versions(current.history_versions(history), current.page_versions(records))
