@@ -16,7 +16,7 @@ per micro-batch.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -190,37 +190,44 @@ KEY_STATE_DDL = "_t long, _id long, _day int, borough string"
 COUNT_DELTAS_DDL = "_day int, borough string, delta long"
 
 
-def fold_key_versions(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one key's new deliveries into its stored newest version and emit count changes.
+def key_version_fold() -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """The per-key step of the complaint-count stream, for ``applyInPandasWithState``.
 
-    The newest delivery is the one with the greatest (load time, ingest id).
-    If it is newer than the stored version, the key's old place loses one
-    complaint and its new place gains one (nothing when the place is
-    unchanged); a delivery that is not newer changes nothing, so a replayed
-    or out-of-order row cannot roll a key back.
+    It folds one key's new deliveries into its stored newest version and emits
+    count changes.  The newest delivery is the one with the greatest (load
+    time, ingest id).  If it is newer than the stored version, the key's old
+    place loses one complaint and its new place gains one (nothing when the
+    place is unchanged); a delivery that is not newer changes nothing, so a
+    replayed or out-of-order row cannot roll a key back.
+
+    The step is returned as a closure so that it travels to the executors by
+    value: it needs pandas and numpy there, not an installed copy of this
+    package.
     """
-    frame = pd.concat(list(frames), ignore_index=True)
-    loads = frame["_t"].to_numpy()
-    ids = frame["_id"].to_numpy()
-    pos = int(np.lexsort((ids, loads))[-1])
-    newest = (int(loads[pos]), int(ids[pos]))
-    day = frame["_day"].iloc[pos]
-    place = (None, None) if pd.isna(day) else (int(day), frame["borough"].iloc[pos])
-    old_place: tuple = (None, None)
-    if state.exists:
-        old_t, old_id, old_day, old_borough = state.get
-        if newest <= (old_t, old_id):
+    def fold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        parts = list(frames)
+        frame = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        loads = frame["_t"].to_numpy()
+        ids = frame["_id"].to_numpy()
+        pos = int(np.lexsort((ids, loads))[-1])
+        newest = (int(loads[pos]), int(ids[pos]))
+        day = frame["_day"].to_numpy()[pos]
+        place = (None, None) if pd.isna(day) else (int(day), frame["borough"].to_numpy()[pos])
+        old_place: tuple = (None, None)
+        if state.exists:
+            old_t, old_id, old_day, old_borough = state.get
+            if newest <= (old_t, old_id):
+                return
+            old_place = (old_day, old_borough)
+        state.update((*newest, *place))
+        if place == old_place:
             return
-        old_place = (old_day, old_borough)
-    state.update((*newest, *place))
-    if place == old_place:
-        return
-    rows = []
-    if old_place[0] is not None:
-        rows.append((old_place[0], old_place[1], -1))
-    if place[0] is not None:
-        rows.append((place[0], place[1], 1))
-    yield pd.DataFrame(rows, columns=["_day", "borough", "delta"]).astype({"_day": "int32", "delta": "int64"})
+        moves = [(p[0], p[1], d) for p, d in ((old_place, -1), (place, 1)) if p[0] is not None]
+        yield pd.DataFrame({"_day": np.array([m[0] for m in moves], dtype=np.int32),
+                            "borough": np.array([m[1] for m in moves], dtype=object),
+                            "delta": np.array([m[2] for m in moves], dtype=np.int64)}, copy=False)
+
+    return fold
 
 
 def count_changes_stream(raw_rows: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
@@ -238,7 +245,7 @@ def count_changes_stream(raw_rows: DataFrame, preset: Preset = DEFAULT) -> DataF
         "unique_key", F.unix_micros("ingested_at").alias("_t"), F.col("ingest_id").alias("_id"),
         F.unix_date(complaint_date).alias("_day"), borough.alias("borough"))
     return versions.groupBy("unique_key").applyInPandasWithState(
-        fold_key_versions, COUNT_DELTAS_DDL, KEY_STATE_DDL, "append", GroupStateTimeout.NoTimeout)
+        key_version_fold(), COUNT_DELTAS_DDL, KEY_STATE_DDL, "append", GroupStateTimeout.NoTimeout)
 
 
 def start_daily_borough_counts(raw_rows: DataFrame, state_root: str, checkpoint: str,
