@@ -16,15 +16,13 @@ per micro-batch.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import Any
 
-import numpy as np
-import pandas as pd
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from civicflow.config import DEFAULT, FEED_TIMEZONE, Preset
 from civicflow.functions.dates import to_zone_wall_clock
@@ -190,8 +188,8 @@ KEY_STATE_DDL = "_t long, _id long, _day int, borough string"
 COUNT_DELTAS_DDL = "_day int, borough string, delta long"
 
 
-def key_version_fold() -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """The per-key step of the complaint-count stream, for ``applyInPandasWithState``.
+def key_version_processor() -> StatefulProcessor:
+    """The per-key step of the complaint-count stream, for ``transformWithState``.
 
     It folds one key's new deliveries into its stored newest version and emits
     count changes.  The newest delivery is the one with the greatest (load
@@ -200,34 +198,39 @@ def key_version_fold() -> Callable[[tuple, Iterator[pd.DataFrame], GroupState],
     place is unchanged); a delivery that is not newer changes nothing, so a
     replayed or out-of-order row cannot roll a key back.
 
-    The step is returned as a closure so that it travels to the executors by
-    value: it needs pandas and numpy there, not an installed copy of this
-    package.
+    The processor class is defined inside this function so that it travels to
+    the executors by value and needs no installed copy of this package there.
     """
-    def fold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = list(frames)
-        frame = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        loads = frame["_t"].to_numpy()
-        ids = frame["_id"].to_numpy()
-        pos = int(np.lexsort((ids, loads))[-1])
-        newest = (int(loads[pos]), int(ids[pos]))
-        day = frame["_day"].to_numpy()[pos]
-        place = (None, None) if pd.isna(day) else (int(day), frame["borough"].to_numpy()[pos])
-        old_place: tuple = (None, None)
-        if state.exists:
-            old_t, old_id, old_day, old_borough = state.get
-            if newest <= (old_t, old_id):
+    class NewestVersion(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.newest = handle.getValueState("newest", KEY_STATE_DDL)
+
+        def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+            best = None
+            for row in rows:
+                if best is None or (row._t, row._id) > (best._t, best._id):
+                    best = row
+            if best is None:
+                return
+            old_place: tuple = (None, None)
+            if self.newest.exists():
+                old_t, old_id, old_day, old_borough = self.newest.get()
+                if (best._t, best._id) <= (old_t, old_id):
+                    return
+                old_place = (old_day, old_borough)
+            place = (best._day, best.borough) if best._day is not None else (None, None)
+            self.newest.update((best._t, best._id, *place))
+            if place == old_place:
                 return
-            old_place = (old_day, old_borough)
-        state.update((*newest, *place))
-        if place == old_place:
-            return
-        moves = [(p[0], p[1], d) for p, d in ((old_place, -1), (place, 1)) if p[0] is not None]
-        yield pd.DataFrame({"_day": np.array([m[0] for m in moves], dtype=np.int32),
-                            "borough": np.array([m[1] for m in moves], dtype=object),
-                            "delta": np.array([m[2] for m in moves], dtype=np.int64)}, copy=False)
+            if old_place[0] is not None:
+                yield Row(_day=old_place[0], borough=old_place[1], delta=-1)
+            if place[0] is not None:
+                yield Row(_day=place[0], borough=place[1], delta=1)
+
+        def close(self) -> None:
+            pass
 
-    return fold
+    return NewestVersion()
 
 
 def count_changes_stream(raw_rows: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
@@ -244,8 +247,8 @@ def count_changes_stream(raw_rows: DataFrame, preset: Preset = DEFAULT) -> DataF
     versions = raw_rows.filter(F.col("unique_key").isNotNull()).select(
         "unique_key", F.unix_micros("ingested_at").alias("_t"), F.col("ingest_id").alias("_id"),
         F.unix_date(complaint_date).alias("_day"), borough.alias("borough"))
-    return versions.groupBy("unique_key").applyInPandasWithState(
-        key_version_fold(), COUNT_DELTAS_DDL, KEY_STATE_DDL, "append", GroupStateTimeout.NoTimeout)
+    return versions.groupBy("unique_key").transformWithState(
+        key_version_processor(), COUNT_DELTAS_DDL, "Append", "None")
 
 
 def start_daily_borough_counts(raw_rows: DataFrame, state_root: str, checkpoint: str,
