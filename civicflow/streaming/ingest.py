@@ -241,7 +241,10 @@ def count_changes_stream(raw_rows: DataFrame, preset: Preset = DEFAULT) -> DataF
     newest version of every key lives in the query's checkpointed state
     store, so each micro-batch touches only the keys it delivers, whatever
     the size of the history.  The number of state partitions is fixed by
-    ``spark.sql.shuffle.partitions`` when the query first starts.
+    ``spark.sql.shuffle.partitions`` when the query first starts, and the
+    session must use the RocksDB state store provider
+    (``spark.sql.streaming.stateStore.providerClass``), as ``build_session``
+    sets it.
     """
     complaint_date, borough = current.staged_outcome(F.col("created_date"), F.col("borough"), preset)
     versions = raw_rows.filter(F.col("unique_key").isNotNull()).select(
