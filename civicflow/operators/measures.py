@@ -74,15 +74,18 @@ def rolling_7d_average(mart: DataFrame, days: int = 7, by: Sequence[str] = (),
 
     Each daily total is sent to the ``days`` dates whose window contains it and
     summed there, so the computation is an ordinary distributed aggregation
-    rather than one ordered window over the whole history.
+    rather than one ordered window over the whole history.  The copy that is
+    not shifted carries the day's own total; dates without it have no data
+    and get no row.
     """
     daily = daily_trend(mart, by, where)
     spread = daily.select(
         *by, "complaint_date", "total", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_shift"),
-    ).select(*by, F.date_add("complaint_date", F.col("_shift")).alias("complaint_date"), "total")
+    ).select(*by, F.date_add("complaint_date", F.col("_shift")).alias("complaint_date"), "total", "_shift")
     window = spread.groupBy(*by, "complaint_date").agg(
+        F.max(F.when(F.col("_shift") == 0, F.col("total"))).alias("total"),
         F.sum("total").alias("_sum"), F.count(F.lit(1)).alias("days_in_window"))
-    return daily.join(window, [*by, "complaint_date"], "inner").select(
+    return window.filter(F.col("total").isNotNull()).select(
         *by, "complaint_date", "total",
         (F.col("_sum") / F.col("days_in_window")).cast("double").alias("avg_7d"),
         F.col("days_in_window").cast("long").alias("days_in_window"),
