@@ -1,14 +1,17 @@
 """Command-line runner for the jobs.
 
-    python -m civicflow JOB --data-dir DIR [--output DIR] [--show N] [--master URL]
+    python -m civicflow JOB --data-dir DIR [--warehouse DIR] [--output DIR] [--show N] [--master URL]
     spark-submit --py-files civicflow.zip civicflow/__main__.py JOB --data-dir DIR --output DIR
 
 Every job of ``civicflow.plans`` that needs nothing beyond ``(spark, data_dir)``
 can be run by name; ``python -m civicflow --list`` prints them.  Settings that
 the cluster (or ``spark-submit --conf``) already gives are kept; the
 recommended settings fill in only what is unset, and the master defaults to
-``local[*]`` only when none is configured.  With ``--output`` the result is
-written as Parquet (never collected); otherwise its first rows are printed.
+``local[*]`` only when none is configured.  Jobs that keep tables between runs
+(the daily run, loaders, streams, published reports) write below
+``--warehouse``; without it they use a fresh folder below the session's
+checkpoint folder.  With ``--output`` the result is written as Parquet (never
+collected); otherwise its first rows are printed.
 """
 
 from __future__ import annotations
@@ -64,6 +67,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--master", help="Spark master URL, when not given by the cluster")
+    parser.add_argument("--warehouse", help="folder of published tables, raw stores, run log and stream "
+                                            "state, for jobs that keep them between runs")
     args = parser.parse_args(argv)
     if args.list:
         for name in sorted(jobs):
@@ -73,7 +78,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("a job name from --list and --data-dir are required")
     spark = session_for(args.job, args.master)
     try:
-        result = jobs[args.job](spark, args.data_dir)
+        job = jobs[args.job]
+        options = {}
+        if args.warehouse:
+            if "warehouse" not in inspect.signature(job).parameters:
+                parser.error(f"{args.job} takes no --warehouse")
+            options["warehouse"] = args.warehouse
+        result = job(spark, args.data_dir, **options)
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
         else:

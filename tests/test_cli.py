@@ -33,3 +33,19 @@ def test_run_writes_the_result_as_parquet(tiny_dir):
     table = pq.read_table(out)
     assert table.schema.names == ["complaint_date", "total"]
     assert table.num_rows > 0
+
+
+def test_daily_runs_share_a_warehouse(tiny_dir):
+    warehouse = os.path.join(tempfile.mkdtemp(prefix="cli-"), "warehouse")
+    for _ in range(2):
+        done = subprocess.run([sys.executable, "-m", "civicflow", "daily_batch_run", "--data-dir", tiny_dir,
+                               "--warehouse", warehouse, "--master", "local[2]"],
+                              cwd=ROOT, capture_output=True, text=True, timeout=900)
+        assert done.returncode == 0, done.stderr[-2000:]
+    log = pq.read_table(os.path.join(warehouse, "run_log")).to_pydict()
+    last = max(pq.read_table(os.path.join(tiny_dir, "run_log.parquet")).column("run_id").to_pylist())
+    runs = sorted(zip(log["run_id"], log["rows_311"]))
+    # Both runs were logged in the same warehouse after the logged history; the second found
+    # every landed request page already loaded and added nothing.
+    assert [r for r, _ in runs] == [last + 1, last + 2]
+    assert runs[0][1] > 0 and runs[1][1] == 0
