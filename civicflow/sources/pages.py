@@ -17,16 +17,22 @@ from pyspark.sql import functions as F
 from civicflow.config import FEED_TIMEZONE, REQUEST_FIELDS, TRUNCATE_LENGTH, TRUNCATED_FIELDS
 from civicflow.functions.dates import date_flag, parse_feed_timestamp, parse_iso_date, to_zone_wall_clock
 from civicflow.functions.text import has_edge_space, strip_unicode, truncate
-from civicflow.operators.dedup import latest_per_key
 from civicflow.schemas import READING, REQUEST_PAGE, STATION_BODY
 
 _ARRAY_START = r"\A\s*\["
 
 
 def latest_landed(pages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Each distinct file once: the copy that landed last (ties to the larger body)."""
-    return latest_per_key(pages, "file_name", columns=["landed_at", *extra, "body"],
-                          order=("landed_at", "body"))
+    """Each distinct file once: the copy that landed last (ties to the larger body).
+
+    The largest (landed_at, body, extra...) struct per file name is the copy
+    sought.  A plain ``max`` carries each body once through the map-side
+    combine and the shuffle; ``max_by`` would carry it twice, as value and as
+    ordering.
+    """
+    copies = pages.filter(F.col("file_name").isNotNull()).groupBy("file_name").agg(
+        F.max(F.struct("landed_at", "body", *extra)).alias("_copy"))
+    return copies.select("file_name", "_copy.landed_at", *[f"_copy.{c}" for c in extra], "_copy.body")
 
 
 def _instant(value: dt.datetime) -> Column:
