@@ -1,4 +1,4 @@
-"""Edge semantics on small hand-made tables: clock changes, joins that match nothing, proxy clashes."""
+"""Edge semantics on hand-made tables: clock changes, joins that match nothing, proxy clashes, hot keys."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from civicflow.operators import quality
+from civicflow.operators import audits, quality
 from civicflow.operators.mart import daily_mart
 from civicflow.operators.staging import stage_complaints
 from civicflow.operators.weather import stage_weather
@@ -52,3 +52,21 @@ def test_a_proxy_borough_with_its_own_station_fails(spark):
     stations = spark.createDataFrame([("S0", "Manhattan", "Central"), ("S9", "Bronx", "Made up")], STATIONS)
     with pytest.raises(Exception, match="proxy borough has its own station"):
         stage_weather(obs, stations).collect()
+
+
+def test_a_key_holding_a_third_of_the_rows(spark):
+    # Made-up deliveries: key "hot" is re-delivered 1,000 times among 2,000 single deliveries.
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i + 1, start + dt.timedelta(minutes=i), "hot", f"2025-01-{1 + i % 28:02d}T08:00:00.000", None,
+             "NOISE", None, "BK", None, None, None, None, None) for i in range(1000)]
+    rows += [(1001 + i, start, f"k{i}", "2025-01-05T08:00:00.000", None, "NOISE", None, "QN", None, None,
+              None, None, None) for i in range(2000)]
+    raw = spark.createDataFrame(rows, REQUESTS_RAW).repartition(8)
+    staged = {r.unique_key: r for r in stage_complaints(raw).collect()}
+    assert len(staged) == 2001
+    # The newest delivery (id 1000, created on day 1 + 999 % 28) is the staged one.
+    assert staged["hot"].complaint_date == dt.date(2025, 1, 1 + 999 % 28)
+    rejected = quality.quarantine_rejected_requests(raw).groupBy("reason").count().collect()
+    assert {r.reason: r["count"] for r in rejected} == {"SUPERSEDED": 999}
+    profile = sorted(tuple(r) for r in audits.delivery_versions_profile(raw).collect())
+    assert profile == [(1, 2000, 2000), (1000, 1, 1000)]
