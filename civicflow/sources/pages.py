@@ -88,7 +88,9 @@ def _with_ingest_ids(rows: DataFrame, sizes: DataFrame, existing: DataFrame) ->
     ``sizes`` has one row per file with its record count ``_n``; the running
     offsets are computed over those per-file rows only.
     """
-    # One row per landed file of the batch, so the running sum runs over few rows.
+    # One row per landed file of the batch (a few million even for a full backfill), so one
+    # task sorts a few small rows per file.  A range-partitioned prefix sum would first have to
+    # materialize the sizes, which come from the page bodies: a second pass over the bodies.
     offsets = sizes.select(
         "file_name",
         (F.sum("_n").over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, 0))
