@@ -56,3 +56,23 @@ def earliest_per_key(df: DataFrame, key: str | Sequence[str], columns: Sequence[
     out = source.groupBy(*keys).agg(
         F.min_by(F.struct(*[F.col(c) for c in columns]), version_order(order)).alias("_first"))
     return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in columns])
+
+
+# Most distinct key hashes broadcast to pre-filter a large table before an exact key join:
+# a million 8-byte hashes make a broadcast hash relation of a few tens of MB.
+KEY_FILTER_LIMIT = 1_000_000
+
+
+def rows_for_keys(rows: DataFrame, keys: DataFrame, key: str, limit: int = KEY_FILTER_LIMIT) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` is among the (non-null) values of ``keys``: a left semi join.
+
+    When ``keys`` holds at most ``limit`` distinct 64-bit hashes, the hashes
+    are broadcast first, so the large side is scanned but not shuffled: only
+    rows whose hash matches (the keys' own rows and rare collisions) reach the
+    exact, shuffled join.  Above the limit the plain shuffled join runs.
+    """
+    hashes = keys.select(F.xxhash64(key).alias("_key_hash")).distinct()
+    if hashes.count() <= limit:
+        rows = (rows.withColumn("_key_hash", F.xxhash64(key))
+                .join(F.broadcast(hashes), "_key_hash", "left_semi").drop("_key_hash"))
+    return rows.join(keys, key, "left_semi")

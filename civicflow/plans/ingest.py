@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from civicflow.config import DEFAULT, FEED_TIMEZONE, REQUEST_FIELDS, TRUNCATED_FIELDS, Preset
 from civicflow.plans.oracle import FEED_TIMESTAMP_SQL, UNICODE_SPACE_CLASS, strip_sql
+from civicflow.operators.dedup import KEY_FILTER_LIMIT, rows_for_keys
 from civicflow.operators.mart import daily_mart
 from civicflow.operators.staging import stage_complaints
 from civicflow.operators.weather import stage_weather
@@ -393,7 +394,8 @@ def upsert_current_requests(spark: SparkSession, data_dir: str, warehouse: str |
 
 
 def absorb_batch(requests_history: DataFrame, batch_requests: DataFrame, observations: DataFrame,
-                 stations: DataFrame, groups_before: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
+                 stations: DataFrame, groups_before: DataFrame, preset: Preset = DEFAULT,
+                 key_filter_limit: int = KEY_FILTER_LIMIT) -> DataFrame:
     """The mart after folding a batch of deliveries into it, equal to a full rebuild.
 
     Only keys present in the batch are re-deduplicated: their old staged
@@ -401,12 +403,15 @@ def absorb_batch(requests_history: DataFrame, batch_requests: DataFrame, observa
     request that moved to another date, borough or type leaves its old group,
     and groups left empty disappear.  Weather is recomputed from all readings,
     so every borough-day with new readings gets its new metrics and bands.
+    History rows of the batch's keys are found with ``rows_for_keys``: for a
+    batch of up to ``key_filter_limit`` keys, history is scanned but only the
+    matching rows are shuffled.
     """
     from civicflow.operators.mart import apply_group_changes, group_contributions, mart_from_groups
     from civicflow.operators.staging import STAGED_COLUMNS
 
     keys = batch_requests.filter(F.col("unique_key").isNotNull()).select("unique_key").distinct()
-    touched_history = requests_history.join(keys, "unique_key", "left_semi")
+    touched_history = rows_for_keys(requests_history, keys, "unique_key", key_filter_limit)
     columns = requests_history.columns
     before = stage_complaints(touched_history, preset).select(*STAGED_COLUMNS)
     after = stage_complaints(touched_history.unionByName(batch_requests.select(*columns)), preset)

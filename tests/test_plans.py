@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from civicflow.operators.dedup import rows_for_keys
 from civicflow.plans import analytics, audits, core, dashboard, inputs, quality
 
 PYTHON_NODES = re.compile(r"EvalPython|InPandas|PythonUDF|MapInArrow")
@@ -73,3 +74,14 @@ def test_latest_version_is_combined_before_the_shuffle(spark, tiny_dir):
 
 def test_top_type_per_borough_limits_each_group_early(spark, tiny_dir):
     assert "WindowGroupLimit" in plan_text(dashboard.top_type_per_borough(spark, tiny_dir))
+
+
+def test_key_rows_are_prefiltered_by_broadcast_hashes(spark, tiny_dir):
+    raw = inputs.requests_raw(spark, tiny_dir)
+    keys = raw.filter("borough IN ('BROOKLYN', 'BK') AND unique_key IS NOT NULL").select("unique_key").distinct()
+    plain = sorted(tuple(r) for r in raw.join(keys, "unique_key", "left_semi").collect())
+    filtered = rows_for_keys(raw, keys, "unique_key")
+    plan = plan_text(filtered)
+    assert "xxhash64" in plan and "BroadcastExchange" in plan
+    assert sorted(tuple(r) for r in filtered.collect()) == plain
+    assert sorted(tuple(r) for r in rows_for_keys(raw, keys, "unique_key", limit=0).collect()) == plain

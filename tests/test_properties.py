@@ -88,5 +88,8 @@ def test_mart_properties(spark, requests, readings):
     history = raw.filter(raw.ingested_at < LOADS[-1])
     batch = raw.filter(raw.ingested_at == LOADS[-1])
     before = daily_mart(stage_complaints(history), weather)
-    folded = absorb_batch(history, batch, _observations(spark, readings), stations, before)
-    assert_same_rows(_rows(folded.select(*MART_COLUMNS)), _rows(mart.select(*MART_COLUMNS)))
+    # Both ways of finding the batch keys' history: broadcast hash pre-filter and plain join.
+    for limit in (1_000_000, 0):
+        folded = absorb_batch(history, batch, _observations(spark, readings), stations, before,
+                              key_filter_limit=limit)
+        assert_same_rows(_rows(folded.select(*MART_COLUMNS)), _rows(mart.select(*MART_COLUMNS)))
