@@ -1,8 +1,9 @@
 """Session settings and the shared working folder.
 
 ``build_session`` is for command-line runs and tests.  Library operators never
-create or reconfigure a session: they use whatever session their input
-DataFrames belong to.
+create a session: they use whatever session their input DataFrames belong to.
+The one setting a job changes is the streaming state store provider, which the
+complaint-count stream needs to be RocksDB.
 """
 
 from __future__ import annotations

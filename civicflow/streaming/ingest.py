@@ -242,9 +242,8 @@ def count_changes_stream(raw_rows: DataFrame, preset: Preset = DEFAULT) -> DataF
     store, so each micro-batch touches only the keys it delivers, whatever
     the size of the history.  The number of state partitions is fixed by
     ``spark.sql.shuffle.partitions`` when the query first starts, and the
-    session must use the RocksDB state store provider
-    (``spark.sql.streaming.stateStore.providerClass``), as ``build_session``
-    sets it.
+    query needs the RocksDB state store provider (see
+    ``start_daily_borough_counts``).
     """
     complaint_date, borough = current.staged_outcome(F.col("created_date"), F.col("borough"), preset)
     versions = raw_rows.filter(F.col("unique_key").isNotNull()).select(
@@ -254,6 +253,16 @@ def count_changes_stream(raw_rows: DataFrame, preset: Preset = DEFAULT) -> DataF
         key_version_processor(), COUNT_DELTAS_DDL, "Append", "None")
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Make new streaming queries of the session keep their state in RocksDB."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def start_daily_borough_counts(raw_rows: DataFrame, state_root: str, checkpoint: str,
                                preset: Preset = DEFAULT, available_now: bool = True) -> StreamingQuery:
     """Maintain staged complaint counts per day and borough from streaming raw deliveries.
@@ -263,7 +272,14 @@ def start_daily_borough_counts(raw_rows: DataFrame, state_root: str, checkpoint:
     committed counts, so a correction moves a complaint from its old day or
     borough to the new one.  Only the counts table, one row per day and
     borough, is rewritten per epoch.
+
+    The stateful step needs the RocksDB state store; a session still on
+    another provider is switched to it before the query starts.  Spark keeps
+    the provider of every existing query in that query's checkpoint, so
+    restarted queries are not affected.
     """
+    use_rocksdb_state_store(raw_rows.sparkSession)
+
     def process(changes: DataFrame, epoch: int) -> None:
         spark = changes.sparkSession
         counts = read_state(spark, state_root, "counts", _ddl(spark, COUNTS_DDL), before=epoch)

@@ -143,3 +143,27 @@ def test_daily_borough_counts_follow_corrections_across_epochs(spark):
     assert sorted((str(r.complaint_date), r.borough, r.complaints) for r in got.collect()) == [
         ("2024-09-01", "Bronx", 1), ("2024-09-01", "Brooklyn", 1), ("2024-09-02", "Brooklyn", 1),
         ("2024-09-02", "Unknown", 1), ("2024-09-05", "Queens", 1), ("2024-09-06", "Staten Island", 1)]
+
+
+def test_daily_borough_counts_start_from_a_session_on_the_default_state_store(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    configured = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        landing = tempfile.mkdtemp(prefix="raw-landing-")
+        root = tempfile.mkdtemp(prefix="counts-")
+        rows = [_delivery(1, 1, "a", "2024-09-01T08:00:00.000", "MANHATTAN")]
+        columns = list(zip(*rows))
+        pq.write_table(pa.table({"ingest_id": pa.array(columns[0], pa.int64()),
+                                 "ingested_at": pa.array(columns[1], pa.timestamp("us", tz="UTC")),
+                                 **{name: pa.array(columns[j + 2], pa.string())
+                                    for j, name in enumerate(REQUEST_FIELDS)}}),
+                       os.path.join(landing, "requests_raw-0.parquet"))
+        streaming.start_daily_borough_counts(streaming.raw_request_stream(spark, landing),
+                                             os.path.join(root, "state"),
+                                             os.path.join(root, "checkpoint")).awaitTermination()
+        got = streaming.daily_borough_counts_table(spark, os.path.join(root, "state")).collect()
+        assert [(str(r.complaint_date), r.borough, r.complaints) for r in got] == [("2024-09-01", "Manhattan", 1)]
+        assert spark.conf.get(key) == streaming.ROCKSDB_PROVIDER
+    finally:
+        spark.conf.set(key, configured)
