@@ -28,7 +28,7 @@ from civicflow.config import DEFAULT, FEED_TIMEZONE, Preset
 from civicflow.functions.dates import to_zone_wall_clock
 from civicflow.operators import current
 from civicflow.schemas import OBSERVATIONS_RAW, REQUEST_PAGES, REQUESTS_LOADED, REQUESTS_RAW, STATION_PAGES
-from civicflow.session import join_path, session_timezone
+from civicflow.session import ROCKSDB_PROVIDER, join_path, session_timezone
 from civicflow.sinks.epochs import commit, epochs_with, read_log, read_state, write_state
 from civicflow.sinks.raw import FILES_SCHEMA, RawTable
 from civicflow.sources import pages as page_ops
@@ -253,9 +253,6 @@ def count_changes_stream(raw_rows: DataFrame, preset: Preset = DEFAULT) -> DataF
         key_version_processor(), COUNT_DELTAS_DDL, "Append", "None")
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def use_rocksdb_state_store(spark: SparkSession) -> None:
     """Make new streaming queries of the session keep their state in RocksDB."""
     key = "spark.sql.streaming.stateStore.providerClass"

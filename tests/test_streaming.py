@@ -16,6 +16,7 @@ from civicflow.operators import current
 from civicflow.plans import streams
 from civicflow.operators.staging import stage_complaints
 from civicflow.schemas import REQUESTS_LOADED, REQUESTS_RAW
+from civicflow.session import ROCKSDB_PROVIDER
 from civicflow.sinks.epochs import epochs_with
 from civicflow.sources import pages as page_ops
 from civicflow.streaming import ingest as streaming
@@ -164,6 +165,6 @@ def test_daily_borough_counts_start_from_a_session_on_the_default_state_store(sp
                                              os.path.join(root, "checkpoint")).awaitTermination()
         got = streaming.daily_borough_counts_table(spark, os.path.join(root, "state")).collect()
         assert [(str(r.complaint_date), r.borough, r.complaints) for r in got] == [("2024-09-01", "Manhattan", 1)]
-        assert spark.conf.get(key) == streaming.ROCKSDB_PROVIDER
+        assert spark.conf.get(key) == ROCKSDB_PROVIDER
     finally:
         spark.conf.set(key, configured)
