@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from civicflow.llm import tokens
 from civicflow.llm.common import ship_package, with_positions
 
+#: Pieces that a task hands on at a time; bounds its memory.
+YIELD_ROWS = 1000
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -34,13 +36,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         end = np.array([end_id], dtype="<u4").tobytes()
+        columns = ["doc_id", "piece", "start", "length", "ids"]
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"].array, frame["text"].array, strict=True):
+                if len(rows) >= YIELD_ROWS:  # ids are larger than texts
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
                 ids = tokens.encode(text, tokenizer) + end
                 rows += [(doc_id, at // capacity, at, min(capacity, len(ids) // 4 - at), ids[4 * at: 4 * (at + capacity)])
                          for at in range(0, len(ids) // 4, capacity)]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+            yield pd.DataFrame(rows, columns=columns)
 
     # A nullable doc_id reaches pandas as a float; text keeps all its digits.
     texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")

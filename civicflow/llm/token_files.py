@@ -36,7 +36,9 @@ MAGIC = b"TOKHUF01"
 MAX_BITS = 20
 BLOCK_IDS = 512
 #: Ids after which a task closes a file and begins the next; bounds its memory.
-FILE_IDS = 8_000_000
+FILE_IDS = 4_000_000
+#: Documents that a task hands on at a time.
+YIELD_ROWS = 1000
 _NULL_ID = np.iinfo(np.int64).min
 
 
@@ -157,8 +159,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         end = np.array([end_id], dtype="<u4").tobytes()
         for frame in frames:
-            ids = [np.frombuffer(tokens.encode(text, tokenizer) + end, dtype="<u4") for text in frame["text"].array]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "ids": [_narrow(x) for x in ids]})
+            for begin in range(0, len(frame), YIELD_ROWS):
+                part = frame.iloc[begin: begin + YIELD_ROWS]
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": [
+                    _narrow(np.frombuffer(tokens.encode(text, tokenizer) + end, dtype="<u4")) for text in part["text"].array]})
 
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)).alias("doc_id"), "text")
     encoded = stored(texts.mapInPandas(encode, "doc_id long, ids binary"), "token-ids")
@@ -228,8 +232,11 @@ def read_token_files(spark: SparkSession, files: DataFrame) -> DataFrame:
             for path, base in zip(frame["path"], frame["base"], strict=True):
                 doc_ids, sizes, ids = read_file(path)
                 ends = np.cumsum(sizes)
-                yield pd.DataFrame({"doc_id": doc_ids, "start": base + ends - sizes,
-                                    "ids": [ids[b - n: b].tobytes() for b, n in zip(ends, sizes, strict=True)]})
+                for begin in range(0, len(sizes), YIELD_ROWS):
+                    part = slice(begin, begin + YIELD_ROWS)
+                    yield pd.DataFrame({
+                        "doc_id": doc_ids[part], "start": base + ends[part] - sizes[part],
+                        "ids": [ids[b - n: b].tobytes() for b, n in zip(ends[part], sizes[part], strict=True)]})
 
     listed = spark.createDataFrame(rows, "path string, base long").repartition(max(1, len(rows)), "path")
     return listed.mapInPandas(read, "doc_id long, start long, ids binary").withColumn(

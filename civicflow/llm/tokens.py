@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 
 #: Pieces that a worker remembers before it starts anew; bounds its memory to a few hundred MB.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 500_000
 #: ASCII marks that the tokenizer splits off words; one run of them ends a word on its own.
 _MARKS = b".,;:!?#$%&*|()-"
 
@@ -27,22 +28,25 @@ class PieceIds(dict):
     """Little-endian unsigned 32-bit ids of each white-space separated piece, found on first use."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
+        self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.tokenizer = Tokenizer.from_file(path)
         #: With lower-casing and punctuation of its own, "Word," has the ids of "word" and ",".
         self.splits_marks = self._encode(b"Ab,") == self._encode(b"ab") + self._encode(b",")
         #: Where a plain word is one unit of the model, the model alone finds its ids, much faster.
         self.plain_words = self.splits_marks and all(
-            self._model_ids(word) == self._encode(word) for word in (b"a", b"words", b"qzxv"))
+            self._model_ids(word) == self._encode(word.encode()) for word in ("a", "words", "qzxv", "\u00c9t\u00e9"))
 
     def _encode(self, piece: bytes) -> bytes:
         ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
         return np.array(ids, dtype="<u4").tobytes()
 
-    def _model_ids(self, word: bytes) -> bytes:
-        return np.array([token.id for token in self.tokenizer.model.tokenize(word.decode())], dtype="<u4").tobytes()
+    def _model_ids(self, word: str) -> bytes:
+        """Ids of a word of letters; the model alone is much faster than all steps of the tokenizer."""
+        mapped = self.letters.pre_tokenize_str(normalize("NFC", word).lower())[0][0]
+        return np.array([token.id for token in self.tokenizer.model.tokenize(mapped)], dtype="<u4").tobytes()
 
     def __missing__(self, piece: bytes) -> bytes:
         word = piece.lower() if self.splits_marks and b"<|" not in piece else piece
@@ -50,10 +54,11 @@ class PieceIds(dict):
             found = self[word]
         else:
             stem = piece.rstrip(_MARKS) if self.splits_marks and b"<|" not in piece else piece
-            if stem and stem != piece and stem[-1:].isalnum():
+            text = stem.decode()
+            if stem and stem != piece and text[-1].isalnum():
                 found = self[stem] + self[piece[len(stem):]]
-            elif self.plain_words and piece.isalpha():
-                found = self._model_ids(piece)
+            elif self.plain_words and stem == piece and text.isalpha() and text.lower().isalpha() and "\u03a3" not in text:
+                found = self._model_ids(text)
             else:
                 found = self._encode(piece)
         self[piece] = found
