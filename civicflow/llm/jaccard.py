@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.common import ship_package, stored
@@ -29,9 +29,13 @@ BLOCK_ROWS = 512
 #: Distinct n-grams that are multiplied at a time; bounds the memory of a product.
 PRODUCT_COLUMNS = 8192
 REMEMBERED_WORDS = 1_000_000
+#: Candidates up to this number (16 bytes each) are sent to every executor; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 _SIZE_STEP = 1.5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NO_SET = 0
+#: The lowest hashes, one in eight, are kept with every set to sort out most candidates.
+_SAMPLED = np.uint64(1 << 61)
 
 
 class WordHashes(dict):
@@ -101,8 +105,8 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else np.empty(0, dtype=np.uint64)
 
 
-def linked(sets: list[np.ndarray], others: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which of ``sets`` (rows) are linked with which of ``others``: their overlaps reach the bound."""
+def overlaps(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each of ``sets`` (rows) has in common with each of ``others``."""
     sizes, widths = (np.array([len(x) for x in y], dtype=np.int64) for y in (sets, others))
     grams, rows = (np.concatenate(x) for x in ([*sets, *others], [np.repeat(np.arange(len(sets) + len(others)), [*sizes, *widths])]))
     values, column, count = np.unique(grams, return_inverse=True, return_counts=True)
@@ -118,10 +122,26 @@ def linked(sets: list[np.ndarray], others: list[np.ndarray], percent: int) -> np
         incidence = np.zeros((len(sets) + len(others), min(PRODUCT_COLUMNS, len(shared) - begin)), dtype=np.float32)
         incidence[rows[part], column[part] - begin] = 1
         overlap += incidence[: len(sets)] @ incidence[len(sets):].T
-    overlap = overlap.astype(np.int64)  # exact: sets have fewer than 2**24 n-grams in common
+    return overlap.astype(np.int64)  # exact: sets have fewer than 2**24 n-grams in common
+
+
+def linked(sets: list[np.ndarray], others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of ``sets`` (rows) are linked with which of ``others``: their overlaps reach the bound."""
+    sizes, widths = (np.array([len(x) for x in y], dtype=np.int64) for y in (sets, others))
+    overlap = overlaps(sets, others)
     return 100 * overlap >= percent * (sizes[:, None] + widths[None, :] - overlap)
 
 
+def may_link(samples: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs can be linked, judged by the n-grams of one range of hashes.
+
+    Linked sets differ in few n-grams, so they don't differ in more within the range.
+    """
+    parts = np.array([len(x) for x in samples], dtype=np.int64)
+    differ = parts[:, None] + parts[None, :] - 2 * overlaps(samples, samples)
+    return (100 + percent) * differ <= (100 - percent) * (sizes[:, None] + sizes[None, :])
+
+
 def _stars(nodes: np.ndarray, others: np.ndarray, links: np.ndarray) -> pd.DataFrame:
     """Links of each node of a block with the least node of its group there: as few as connect them."""
     both = np.concatenate([nodes, others])
@@ -137,25 +157,37 @@ def _stars(nodes: np.ndarray, others: np.ndarray, links: np.ndarray) -> pd.DataF
 
 
 def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, node, keys`` of every row: its set's size, identity and part keys."""
+    """``doc_id, n_shingles, node, sample, keys`` of every row: its set's size, identity, sample and part keys.
+
+    Of equal sets that a task reads, only the first has keys and a sample.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {_NO_SET}
         for batch in batches:
-            sizes, nodes, keys = [], [], []
+            sizes, nodes, keys, samples = [], [], [], []
             for text in batch.column(1).to_pylist():
                 grams = ngram_set(text, words)
                 sizes.append(len(grams))
                 nodes.append(xxhash.xxh3_64_intdigest(grams.tobytes()) if len(grams) else _NO_SET)
-                keys.append(part_keys(grams, percent) if len(grams) else grams)
+                new = nodes[-1] not in seen
+                seen.add(nodes[-1])
+                keys.append(part_keys(grams, percent) if new else grams[:0])
+                samples.append(grams[: np.searchsorted(grams, _SAMPLED)].tobytes() if new else None)
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate([np.empty(0, dtype=np.uint64), *keys]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(nodes, dtype=np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["doc_id", "n_shingles", "node", "keys"])
+                 pa.array(samples, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                names=["doc_id", "n_shingles", "node", "sample", "keys"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        read, "doc_id long, n_shingles long, node long, keys array<long>")
+        read, "doc_id long, n_shingles long, node long, sample binary, keys array<long>")
+
+
+def _in_blocks(near: DataFrame) -> DataFrame:
+    """Add the number of ``blocks`` that a hub's candidates fill."""
+    return near.join(near.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")), "hub")
 
 
 def _linked_in_blocks(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -184,9 +216,23 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     rows = stored(document_sets(docs, words, percent), "ngram-sets")
     nodes = rows.where(F.col("node") != _NO_SET).groupBy("node").agg(F.min("doc_id").alias("first"))
     keys = rows.select("node", F.explode("keys").alias("key"))
-    # The least node of those that share a key is its hub; keys of a single node are done.
-    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub <> top")
-    near = stored(keys.join(hubs.select("key", "hub"), "key").select("hub", "node").distinct(), "candidates")
+    # The least node of those that share a key is its hub; keys of a single node are done.  Copies are
+    # gone by now, and what a task holds of a key are two numbers for each different text.
+    of_key = Window.partitionBy("key")
+    shared = keys.select("node", F.min("node").over(of_key).alias("hub"), F.max("node").over(of_key).alias("top"))
+    candidates = _in_blocks(stored(shared.where("hub <> top").select("hub", "node").distinct(), "candidates"))
+
+    def sort_out(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.drop_duplicates("node")
+        possible = may_link([np.frombuffer(x, dtype=np.uint64) for x in frame["sample"]],
+                            frame["n_shingles"].to_numpy(), percent)
+        return frame[possible.sum(axis=1) > 1][["hub", "node"]]
+
+    # Most candidates only share a passage.  Those that can't be linked with any other of their block go.
+    samples = rows.where("sample IS NOT NULL").select("node", "n_shingles", "sample")
+    likely = (candidates.where("blocks = 1").select("hub", "node").join(samples, "node")
+              .groupBy("hub").applyInPandas(sort_out, "hub long, node long"))
+    near = stored(likely.unionByName(candidates.where("blocks > 1").select("hub", "node")), "likely-candidates")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,12 +241,14 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 names=["node", "grams"])
 
     wanted = nodes.join(near.select("node").distinct(), "node", "left_semi")
+    if near.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     texts = docs.select(F.col("doc_id").cast("long").alias("first"), "text").join(wanted, "first")
     sets = stored(texts.select("node", "text").mapInArrow(grams, "node long, grams binary")
                   .dropDuplicates(["node"]), "candidate-sets")
 
     # Candidates of a hub fill blocks; the hub is in each, so that what resembles it is linked at once.
-    sized = near.join(near.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")), "hub")
+    sized = _in_blocks(near)
     block = F.pmod(F.xxhash64("node"), "blocks")
     with_hub = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(block))
     links = stored(_linked_in_blocks(sized.select("hub", "node", F.lit(0).alias("side"), F.explode(with_hub).alias("block")),
@@ -215,12 +263,12 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     if not split.where("apart").isEmpty():
         apart = split.where("apart").join(split.where("apart").groupBy("hub").agg(
             F.ceil(F.count("*") / BLOCK_ROWS).alias("parts")), "hub").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-        pair = lambda part, other: F.struct(part.alias("part"), other.alias("other"))
         every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-        left = apart.select("hub", "node", F.lit(0).alias("side"), F.explode(F.transform(every, lambda x: pair(F.col("part"), x))).alias("block"))
+        left = apart.select("hub", "node", F.lit(0).alias("side"), F.explode(
+            F.transform(every, lambda other: F.struct(F.col("part").alias("part"), other.alias("other")))).alias("block"))
         parts = apart.select("hub", F.sequence(F.lit(0).cast("long"), F.col("parts") - 1).alias("all")).distinct()
         right = split.join(parts, "hub").select("hub", "node", F.lit(1).alias("side"), F.explode(
-            F.transform("all", lambda x: pair(x, F.col("block")))).alias("block"))
+            F.transform("all", lambda part: F.struct(part.alias("part"), F.col("block").alias("other")))).alias("block"))
         more = _linked_in_blocks(left.unionByName(right), sets, percent)
         groups = connected_components(links.unionByName(more))
 
