@@ -313,7 +313,7 @@ def score_texts(docs: DataFrame, learned: Column, topic: str | None = None) -> D
     frequent = costs.orderBy(F.desc("total"), "word").limit(FREQUENT_WORDS).toPandas()
     number = {bytes(word): at for at, word in enumerate(frequent["word"])}
     values = np.column_stack([frequent["total"] > 0, np.log10((frequent["total"] + 1) / scale),
-                              np.array(frequent["scores"].tolist()).reshape(len(frequent), -1)]).astype(np.float64)
+                              np.array(frequent["scores"].tolist()).reshape(len(frequent), max(1, len(topics)))]).astype(np.float64)
     common = spark.sparkContext.broadcast((number, values))
 
     def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
