@@ -22,10 +22,17 @@ def validate_zip(col: Column) -> Column:
     return F.when(col.rlike(ZIP5), col)
 
 
+def _exact(text: Column) -> Column:
+    """A decimal that compares with the bounds as the text does, however many digits it has.
+
+    Digits after the 30th are replaced by a single 1 if any of them isn't zero.
+    """
+    return F.regexp_replace(text, r"(\.[0-9]{30})0*[1-9][0-9]*\z", "$11").try_cast("decimal(38,31)")
+
+
 def valid_coordinates(lat_text: Column, lon_text: Column) -> Column:
     """True when both texts are plain decimals inside the bounding box."""
-    lat = lat_text.try_cast(COORDINATE)
-    lon = lon_text.try_cast(COORDINATE)
+    lat, lon = _exact(lat_text), _exact(lon_text)
     return (
         lat_text.rlike(PLAIN_DECIMAL)
         & lon_text.rlike(PLAIN_DECIMAL)

@@ -83,18 +83,20 @@ def weather_effect_regression(mart: DataFrame, min_days: int = 4) -> DataFrame:
     det = d["11"] * d["22"] - d["12"] * d["12"]
     unique = (F.col("n_days") >= F.lit(min_days)) & (c["11"] > 0) & (c["22"] > 0) \
         & (F.abs(det) > F.lit(1e-9) * d["11"] * d["22"])
-    b1 = (d["22"] * d["1y"] - d["12"] * d["2y"]) / det
-    b2 = (d["11"] * d["2y"] - d["12"] * d["1y"]) / det
+    # A failed division gives NULL: the guard applies to the result, not to what is evaluated.
+    b1 = F.try_divide(d["22"] * d["1y"] - d["12"] * d["2y"], det)
+    b2 = F.try_divide(d["11"] * d["2y"] - d["12"] * d["1y"], det)
     fitted = sums.select(
         "borough", "n_days", unique.alias("_ok"),
         b1.alias("_b1"), b2.alias("_b2"),
-        (F.col("sy").cast("double") / F.col("n_days")).alias("_my"),
-        (F.col("s1").cast("double") / F.col("n_days")).alias("_m1"),
-        (F.col("s2").cast("double") / F.col("n_days")).alias("_m2"),
+        F.try_divide(F.col("sy").cast("double"), F.col("n_days")).alias("_my"),
+        F.try_divide(F.col("s1").cast("double"), F.col("n_days")).alias("_m1"),
+        F.try_divide(F.col("s2").cast("double"), F.col("n_days")).alias("_m2"),
         d["yy"].alias("_syy"), d["1y"].alias("_s1y"), d["2y"].alias("_s2y"),
     )
     ok = F.col("_ok")
-    r2 = F.lit(1.0) - (F.col("_syy") - F.col("_b1") * F.col("_s1y") - F.col("_b2") * F.col("_s2y")) / F.col("_syy")
+    r2 = F.lit(1.0) - F.try_divide(
+        F.col("_syy") - F.col("_b1") * F.col("_s1y") - F.col("_b2") * F.col("_s2y"), F.col("_syy"))
     return fitted.select(
         "borough", "n_days",
         F.when(ok, F.col("_my") - F.col("_b1") * F.col("_m1") - F.col("_b2") * F.col("_m2")).alias("intercept"),

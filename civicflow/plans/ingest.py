@@ -109,11 +109,6 @@ SELECT s.station_id, s.station_name AS borough, CAST(coalesce(p.n_files, 0) AS B
 FROM stations s LEFT JOIN per_station p ON s.station_id = p.station_id"""
 
 
-def _record_field(name: str, cut: bool) -> str:
-    value = strip_sql(f"json_extract_string(body, '$[' || pos || '].{name}')")
-    return f"substring({value}, 1, 500) AS {name}" if cut else f"{value} AS {name}"
-
-
 # The current version of every key after merging all landed records into history.
 UPSERT_CURRENT_REQUESTS_SQL = f"""
 WITH files AS (
@@ -123,7 +118,7 @@ WITH files AS (
 records AS (
     SELECT f.*, r.pos FROM files f, LATERAL range(CAST(json_array_length(f.body) AS BIGINT)) AS r(pos)),
 batch AS (
-    SELECT {", ".join(_record_field(n, n in TRUNCATED_FIELDS) for n in REQUEST_FIELDS)},
+    SELECT {", ".join(_request_field(n, n in TRUNCATED_FIELDS) for n in REQUEST_FIELDS)},
            'batch' AS source, 1 AS tier, landed_at AS t, file_name AS f, pos AS p
     FROM records),
 history AS (
@@ -237,7 +232,7 @@ def append_request_batch(spark: SparkSession, store: RawTable, pages: DataFrame,
     rows = page_ops.load_request_pages(fresh, store.id_floor(exclude_batch=batch_id), run_ts,
                                        session_timezone(spark), as_of, days_back)
     store.append(rows, batch_id)
-    store.record_files(page_ops.latest_landed(fresh), batch_id)
+    store.record_files(page_ops.landed_files(fresh), batch_id)
     return batch_rows(spark, store, batch_id)
 
 
@@ -249,7 +244,7 @@ def append_observation_batch(spark: SparkSession, store: RawTable, pages: DataFr
     rows = page_ops.load_station_pages(fresh, stations, store.id_floor(exclude_batch=batch_id), run_ts,
                                        session_timezone(spark), as_of, days_back)
     store.append(rows, batch_id)
-    store.record_files(page_ops.latest_landed(fresh, extra=("station_id",)), batch_id)
+    store.record_files(page_ops.landed_files(fresh), batch_id)
     return batch_rows(spark, store, batch_id)
 
 
@@ -425,10 +420,10 @@ def absorb_late_data(spark: SparkSession, data_dir: str, warehouse: str | None =
     """Fold the landed pages into the raw tables and the mart as one late batch.
 
     The batch is loaded with no lookback at an instant after every history
-    row.  The mart before the batch is the published one (built from history
-    if none is published yet); the result is published as a new snapshot.
+    row.  It is folded into the mart as the batch before it left it, or into
+    that of the history alone; the result is published as a new snapshot.
     Batch ids come from the run instant, so applying the same batch again
-    rewrites the same raw partitions and starts from the same mart.
+    rewrites the same raw rows and starts from the same mart.
     """
     req_pages = inputs.request_pages(spark, data_dir)
     obs_pages = inputs.station_pages(spark, data_dir)
@@ -444,15 +439,24 @@ def absorb_late_data(spark: SparkSession, data_dir: str, warehouse: str | None =
     observations = observation_store(spark, root, history_obs)
     batch_req = append_request_batch(spark, requests, req_pages, run_ts, batch_id)
     append_observation_batch(spark, observations, obs_pages, stations, run_ts, batch_id)
-    base_root = join_path(root, "before")
-    from civicflow.sinks.snapshots import current_snapshot
-    if current_snapshot(spark, base_root, MART_TABLE) is None:
-        rebuild_and_publish_mart(history_req, history_obs, stations, base_root, preset)
-    groups_before = read_current(spark, base_root, MART_TABLE)
-    history_only = requests.read(exclude_batch=batch_id).select(*inputs.requests_raw(spark, data_dir).columns)
-    mart = absorb_batch(history_only, batch_req.select(*history_only.columns), observations.read(),
-                        stations, groups_before, preset)
-    publish_snapshot(mart, root, MART_TABLE)
+    # Each batch leaves its mart under its id, and the next one starts from the last of those before it.
+    others = [other for other in requests.batch_ids() if other != batch_id]
+    this_batch = join_path(root, "mart_by_batch", f"batch_id={batch_id}")
+    previous = join_path(root, "mart_by_batch", f"batch_id={others[-1]}") if others else None
+    if previous is None:
+        before = daily_mart(stage_complaints(history_req, preset), stage_weather(history_obs, stations, preset))
+    elif others[-1] < batch_id and exists(spark, join_path(previous, "_SUCCESS")):
+        before = spark.read.parquet(previous)
+    else:
+        before = None
+    history_only = requests.read(exclude_batch=batch_id).select(*history_req.columns)
+    if before is None:  # an early batch again, or one after a stop: there is no mart of exactly the other batches
+        mart = daily_mart(stage_complaints(requests.read(), preset), stage_weather(observations.read(), stations, preset))
+    else:
+        mart = absorb_batch(history_only, batch_req.select(*history_only.columns), observations.read(),
+                            stations, before, preset)
+    mart.write.mode("overwrite").parquet(this_batch)
+    publish_snapshot(spark.read.parquet(this_batch), root, MART_TABLE)
     return read_current(spark, root, MART_TABLE)
 
 

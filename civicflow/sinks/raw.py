@@ -1,9 +1,9 @@
 """Append-only raw tables with per-batch partitions and a log of loaded files.
 
 A raw table is a Parquet folder partitioned by ``batch_id`` and the UTC load
-date ``ingest_date``.  Each batch writes only its own partitions with dynamic
-overwrite, so rerunning a batch after a failure replaces what it wrote before
-instead of appending it twice.  The names of the landed files a batch consumed
+date ``ingest_date``.  Each batch writes the whole folder of its batch id, so
+rerunning a batch after a failure, on the same date or a later one, replaces
+what it wrote before instead of appending it twice.  The names of the landed files a batch consumed
 are written to ``_files/`` under the same batch id; later batches skip them.
 An optional history table (the table as it was before this store took over)
 is read together with the appended batches.
@@ -94,9 +94,13 @@ class RawTable:
             df = df.filter(F.col("batch_id") != F.lit(exclude_batch))
         return df.select(*self.schema.fieldNames())
 
-    def _has_batches(self) -> bool:
+    def batch_ids(self) -> list[int]:
+        """Ids of the appended batches, oldest first."""
         from civicflow.sinks.files import list_dirs
-        return any(n.startswith("batch_id=") for n in list_dirs(self.spark, self.path))
+        return sorted(int(n.split("=", 1)[1]) for n in list_dirs(self.spark, self.path) if n.startswith("batch_id="))
+
+    def _has_batches(self) -> bool:
+        return bool(self.batch_ids())
 
     def read(self, exclude_batch: int | None = None) -> DataFrame:
         """History and every appended batch (optionally without one batch)."""
@@ -118,10 +122,9 @@ class RawTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write ``rows`` as batch ``batch_id``, replacing an earlier attempt of the same batch."""
         (rows.select(*self.schema.fieldNames())
-         .withColumn("batch_id", F.lit(batch_id).cast("long"))
          .withColumn("ingest_date", F.to_date(self.time_column))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "ingest_date").parquet(self.path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("ingest_date").parquet(join_path(self.path, f"batch_id={batch_id}")))
         if "ingest_id" in self.schema.fieldNames():
             self._record_ids(self.batches(batch_id), batch_id)
 

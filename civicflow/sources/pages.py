@@ -48,8 +48,19 @@ def instant_column(value: dt.datetime, session_tz: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(session_tz), _instant(value)).cast("timestamp")
 
 
-def request_page_is_array(body: Column) -> Column:
-    return body.rlike(_ARRAY_START) & F.from_json(body, REQUEST_PAGE).isNotNull()
+def is_one_value(body: Column) -> Column:
+    """True when the whole text is one JSON value: Spark's parsers ignore what follows the first one.
+
+    Inside brackets, and inside braces, such a text is a single element; no other text is in both.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}")))) == 1
+    return F.coalesce(alone & member, F.lit(False))
+
+
+def landed_files(pages: DataFrame) -> DataFrame:
+    """Name and last landing time of each file; the files' contents aren't read."""
+    return pages.filter(F.col("file_name").isNotNull()).groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
 
 
 def parse_request_pages(pages: DataFrame, fail_on_invalid: bool = True) -> DataFrame:
@@ -60,7 +71,7 @@ def parse_request_pages(pages: DataFrame, fail_on_invalid: bool = True) -> DataF
     JSON array of objects fails the job.
     """
     parsed = F.from_json(F.col("body"), REQUEST_PAGE)
-    ok = F.col("body").rlike(_ARRAY_START) & parsed.isNotNull()
+    ok = F.col("body").rlike(_ARRAY_START) & parsed.isNotNull() & is_one_value(F.col("body"))
     records = F.when(ok, parsed)
     if fail_on_invalid:
         records = records.otherwise(F.raise_error(
@@ -130,7 +141,7 @@ def load_request_pages(pages: DataFrame, existing_ids: DataFrame, run_ts: dt.dat
 def station_page_is_object(body: Column) -> Column:
     """True when the whole body parses as one JSON object (error pages and cut-off text do not)."""
     kind = F.schema_of_variant(F.try_parse_json(body))
-    return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
+    return F.coalesce(kind.startswith("OBJECT"), F.lit(False)) & is_one_value(body)
 
 
 def parse_station_pages(pages: DataFrame) -> DataFrame:
@@ -211,7 +222,7 @@ def validate_request_pages(pages: DataFrame) -> DataFrame:
     files = latest_landed(pages)
     v = F.try_parse_json(F.col("body"))
     elements = F.try_variant_get(v, "$", "array<variant>")
-    valid = elements.isNotNull() & F.forall(
+    valid = elements.isNotNull() & is_one_value(F.col("body")) & F.forall(
         elements, lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
     checked = files.select("file_name", valid.alias("valid_json"), elements.alias("_elements"))
     records = checked.filter("valid_json").select(

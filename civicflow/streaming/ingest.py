@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
-from civicflow.config import DEFAULT, FEED_TIMEZONE, Preset
-from civicflow.functions.dates import to_zone_wall_clock
+from civicflow.config import DEFAULT, Preset
 from civicflow.operators import current
 from civicflow.schemas import OBSERVATIONS_RAW, REQUEST_PAGES, REQUESTS_LOADED, REQUESTS_RAW, STATION_PAGES
 from civicflow.session import ROCKSDB_PROVIDER, join_path, session_timezone
@@ -90,7 +89,7 @@ def start_request_ingest(pages: DataFrame, store_path: str, checkpoint: str,
         rows = page_ops.load_request_pages(fresh, store.id_floor(exclude_batch=epoch), run_ts,
                                            session_timezone(spark), as_of)
         store.append(rows, epoch)
-        store.record_files(page_ops.latest_landed(fresh), epoch)
+        store.record_files(page_ops.landed_files(fresh), epoch)
 
     writer = pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -106,7 +105,7 @@ def start_station_ingest(pages: DataFrame, stations: DataFrame, store_path: str,
         rows = page_ops.load_station_pages(fresh, stations, store.id_floor(exclude_batch=epoch), _now(),
                                            session_timezone(spark))
         store.append(rows, epoch)
-        store.record_files(page_ops.latest_landed(fresh, extra=("station_id",)), epoch)
+        store.record_files(page_ops.landed_files(fresh), epoch)
 
     writer = pages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -305,11 +304,6 @@ def raw_request_stream(spark: SparkSession, folder: str, table: str = "requests_
     return reader.parquet(folder)
 
 
-def as_of_of_latest_landing(pages: DataFrame, session_tz: str) -> DataFrame:
-    """The New York wall-clock time of the latest landing (one row)."""
-    return pages.agg(to_zone_wall_clock(F.max("landed_at"), session_tz, FEED_TIMEZONE).alias("as_of"))
-
-
 def store_rows(spark: SparkSession, store_path: str, schema) -> DataFrame:
     """Every row appended to a raw store (empty when nothing was appended)."""
     return RawTable(spark, store_path, schema).batches().select(*schema.fieldNames())

@@ -68,7 +68,7 @@ def test_daily_run_logs_once_and_keeps_mart_on_failure(spark, small_dir):
     # Made-up broken input: a copy of the tables whose newest request page is not an array.
     broken_dir = tempfile.mkdtemp(prefix="broken-")
     for name in os.listdir(small_dir):
-        shutil.copy(os.path.join(small_dir, name), broken_dir)
+        shutil.copyfile(os.path.join(small_dir, name), os.path.join(broken_dir, name))
     pages = pq.read_table(os.path.join(small_dir, "request_pages.parquet")).to_pylist()
     pages.append({"file_name": "landing/requests/run_date=2099-01-01/page-x.json",
                   "landed_at": max(p["landed_at"] for p in pages) + dt.timedelta(hours=1),
@@ -86,7 +86,7 @@ def test_incremental_daily_run_equals_rebuild(spark, small_dir):
     wh = tempfile.mkdtemp(prefix="daily-inc-")
     early_dir = tempfile.mkdtemp(prefix="early-")
     for name in os.listdir(small_dir):
-        shutil.copy(os.path.join(small_dir, name), early_dir)
+        shutil.copyfile(os.path.join(small_dir, name), os.path.join(early_dir, name))
     for table in ("request_pages", "station_pages"):
         pages = pq.read_table(os.path.join(small_dir, f"{table}.parquet")).sort_by("landed_at")
         pq.write_table(pages.slice(0, pages.num_rows // 2), os.path.join(early_dir, f"{table}.parquet"))
@@ -99,3 +99,35 @@ def test_incremental_daily_run_equals_rebuild(spark, small_dir):
     obs = ingest.observation_store(spark, wh, inputs.observations_raw(spark, small_dir)).read()
     rebuild = daily_mart(stage_complaints(req), stage_weather(obs, inputs.stations(spark, small_dir)))
     assert_same_rows(_rows(read_current(spark, wh, ingest.MART_TABLE)), _rows(rebuild))
+
+
+def _half_of_the_pages(tiny_dir):
+    """The tables with only the request and station pages that landed first."""
+    early_dir = tempfile.mkdtemp(prefix="half-")
+    for name in os.listdir(tiny_dir):
+        shutil.copyfile(os.path.join(tiny_dir, name), os.path.join(early_dir, name))
+    for table in ("request_pages", "station_pages"):
+        pages = pq.read_table(os.path.join(tiny_dir, f"{table}.parquet")).sort_by("landed_at")
+        pq.write_table(pages.slice(0, pages.num_rows // 2), os.path.join(early_dir, f"{table}.parquet"))
+    return early_dir
+
+
+def test_second_late_batch_and_its_replay_equal_a_rebuild(spark, tiny_dir):
+    wh = tempfile.mkdtemp(prefix="absorb-twice-")
+    for d in (_half_of_the_pages(tiny_dir), tiny_dir, tiny_dir):
+        mart = _rows(ingest.absorb_late_data(spark, d, warehouse=wh))
+        req = ingest.request_store(spark, wh, inputs.requests_raw(spark, d)).read()
+        obs = ingest.observation_store(spark, wh, inputs.observations_raw(spark, d)).read()
+        assert_same_rows(mart, _rows(daily_mart(stage_complaints(req), stage_weather(obs, inputs.stations(spark, d)))))
+
+
+def test_batch_repeated_on_a_later_date_replaces_the_first_attempt(spark, tiny_dir):
+    wh = tempfile.mkdtemp(prefix="later-date-")
+    store = ingest.request_store(spark, wh, inputs.requests_raw(spark, tiny_dir))
+    evening = dt.datetime(2025, 1, 4, 23, 59, 50, tzinfo=dt.timezone.utc)
+    early = inputs.request_pages(spark, _half_of_the_pages(tiny_dir))
+    ingest.append_request_batch(spark, store, early, evening, 7)
+    pages = inputs.request_pages(spark, tiny_dir)
+    again = ingest.append_request_batch(spark, store, pages, evening + dt.timedelta(seconds=20), 7)
+    assert store.batches().count() == again.count() == again.select("ingest_id").distinct().count()
+    assert again.select("ingested_at").distinct().count() == 1
