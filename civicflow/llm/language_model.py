@@ -33,7 +33,7 @@ PART_BYTES = 40
 #: Slots of the tables for contexts of one, two and three bytes, each with its bits so far.
 SLOTS = (1 << 16, 1 << 20, 1 << 21)
 _GATES = 16
-_PRIOR = 0.02
+_PRIOR = 0.2
 _END = b" "
 
 
@@ -130,15 +130,12 @@ class WordTable:
                                    np.diff([*first, len(inner)]), axis=0)
         return out
 
-    def edges(self) -> tuple[np.ndarray, np.ndarray]:
-        """How often the first and the last word so far were seen, before each bit and at the end."""
-        found = np.zeros((2, PART_BYTES * 8 + 1, self.counts.shape[1]))
-        for step, rows, _, _, seen, followed in self.steps():
-            for side, row in enumerate((0, self.words - 1)):
-                place = np.searchsorted(rows, row)
-                if place < len(rows) and rows[place] == row:
-                    found[side, step], found[side, step + 1] = seen[place], followed[place]
-        return found[0], found[1]
+    def note_edges(self, found: np.ndarray, step: int, rows: np.ndarray, seen: np.ndarray, followed: np.ndarray) -> None:
+        """Keep in ``found`` how often the first and the last word so far were seen, before and after a step."""
+        for side, row in enumerate((0, self.words - 1)):
+            place = np.searchsorted(rows, row)
+            if place < len(rows) and rows[place] == row:
+                found[side, step], found[side, step + 1] = seen[place], followed[place]
 
 
 def _stretch(set_bits: np.ndarray, seen: np.ndarray) -> np.ndarray:
@@ -153,13 +150,20 @@ def _gate(seen: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(seen + 1).astype(np.int64) + (seen > 0), _GATES - 1)
 
 
+def _first_weights() -> np.ndarray:
+    """Weights before learning: the word so far counts where it is known, the last bytes elsewhere."""
+    weights = np.tile([0.35, 0.65, 0.0, 0.0, 0.05], (_GATES, 1))
+    weights[:3] = [0.2, 0.2, 0.0, 0.2, 0.6]
+    return weights
+
+
 def _last_bytes(tables: list[np.ndarray], slots: list[np.ndarray], own: np.ndarray, value: np.ndarray) -> list[np.ndarray]:
     """Inputs of the three short contexts; ``own``: how much of each count is the row's."""
     return [_stretch(np.maximum(table[1][slot] - own * value, 0), np.maximum(table[0][slot] - own, 0))
             for table, slot in zip(tables, slots, strict=True)]
 
 
-def learn_weights(table: WordTable, tables: list[np.ndarray], outside, weights: np.ndarray, rate: float = 0.02) -> np.ndarray:
+def learn_weights(table: WordTable, tables: list[np.ndarray], outside, weights: np.ndarray, rate: float = 0.3) -> np.ndarray:
     """Predict the table's words and correct the mixer after each bit.
 
     Every prediction leaves out one occurrence of its own word, so the weights fit unseen text.
@@ -206,7 +210,7 @@ def word_scores(table: WordTable, tables: list[np.ndarray], outside, weights: np
 def _outside(parts: list[tuple[bytes, bytes, np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each table in byte order, what the others have seen of its first and of its last word so far.
 
-    ``parts`` has each table's first and last word and what ``WordTable.edges`` returns.
+    ``parts`` has each table's first and last word and what ``WordTable.note_edges`` keeps of both.
     """
     def bits(word: bytes) -> np.ndarray:
         return np.unpackbits(np.frombuffer((word if word == _END else word + _END)[:PART_BYTES], dtype=np.uint8))
@@ -265,14 +269,15 @@ def score_texts(docs: DataFrame, learned: Column, topic: str | None = None) -> D
         found = [np.zeros((2, size), dtype=np.float32) for size in SLOTS]
         for part, table, words in _tables(frames, len(columns)):
             known = table.counts[table.owner, 0] > 0  # each distinct word counts once, as new words do
-            for _, rows, value, slots, _, _ in table.steps():
+            edges = np.zeros((2, PART_BYTES * 8 + 1, len(columns)))
+            for step, rows, value, slots, seen, followed in table.steps():
+                table.note_edges(edges, step, rows, seen, followed)
                 use = known[rows]
                 for counts, slot in zip(found, slots, strict=True):
                     counts[0] += np.bincount(slot[use], minlength=counts.shape[1])
                     counts[1] += np.bincount(slot[use], value[use], minlength=counts.shape[1])
-            first, last = table.edges()
             yield pd.DataFrame({"part": [part], "slot": [-1], "seen": [0.0], "set_bits": [0.0],
-                                "first": [words[0]], "last": [words[-1]], "edges": [np.stack([first, last]).tobytes()]})
+                                "first": [words[0]], "last": [words[-1]], "edges": [edges.tobytes()]})
         for number, counts in enumerate(found):
             slot = np.flatnonzero(counts[0])
             yield pd.DataFrame({"part": number, "slot": slot, "seen": counts[0][slot], "set_bits": counts[1][slot],
@@ -294,14 +299,12 @@ def score_texts(docs: DataFrame, learned: Column, topic: str | None = None) -> D
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tables, outside = shared.value
         for part, table, _ in _tables(frames, len(columns)):
-            weights = np.full((_GATES, 5), 0.25)
-            for _ in range(2):
-                weights = learn_weights(table, tables, outside[part], weights)
+            weights = learn_weights(table, tables, outside[part], _first_weights())
             yield pd.DataFrame({"weights": [weights.tobytes()], "words": [float(table.words)]})
 
     learnt = ordered.mapInPandas(learn, "weights binary, words double").toPandas()
     weights = np.average([np.frombuffer(x).reshape(_GATES, 5) for x in learnt["weights"]], axis=0,
-                         weights=learnt["words"]) if len(learnt) else np.full((_GATES, 5), 0.25)
+                         weights=learnt["words"]) if len(learnt) else _first_weights()
 
     def cost(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tables, outside = shared.value

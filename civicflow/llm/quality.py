@@ -64,10 +64,15 @@ class Classifier:
 
     def score(self, pooled: np.ndarray) -> np.ndarray:
         """Probability of good quality for each row of ``pooled``."""
-        logits = _forward(self.layers, (pooled - self.centre) / self.spread)[1]
+        logits = _forward(self.layers, _scale(pooled, self.centre, self.spread))[1]
         return 1 / (1 + np.exp(-np.clip(logits / self.temperature, -30, 30)))
 
 
+def _scale(pooled: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Standard scores, cut off so that a text of few distinct words isn't judged by those words alone."""
+    return np.clip((pooled - centre) / spread, -2, 2)
+
+
 def pool(words: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """A document's features: mean word vector, its length, share of distinct and of doubled words, size."""
     if not len(words):
@@ -148,7 +153,7 @@ def fit(texts: list[str | None], labels: np.ndarray) -> Classifier:
         layers = [np.zeros((DIMENSIONS + 4, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.array([np.log(share / (1 - share))])]
         return Classifier(rows, vectors, layers, np.zeros(DIMENSIONS + 4), np.ones(DIMENSIONS + 4), 1.0)
     centre, spread = pooled.mean(axis=0), pooled.std(axis=0) + 1e-3
-    scaled = (pooled - centre) / spread
+    scaled = _scale(pooled, centre, spread)
     layers = train_network(scaled[~held], labels[~held])
     return Classifier(rows, vectors, layers, centre, spread,
                       fit_temperature(_forward(layers, scaled[held])[1], labels[held]))
@@ -171,7 +176,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
         model = fit(sample["text"].tolist(), sample["label"].to_numpy(dtype=np.int64))
         yield pd.DataFrame({"model": [pickle.dumps(model)]})
 
-    return pickle.loads(rows.mapInPandas(train, "model binary").first()["model"])
+    trained = rows.mapInPandas(train, "model binary").first()
+    return pickle.loads(trained["model"]) if trained else fit([], np.empty(0, dtype=np.int64))
 
 
 def score_quality(docs: DataFrame, model: Classifier) -> DataFrame:
