@@ -34,8 +34,8 @@ BROADCAST_ROWS = 500_000
 _SIZE_STEP = 1.5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NO_SET = 0
-#: The lowest hashes, one in eight, are kept with every set to sort out most candidates.
-_SAMPLED = np.uint64(1 << 61)
+#: The lowest hashes, one in four, are kept with every set to sort out most candidates.
+_SAMPLED = np.uint64(1 << 62)
 
 
 class WordHashes(dict):

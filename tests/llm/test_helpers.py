@@ -119,7 +119,7 @@ def test_quality_of_held_out_texts():
     words = ["".join(chance.choices("aeioutrnsl", k=4)) for _ in range(300)]
     # Made-up texts: sentences of many words against shouted or endlessly repeated ones.
     good = [" ".join(chance.choices(words, k=80)) for _ in range(600)]
-    bad = [" ".join(w.upper() + "!!" for w in chance.choices(words, k=80)) if n % 2 else " ".join([chance.choice(words)] * 60) for n in range(330)]
+    bad = [" ".join(w.upper() + "!!" for w in chance.choices(words, k=80)) if n % 2 else " ".join(w for w in chance.choices(words, k=8) for _ in range(12)) for n in range(330)]
     model = fit(good[:500] + bad[:300], np.array([1] * 500 + [0] * 300))
     rows = WordRows(model.rows)
     scores = model.score(np.array([pool(rows.of(text), model.vectors) for text in good[500:] + bad[300:] + [""]]))
