@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -29,13 +30,19 @@ BLOCK_ROWS = 512
 #: Distinct n-grams that are multiplied at a time; bounds the memory of a product.
 PRODUCT_COLUMNS = 8192
 REMEMBERED_WORDS = 1_000_000
+#: Up to so many parts, sets that match in empty parts only must match in three.
+FEW_PARTS = 64
 #: Candidates up to this number (16 bytes each) are sent to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 _SIZE_STEP = 1.5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NO_SET = 0
-#: The lowest hashes, one in four, are kept with every set to sort out most candidates.
-_SAMPLED = np.uint64(1 << 62)
+#: Text bytes whose part keys are matched in one task, and keys that a task gathers before it hands them on.
+BUCKET_BYTES = 64 << 20
+HELD_KEYS = 1_000_000
+#: Candidates that a task sorts out together, and the most of one hub that it compares with each other.
+SORTED_ROWS = 50_000
+HUB_ROWS = 4096
 
 
 class WordHashes(dict):
@@ -92,16 +99,23 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         differ = classes[at][1]
         if not differ:
             continue  # linked sets of this size are equal
+        salt = _mixed(np.array([at], dtype=np.uint64))[0]
+        if differ == 1:  # the larger set without one of its n-grams is the smaller one
+            each = _mixed(grams)
+            found.append(_mixed((np.bitwise_xor.reduce(each) ^ np.append(each, np.uint64(0))) + salt))
+            continue
         # Parts without n-grams would match by chance; a few parts more make up for leaving them out.
-        spare = 2 + differ // 48
+        spare = 3 + differ // 6
         parts = differ + spare
         part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         first = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1))
-        salt = _mixed(np.array([at], dtype=np.uint64))[0]
         found.append(_mixed(np.add.reduceat(_mixed(grams), first) ^ _mixed(part[first] + salt)))
-        if parts - len(first) >= spare:
+        if parts - len(first) >= spare:  # rare: all parts that match may be empty, at least three, in both sets
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[first])
-            found.append(_mixed(_mixed(empty + salt)))
+            some = np.array([*combinations(empty, 3 if parts <= FEW_PARTS else 1)], dtype=np.uint64)
+            for column in some.T:
+                salt = _mixed(salt + column)
+            found.append(_mixed(salt))
     return np.unique(np.concatenate(found)) if found else np.empty(0, dtype=np.uint64)
 
 
@@ -132,14 +146,32 @@ def linked(sets: list[np.ndarray], others: list[np.ndarray], percent: int) -> np
     return 100 * overlap >= percent * (sizes[:, None] + widths[None, :] - overlap)
 
 
-def may_link(samples: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Which pairs can be linked, judged by the n-grams of one range of hashes.
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """At least one bit for each n-gram, in a power of two of 64-bit words: each n-gram flips one bit."""
+    words = 1 << max(0, len(grams) - 1 >> 6).bit_length()
+    flips = np.bincount((grams & np.uint64(words * 64 - 1)).astype(np.int64), minlength=words * 64)
+    return np.packbits(flips & 1 == 1, bitorder="little").view(np.uint64)
+
+
+def may_link(sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows can be linked with any other, judged by their sketches.
 
-    Linked sets differ in few n-grams, so they don't differ in more within the range.
+    Two sketches differ in no more bits than their sets in n-grams, and linked sets differ in few.  A
+    longer sketch is folded to the length of a shorter one.
     """
-    parts = np.array([len(x) for x in samples], dtype=np.int64)
-    differ = parts[:, None] + parts[None, :] - 2 * overlaps(samples, samples)
-    return (100 + percent) * differ <= (100 - percent) * (sizes[:, None] + sizes[None, :])
+    widths, found = np.array([len(x) for x in sketches]), np.zeros(len(sketches), dtype=bool)
+    for width in np.unique(widths):
+        # The sets of much wider sketches are too large to be linked.
+        near = np.flatnonzero((widths >= width) & (widths * percent <= 200 * width))
+        folded = np.stack([np.bitwise_xor.reduce(sketches[at].reshape(-1, width), axis=0) for at in near])
+        for place in np.flatnonzero(widths[near] == width):
+            differ = np.bitwise_count(folded ^ folded[place]).sum(axis=1, dtype=np.int64)
+            possible = (100 + percent) * differ <= (100 - percent) * (sizes[near] + sizes[near[place]])
+            possible[place] = False
+            if possible.any():
+                found[near[place]] = True
+                found[near[possible]] = True
+    return found
 
 
 def _stars(nodes: np.ndarray, others: np.ndarray, links: np.ndarray) -> pd.DataFrame:
@@ -156,33 +188,91 @@ def _stars(nodes: np.ndarray, others: np.ndarray, links: np.ndarray) -> pd.DataF
         labels = new
 
 
-def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, node, sample, keys`` of every row: its set's size, identity, sample and part keys.
+def document_sets(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id, n_shingles, node, sketch`` of every row: its set's size, identity and sketch.
 
-    Of equal sets that a task reads, only the first has keys and a sample.
+    Of equal sets that a task reads, only the first has a sketch.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {_NO_SET}
         for batch in batches:
-            sizes, nodes, keys, samples = [], [], [], []
+            sizes, nodes, sketches = [], [], []
             for text in batch.column(1).to_pylist():
                 grams = ngram_set(text, words)
                 sizes.append(len(grams))
-                nodes.append(xxhash.xxh3_64_intdigest(grams.tobytes()) if len(grams) else _NO_SET)
-                new = nodes[-1] not in seen
+                nodes.append(_node(grams))
+                sketches.append(None if nodes[-1] in seen else sketch(grams).tobytes())
                 seen.add(nodes[-1])
-                keys.append(part_keys(grams, percent) if new else grams[:0])
-                samples.append(grams[: np.searchsorted(grams, _SAMPLED)].tobytes() if new else None)
-            ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            flat = np.concatenate([np.empty(0, dtype=np.uint64), *keys]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(nodes, dtype=np.uint64).view(np.int64)),
-                 pa.array(samples, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["doc_id", "n_shingles", "node", "sample", "keys"])
+                 pa.array(sketches, pa.binary())], names=["doc_id", "n_shingles", "node", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        read, "doc_id long, n_shingles long, node long, sample binary, keys array<long>")
+        read, "doc_id long, n_shingles long, node long, sketch binary")
+
+
+def _node(grams: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(grams.tobytes()) if len(grams) else _NO_SET
+
+
+def _keys_in_buckets(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
+    """The part keys of all texts, packed into few rows: ``bucket, nodes, counts, keys``.
+
+    A bucket has the keys of one range by their lower 32 bits, node after node.  Keys that agree in
+    those alone make needless candidates, which the sketches sort out.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, nodes, keys, held = {_NO_SET}, [], [], 0
+
+        def close() -> pa.RecordBatch:
+            owner = np.repeat(np.arange(len(nodes)), [*map(len, keys)])
+            every, ids = np.concatenate(keys), np.array(nodes, dtype=np.uint64)
+            bucket = ((every >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            by = np.argsort(bucket, kind="stable")
+            ends = np.searchsorted(bucket[by], np.arange(buckets + 1))
+            rows = []
+            for at in np.flatnonzero(np.diff(ends)):
+                part = by[ends[at]: ends[at + 1]]
+                own, counts = np.unique(owner[part], return_counts=True)
+                rows.append((int(at), ids[own].tobytes(), counts.astype(np.uint32).tobytes(), every[part].astype(np.uint32).tobytes()))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), [pa.int64(), *[pa.binary()] * 3], strict=True)],
+                names=["bucket", "nodes", "counts", "keys"])
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                grams = ngram_set(text, words)
+                if (node := _node(grams)) in seen:
+                    continue
+                seen.add(node)
+                found = part_keys(grams, percent)
+                if len(found):
+                    nodes.append(node)
+                    keys.append(found)
+                    held += len(found)
+                if held > HELD_KEYS:
+                    yield close()
+                    nodes, keys, held = [], [], 0
+        if held:
+            yield close()
+
+    return docs.select("text").mapInArrow(read, "bucket long, nodes binary, counts binary, keys binary")
+
+
+def _sharing(table: pa.Table) -> pa.Table:
+    """``hub, node`` for the nodes of a bucket that share a key; the least of them is the hub."""
+    nodes, counts, keys = (np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in table.column(name)])
+                           for name, kind in (("nodes", np.int64), ("counts", np.uint32), ("keys", np.uint32)))
+    names, number = np.unique(nodes, return_inverse=True)
+    # Numbers follow the order of the nodes, so the first of each key's run is its hub.
+    rows = np.sort(keys.astype(np.uint64) << np.uint64(32) | np.repeat(number, counts).astype(np.uint64))
+    key, node = rows >> np.uint64(32), rows & np.uint64(0xFFFFFFFF)
+    first = np.flatnonzero(np.diff(key, prepend=key[0] + np.uint64(1)))
+    hub = np.repeat(node[first], np.diff([*first, len(rows)]))
+    pairs = np.unique(hub[hub != node] << np.uint64(32) | node[hub != node])
+    return pa.table({"hub": names[pairs >> np.uint64(32)], "node": names[pairs & np.uint64(0xFFFFFFFF)]})
 
 
 def _in_blocks(near: DataFrame) -> DataFrame:
@@ -213,26 +303,30 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     apart by 64-bit hashes.
     """
     ship_package(docs.sparkSession)
-    rows = stored(document_sets(docs, words, percent), "ngram-sets")
+    rows = stored(document_sets(docs, words), "ngram-sets")
     nodes = rows.where(F.col("node") != _NO_SET).groupBy("node").agg(F.min("doc_id").alias("first"))
-    keys = rows.select("node", F.explode("keys").alias("key"))
-    # The least node of those that share a key is its hub; keys of a single node are done.  Copies are
-    # gone by now, and what a task holds of a key are two numbers for each different text.
-    of_key = Window.partitionBy("key")
-    shared = keys.select("node", F.min("node").over(of_key).alias("hub"), F.max("node").over(of_key).alias("top"))
-    candidates = _in_blocks(stored(shared.where("hub <> top").select("hub", "node").distinct(), "candidates"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shared = stored(_keys_in_buckets(docs, words, percent, 1 + size // BUCKET_BYTES).groupBy("bucket")
+                    .applyInArrow(_sharing, "hub long, node long").distinct(), "candidates")
+    members = shared.unionByName(shared.select("hub", F.col("hub").alias("node")).distinct())
+    held = members.groupBy("hub").agg(F.count("*").alias("members"))
+    parts = 1 + shared.count() // SORTED_ROWS
 
     def sort_out(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.drop_duplicates("node")
-        possible = may_link([np.frombuffer(x, dtype=np.uint64) for x in frame["sample"]],
-                            frame["n_shingles"].to_numpy(), percent)
-        return frame[possible.sum(axis=1) > 1][["hub", "node"]]
-
-    # Most candidates only share a passage.  Those that can't be linked with any other of their block go.
-    samples = rows.where("sample IS NOT NULL").select("node", "n_shingles", "sample")
-    likely = (candidates.where("blocks = 1").select("hub", "node").join(samples, "node")
-              .groupBy("hub").applyInPandas(sort_out, "hub long, node long"))
-    near = stored(likely.unionByName(candidates.where("blocks > 1").select("hub", "node")), "likely-candidates")
+        frame = frame.drop_duplicates(["hub", "node"]).sort_values("hub", ignore_index=True)
+        sketches = [np.frombuffer(x, dtype=np.uint64) for x in frame["sketch"]]
+        hubs, sizes = frame["hub"].to_numpy(), frame["n_shingles"].to_numpy()
+        first = [*np.flatnonzero(np.diff(hubs, prepend=hubs[0] - 1)), len(frame)]
+        kept = [may_link(sketches[begin:end], sizes[begin:end], percent) for begin, end in zip(first, first[1:], strict=False)]
+        return frame.loc[np.concatenate(kept), ["hub", "node"]]
+
+    # Most candidates only share a passage.  Those that can't be linked with any other of their hub go.
+    sketches = rows.where("sketch IS NOT NULL").select("node", "n_shingles", "sketch")
+    sized = members.join(held, "hub")
+    likely = (sized.where(F.col("members") <= HUB_ROWS).join(sketches, "node")
+              .groupBy(F.pmod(F.xxhash64("hub"), F.lit(parts)).alias("part"))
+              .applyInPandas(sort_out, "hub long, node long"))
+    near = stored(likely.unionByName(sized.where(F.col("members") > HUB_ROWS).select("hub", "node")), "likely-candidates")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

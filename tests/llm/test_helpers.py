@@ -73,21 +73,31 @@ def test_differencing_balances_and_keeps_totals():
     assert sorted(by_shard) == sorted(final) and np.ptp(by_shard) <= 2
 
 
-def test_part_keys_lose_no_link():
-    chance = random.Random(7)
-    for size in (5, 8, 20, 60, 400):
+@pytest.mark.parametrize("percent", [60, 80, 85])
+def test_part_keys_and_sketches_lose_no_link(percent):
+    chance, links = random.Random(7), 0
+    for size in (5, 6, 8, 12, 20, 60, 400, 3000):
         words = [str(chance.random()) for _ in range(size)]
         one = jaccard.ngram_set(" ".join(words), 4)
-        for _ in range(40):
-            other = list(words)
+        for _ in range(60):
+            other = words[: size - chance.randint(0, size // 8 + 1)]
             for _ in range(chance.randint(0, max(1, size // 40))):
-                other[chance.randrange(size)] = str(chance.random())
+                other[chance.randrange(len(other))] = str(chance.random())
             other = jaccard.ngram_set(" ".join(other), 4)
             overlap = len(np.intersect1d(one, other))
-            link = 100 * overlap >= 85 * (len(one) + len(other) - overlap)
-            assert jaccard.linked([one], [other], 85)[0, 0] == link
+            link = 100 * overlap >= percent * (len(one) + len(other) - overlap)
+            assert jaccard.linked([one], [other], percent)[0, 0] == link
             if link and len(one) + len(other) > 2 * overlap:
-                assert len(np.intersect1d(jaccard.part_keys(one, 85), jaccard.part_keys(other, 85)))
+                links += 1
+                assert len(np.intersect1d(jaccard.part_keys(one, percent), jaccard.part_keys(other, percent)))
+                both = jaccard.may_link([jaccard.sketch(one), jaccard.sketch(other)], np.array([len(one), len(other)]), percent)
+                assert both.all()
+    assert links > 50
+
+
+def test_sketches_tell_unlike_sets_apart():
+    sets = [jaccard.ngram_set(" ".join(f"{at}-{word}" for word in range(200)), 4) for at in range(9)]
+    assert not jaccard.may_link([*map(jaccard.sketch, sets)], np.array([*map(len, sets)]), 80).any()
 
 
 def test_search_equals_brute_force():
