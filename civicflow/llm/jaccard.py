@@ -364,7 +364,7 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
         right = split.join(parts, "hub").select("hub", "node", F.lit(1).alias("side"), F.explode(
             F.transform("all", lambda part: F.struct(part.alias("part"), F.col("block").alias("other")))).alias("block"))
         more = _linked_in_blocks(left.unionByName(right), sets, percent)
-        groups = connected_components(links.unionByName(more))
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     first = nodes.join(groups, "node").groupBy("component").agg(F.min("first").alias("component_id"))
     least = nodes.join(groups, "node", "left").join(first, "component", "left").select(
