@@ -41,7 +41,7 @@ _NO_SET = 0
 BUCKET_BYTES = 64 << 20
 HELD_KEYS = 1_000_000
 #: Candidates that a task sorts out together, and the most of one hub that it compares with each other.
-SORTED_ROWS = 50_000
+SORTED_ROWS = 5_000
 HUB_ROWS = 4096
 
 
