@@ -1,9 +1,9 @@
 """Shards of nearly equal size in bytes that keep groups of rows whole.
 
-Karmarkar-Karp differencing: every group starts as a partition of its own with all its bytes in one
+Karmarkar-Karp differencing: every piece starts as a partition of its own with all its bytes in one
 shard; the two partial partitions with the largest spread are combined so that the fullest shard of
-one meets the emptiest of the other, until one is left.  Each task does this for its own groups, and
-the few partial partitions that remain, one for each task, are combined in the same way.
+one meets the emptiest of the other, until one is left.  A piece is a large group or a bundle of small
+ones, so one run over all pieces balances groups of any size, and their number doesn't grow with the rows.
 """
 
 from __future__ import annotations
@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.common import ship_package, stored, with_positions
 
+#: Pieces a shard that small groups are bundled into, about.  Very many shards have fewer, as differencing
+#: holds a number for each piece and shard, but never less than the second figure.
+SHARD_PIECES = (1000, 20)
+HELD_TOTALS = 1 << 23
+
 
 def difference(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Combine partial partitions, one in each row of ``totals`` with its bytes by shard.
@@ -60,36 +65,38 @@ def difference(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def balance_groups(groups: DataFrame, shards: int) -> DataFrame:
     """Assign a shard (from 0) to each row of ``groups``: ``group_key`` (unique) and ``bytes``.
 
-    Returns ``group_key, shard``.  A group larger than its fair share makes its shard the fullest, as
-    groups stay whole.
+    Returns ``group_key, shard``.  Only a group larger than its fair share makes its shard fuller than
+    the others, as groups stay whole; it then has that shard to itself.
     """
     ship_package(groups.sparkSession)
+    groups = stored(groups.select("group_key", "bytes"), "sharding-groups")
+    most, least = SHARD_PIECES
+    pieces = shards * min(most, max(least, HELD_TOTALS // shards**2))
+    step = max(1, (groups.agg(F.sum("bytes")).first()[0] or 0) // pieces)
 
-    def spread(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task = TaskContext.get().partitionId()
-        for at, frame in enumerate(frames):
+    def bundle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task, held, large = TaskContext.get().partitionId() << 40, 0, 0
+        for frame in frames:
             sizes = frame["bytes"].to_numpy(dtype=np.int64)
-            totals = np.zeros((len(sizes), shards), dtype=np.int64)
-            totals[:, 0] = sizes
-            moves, _ = difference(totals)
-            yield pd.DataFrame({"group_key": frame["group_key"], "bytes": sizes, "part": (task << 32) + at,
-                                "local": moves[:, 0]})
-
-    local = stored(groups.select("group_key", "bytes").mapInPandas(
-        spread, "group_key binary, bytes long, part long, local long"), "sharding-groups")
-    # One row for each Arrow batch of groups and shard: thousands of times fewer than groups.
-    sums = local.groupBy("part", "local").agg(F.sum("bytes").alias("bytes")).toPandas()
-    parts = np.sort(sums["part"].unique())
-    totals = np.zeros((len(parts), shards), dtype=np.int64)
-    totals[np.searchsorted(parts, sums["part"]), sums["local"]] = sums["bytes"]
-    moves, _ = difference(totals)
+            alone = sizes > step
+            ends = held + np.cumsum(np.where(alone, 0, sizes))
+            # Even numbers are bundles of less than two steps, odd ones are large groups.
+            piece = np.where(alone, 2 * (large + np.cumsum(alone)) + 1, (ends - sizes) // step * 2)
+            held, large = int(ends[-1]) if len(ends) else held, large + int(alone.sum())
+            yield pd.DataFrame({"group_key": frame["group_key"], "bytes": sizes, "piece": task + piece})
+
+    bundled = stored(groups.mapInPandas(bundle, "group_key binary, bytes long, piece long"), "sharding-pieces")
+    # At most two rows for each step of all bytes, and one for each task.
+    sums = bundled.groupBy("piece").agg(F.sum("bytes").alias("bytes")).toPandas().sort_values("piece")
+    totals = np.zeros((len(sums), shards), dtype=np.int64)
+    totals[:, 0] = sums["bytes"]
+    names, place = sums["piece"].to_numpy(), difference(totals)[0][:, 0]
 
     def settle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"group_key": frame["group_key"],
-                                "shard": moves[np.searchsorted(parts, frame["part"]), frame["local"]]})
+            yield pd.DataFrame({"group_key": frame["group_key"], "shard": place[np.searchsorted(names, frame["piece"])]})
 
-    return local.mapInPandas(settle, "group_key binary, shard int")
+    return bundled.mapInPandas(settle, "group_key binary, shard int")
 
 
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:

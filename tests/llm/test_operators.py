@@ -16,7 +16,7 @@ from civicflow.llm.jaccard import near_duplicates
 from civicflow.llm.language_model import score_texts
 from civicflow.llm.packing import pack, token_pieces
 from civicflow.llm.quality import fit_classifier, score_quality
-from civicflow.llm.sharding import shard_documents
+from civicflow.llm.sharding import balance_groups, shard_documents
 from civicflow.llm.similar_vectors import most_similar
 from civicflow.llm.token_files import read_token_files, write_token_files
 from civicflow.llm.tokens import default_tokenizer
@@ -86,6 +86,15 @@ def test_shards_are_even_and_keep_copies_together(docs):
     assert max(sizes) - min(sizes) < 0.05 * sum(sizes)
 
 
+def test_a_large_group_is_made_up_for_by_small_ones(spark):
+    groups = spark.range(0, 40_000, numPartitions=4).select(
+        F.col("id").cast("string").cast("binary").alias("group_key"),
+        F.when(F.col("id") == 7, 800_000).otherwise(50 + F.col("id") % 101).cast("long").alias("bytes"))
+    sizes = [row["bytes"] for row in balance_groups(groups, 4).join(groups, "group_key").groupBy("shard").agg(
+        F.sum("bytes").alias("bytes")).collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.001 * sum(sizes) / 4
+
+
 def test_leaks_with_other_values(spark, no_docs):
     item = "If Anna pays 12 dollars for 3 kg of fine red apples near the old town hall, what does one cost"
     texts = {1: item, 2: item.replace("Anna", "Bob").replace("12", "99").replace("kg", "lbs"), 3: None, 4: "",
