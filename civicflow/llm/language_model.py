@@ -1,19 +1,16 @@
 """Log-probabilities of texts by logistic mixing of hashed-context bit predictors.
 
-A word is predicted bit by bit, its bytes and a closing space.  Each predictor has seen how often the
-bit was set in one context: the word so far, the word so far in texts of one topic, or the last one,
-two or three bytes.  A logistic mixer combines them with weights that are gated by how often the word
-so far has been seen, and that are learned online while it predicts.  A text's score is refined as it
-goes on: the better a topic predicts its words, the more that topic counts.
-
-What a word costs doesn't depend on the document, so the corpus is counted into a table of distinct
-words, which grows with it, the bits are predicted once for each word of that table, and documents look up
-their words: frequent ones in a table of fixed size, all others by a join.
+A text is predicted bit by bit, from its first byte to its end.  Each predictor has counted in all training
+texts how often the bit was set in one context: the last two or four bytes, the word so far, the same in
+texts of one topic, or the word so far after one or two given words.  A logistic mixer combines them with
+weights that are gated by how often the word so far is known, alone and after the word before it.  The
+weights start from those that training texts ended with and are corrected after each byte of a text.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,227 +21,190 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.common import ship_package, stored
 
-TOPICS = 4  # most frequent values of the topic column; texts of others count for all topics together
 FREQUENT_WORDS = 1 << 17  # looked up without a join
-PART_WORDS = 300_000  # distinct words that one task predicts at a time
 HELD_COUNTS = 400_000  # words that a task counts before it hands them on
-#: Longer words are predicted in parts of so many bytes.
-PART_BYTES = 40
-#: Slots of the tables for contexts of one, two and three bytes, each with its bits so far.
-SLOTS = (1 << 16, 1 << 20, 1 << 21)
+CONTEXTS = 6
+#: Slots of each context's table; 16 that stand together serve the bits of half a byte.
+SLOTS = 1 << 22
+#: Slots that are summed together, and tasks whose tables are summed at a time.
+SUMMED_SLOTS = 1 << 16
+SUMMED_TASKS = 64
+#: Bytes of text that a task reads together, and those whose bits it looks up at a time.
+READ_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 15
 _GATES = 16
 _PRIOR = 0.2
+_RATE = 0.02
 _END = b" "
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-def _counted(docs: DataFrame, topics: list[str]) -> DataFrame:
-    """``word, total, by_topic_0, ...``: how often the training rows have each word of any row."""
-    names = ["total", *(f"by_topic_{at}" for at in range(len(topics)))]
-    topic_of = {name: at for at, name in enumerate(topics)}
+def _counted(docs: DataFrame) -> DataFrame:
+    """``word, total``: how often the training rows have each of their words."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: defaultdict[int, Counter] = defaultdict(Counter)
+        held: Counter = Counter()
+        for frame in frames:
+            for text in frame["text"].array:
+                held.update(_words(text))
+                held[_END] += 1
+            if len(held) > HELD_COUNTS:
+                yield pd.DataFrame(held.items(), columns=["word", "n"])
+                held.clear()
+        yield pd.DataFrame(held.items(), columns=["word", "n"])
+
+    return docs.where("learned").select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(
+        F.sum("n").alias("total"))
+
+
+def _words(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "replace").lower().split()
+
+
+class Texts:
+    """Several texts in one row of bytes, each word with a closing space and each text with one more."""
+
+    def __init__(self, texts: list[bytes], topics: list[str | None]):
+        self.size = np.array([*map(len, texts)], dtype=np.int64)
+        self.start = np.cumsum(self.size) - self.size
+        self.bytes = np.frombuffer(b"".join(texts), dtype=np.uint8)
+        self.high, self.low = self._slots(np.array([zlib.crc32((topic or "").encode()) for topic in topics], dtype=np.uint64))
+
+    def _slots(self, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First slots for the upper and the lower half of each byte (columns) in each context (rows)."""
+        place, first = np.arange(len(self.bytes)), np.repeat(self.start, self.size)
+        opens = place == first
+        opens[1:] |= self.bytes[:-1] == _END[0]
+        word = np.maximum.accumulate(np.where(opens, place, 0))
+        before = word[np.maximum(word - 1, first)]
+        second = word[np.maximum(before - 1, first)]
+        # Sums of bytes times powers give the hash of any stretch of bytes from two of them.
+        power = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(place), _BASE)]))
+        back = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(place), _INVERSE)]))
+        sums = np.concatenate([[np.uint64(0)], np.cumsum((self.bytes.astype(np.uint64) + np.uint64(1)) * power[:-1])])
+        own = np.repeat(topics + np.uint64(1), self.size)
+        high, low = (np.empty((CONTEXTS, len(place)), dtype=np.int32) for _ in range(2))
+        for at, since in enumerate((np.maximum(place - 2, first), np.maximum(place - 4, first), word, word, before, second)):
+            found = (sums[:-1] - sums[since]) * back[since]
+            if at == 3:
+                found += own * _INVERSE
+            high[at] = _slot(found)
+            low[at] = _slot(found + (np.uint64(1) + (self.bytes >> 4)) * np.uint64(0xD6E8FEB86659FD93))
+        return high, low
+
+    def bits(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bits of the bytes at ``places`` and their slots by context, each with a last axis of eight."""
+        byte = self.bytes[places].astype(np.int32)
+        value = byte[..., None] >> np.arange(7, -1, -1, dtype=np.int32) & 1
+        path = [half[..., None] >> np.arange(4, 0, -1, dtype=np.int32) | 1 << np.arange(4, dtype=np.int32)
+                for half in (byte >> 4, byte & 15)]
+        return value, np.concatenate([self.high[:, places][..., None] + path[0], self.low[:, places][..., None] + path[1]], axis=-1)
+
+
+def _slot(found: np.ndarray) -> np.ndarray:
+    found = (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return ((found ^ (found >> np.uint64(32))) % np.uint64(SLOTS // 16)).astype(np.int32) * 16
+
+
+def _together(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Texts]]:
+    """The rows of each frame in parts of about ``READ_BYTES``, with their texts."""
+    for frame in frames:
+        texts = [b"".join(word + _END for word in _words(text)) + _END for text in frame["text"].array]
+        part = np.cumsum([*map(len, texts)]) // READ_BYTES
+        for number in np.unique(part):
+            rows = np.flatnonzero(part == number)
+            yield frame.iloc[rows], Texts([texts[row] for row in rows], frame["topic"].iloc[rows].tolist())
 
-        def close() -> pd.DataFrame:
-            rows = [(word, topic, number) for topic, found in held.items() for word, number in found.items()]
-            held.clear()
-            return pd.DataFrame(rows, columns=["word", "topic", "n"])
 
-        for frame in frames:
-            for text, topic, learned in zip(frame["text"].array, frame["topic"].array, frame["learned"], strict=True):
-                words = [*(text or "").encode("utf-8", "replace").lower().split(), _END]
-                if learned:
-                    held[topic_of.get(topic, -1)].update(words)
-                else:
-                    held[-2].update(dict.fromkeys(words, 0))
-            if sum(map(len, held.values())) > HELD_COUNTS:
-                yield close()
-        yield close()
-
-    found = docs.mapInPandas(count, "word binary, topic int, n long")
-    return found.groupBy("word").agg(F.sum("n").alias(names[0]), *[
-        F.sum(F.when(F.col("topic") == at, F.col("n")).otherwise(0)).alias(name) for at, name in enumerate(names[1:])])
-
-
-class WordTable:
-    """Distinct words in byte order, for predicting the bits of all of them together."""
-
-    def __init__(self, words: list[bytes], counts: np.ndarray):
-        """``counts``: for each word its count in total and by topic."""
-        parts = [(word if word == _END else word + _END) for word in words]
-        self.words = len(words)
-        self.owner = np.arange(len(words))
-        tails = [(at, word[cut: cut + PART_BYTES]) for at, word in enumerate(parts) if len(word) > PART_BYTES
-                 for cut in range(PART_BYTES, len(word), PART_BYTES)]
-        self.owner = np.concatenate([self.owner, np.array([at for at, _ in tails], dtype=np.int64)])
-        parts = [word[:PART_BYTES] for word in parts] + [tail for _, tail in tails]
-        self.length = np.array([len(part) for part in parts], dtype=np.int64)
-        self.bytes = np.frombuffer(b"".join(part.ljust(PART_BYTES, b"\0") for part in parts), dtype=np.uint8).reshape(-1, PART_BYTES)
-        # Tails have no counts of their own: only the last bytes predict them.
-        self.counts = np.concatenate([counts, np.zeros((len(tails), counts.shape[1]))]).astype(np.float64)
-
-    def steps(self, outside: tuple[np.ndarray, np.ndarray] | None = None):
-        """For each bit in turn: the rows that have it, their bits, the slots of their last bytes, and how
-        often the word so far was seen and was followed by a set bit, in total and by topic.
-
-        ``outside`` has what other tables have seen of the first and of the last word so far, by bit.
-        """
-        main = np.arange(len(self.length)) < self.words
-        group = np.zeros(len(self.length), dtype=np.int64)
-        for at in range(PART_BYTES):
-            rows = np.flatnonzero(self.length > at)
-            if not len(rows):
-                return
-            known = main[rows]
-            byte = self.bytes[rows, at].astype(np.int64)
-            last = [self.bytes[rows, at - back].astype(np.int64) if at >= back else np.zeros(len(rows), dtype=np.int64)
-                    for back in (1, 2, 3)]
-            contexts = [last[0], last[0] << 8 | last[1], last[0] << 16 | last[1] << 8 | last[2]]
-            inside = group[rows]
-            whole = self._sums(rows, known, inside)
-            for bit in range(8):
-                node = (1 << bit) | byte >> (8 - bit)
-                slots = [(context * 256 + node) * 0x9E3779B1 % (1 << 40) >> 7 & (size - 1)
-                         for context, size in zip(contexts, SLOTS, strict=True)]
-                value = byte >> (7 - bit) & 1
-                child = inside * 2 + value
-                same = self._sums(rows, known, child)
-                seen, followed = whole.copy(), same.copy()
-                if outside is not None:
-                    for edge, row in ((outside[0], 0), (outside[1], self.words - 1)):
-                        place = np.searchsorted(rows, row)
-                        if place < len(rows) and rows[place] == row:
-                            seen[known & (inside == inside[place])] += edge[at * 8 + bit]
-                            followed[known & (child == child[place])] += edge[at * 8 + bit + 1]
-                yield at * 8 + bit, rows, value, slots, seen, followed
-                inside, whole = child, same
-            _, group[rows] = np.unique(inside, return_inverse=True)
-
-    def _sums(self, rows: np.ndarray, known: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        """The counts of each row's group; ``groups`` are contiguous among words in byte order."""
-        out = np.zeros((len(rows), self.counts.shape[1]))
-        inner = groups[known]
-        if len(inner):
-            first = np.flatnonzero(np.diff(inner, prepend=-1))
-            out[known] = np.repeat(np.add.reduceat(self.counts[rows[known]], first, axis=0),
-                                   np.diff([*first, len(inner)]), axis=0)
-        return out
-
-    def note_edges(self, found: np.ndarray, step: int, rows: np.ndarray, seen: np.ndarray, followed: np.ndarray) -> None:
-        """Keep in ``found`` how often the first and the last word so far were seen, before and after a step."""
-        for side, row in enumerate((0, self.words - 1)):
-            place = np.searchsorted(rows, row)
-            if place < len(rows) and rows[place] == row:
-                found[side, step], found[side, step + 1] = seen[place], followed[place]
-
-
-def _stretch(set_bits: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    return np.log((set_bits + _PRIOR) / (seen - set_bits + _PRIOR))
-
-
-def _squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
-
-
-def _gate(seen: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log2(seen + 1).astype(np.int64) + (seen > 0), _GATES - 1)
-
-
-def _first_weights() -> np.ndarray:
-    """Weights before learning: the word so far counts where it is known, the last bytes elsewhere."""
-    weights = np.tile([0.35, 0.65, 0.0, 0.0, 0.05], (_GATES, 1))
-    weights[:3] = [0.2, 0.2, 0.0, 0.2, 0.6]
-    return weights
-
-
-def _last_bytes(tables: list[np.ndarray], slots: list[np.ndarray], own: np.ndarray, value: np.ndarray) -> list[np.ndarray]:
-    """Inputs of the three short contexts; ``own``: how much of each count is the row's."""
-    return [_stretch(np.maximum(table[1][slot] - own * value, 0), np.maximum(table[0][slot] - own, 0))
-            for table, slot in zip(tables, slots, strict=True)]
-
-
-def learn_weights(table: WordTable, tables: list[np.ndarray], outside, weights: np.ndarray, rate: float = 0.3) -> np.ndarray:
-    """Predict the table's words and correct the mixer after each bit.
-
-    Every prediction leaves out one occurrence of its own word, so the weights fit unseen text.
-    """
-    weights, count = weights.copy(), table.counts
-    topic = count[:, 1:].argmax(axis=1) + 1 if count.shape[1] > 1 else np.zeros(len(count), dtype=np.int64)
-    learned = count[:, 0] > 0
-    for _, rows, value, slots, seen, followed in table.steps(outside):
-        use = learned[rows]
-        if not use.any():
-            continue
-        rows, value, seen, followed = rows[use], value[use], seen[use], followed[use]
-        each = np.arange(len(rows))
-        total, of_topic = seen[:, 0] - 1, np.maximum(seen[each, topic[rows]] - 1, 0)
-        same, same_topic = followed[:, 0] - 1, np.maximum(followed[each, topic[rows]] - 1, 0)
-        inputs = np.stack([_stretch(np.where(value, same, total - same), total),
-                           _stretch(np.where(value, same_topic, of_topic - same_topic), of_topic),
-                           *_last_bytes(tables, [slot[use] for slot in slots], np.ones(len(rows)), value)], axis=1)
-        gate, weight = _gate(total), np.sqrt(count[rows, 0])
-        error = (value - _squash((weights[gate] * inputs).sum(axis=1))) * weight
-        size = np.bincount(gate, weight, _GATES) + 1e-9
-        for at in range(inputs.shape[1]):
-            weights[:, at] += rate * np.bincount(gate, error * inputs[:, at], _GATES) / size
-    return weights
-
-
-def word_scores(table: WordTable, tables: list[np.ndarray], outside, weights: np.ndarray) -> np.ndarray:
-    """log10 probability of each word of the table (rows) in each topic (columns)."""
-    topics = max(1, table.counts.shape[1] - 1)
-    out = np.zeros((len(table.length), topics))
-    for _, rows, value, slots, seen, followed in table.steps(outside):
-        gate = _gate(seen[:, 0])
-        sign = np.where(value, 1.0, -1.0)
-        mixed = weights[gate, 0] * sign * _stretch(followed[:, 0], seen[:, 0])
-        for at, found in enumerate(_last_bytes(tables, slots, np.zeros(len(rows)), value), 2):
-            mixed += weights[gate, at] * found
-        for topic in range(topics):
-            column = min(topic + 1, seen.shape[1] - 1)
-            own = weights[gate, 1] * sign * _stretch(followed[:, column], seen[:, column])
-            out[rows, topic] -= np.logaddexp(0, -np.clip(sign * (mixed + own), -20, 20))
-    return np.stack([np.bincount(table.owner, out[:, topic], table.words) for topic in range(topics)], axis=1) / np.log(10)
-
-
-def _outside(parts: list[tuple[bytes, bytes, np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each table in byte order, what the others have seen of its first and of its last word so far.
-
-    ``parts`` has each table's first and last word and what ``WordTable.note_edges`` keeps of both.
+def context_counts(docs: DataFrame) -> list[tuple[int, int, bytes]]:
+    """How often the training rows have each context's slots, and how often the bit was set there: see ``opened``."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tables = np.zeros((CONTEXTS, 2, SLOTS), dtype=np.uint32)
+        for _, texts in _together(frames):
+            for begin in range(0, len(texts.bytes), READ_BYTES // 4):
+                value, slots = texts.bits(np.arange(begin, min(begin + READ_BYTES // 4, len(texts.bytes))))
+                for table, slot in zip(tables, slots, strict=True):
+                    table[0] += np.bincount(slot.ravel(), minlength=SLOTS).astype(np.uint32)
+                    table[1] += np.bincount(slot[value == 1], minlength=SLOTS).astype(np.uint32)
+        for at, table in enumerate(tables):
+            for begin in range(0, SLOTS, SUMMED_SLOTS):
+                part = table[:, begin: begin + SUMMED_SLOTS]
+                if part.any():
+                    yield pd.DataFrame({"task": [TaskContext.get().partitionId()], "context": [at], "begin": [begin],
+                                        "counts": [_packed(part.astype(np.int64))]})
+
+    def add(frame: pd.DataFrame) -> pd.DataFrame:
+        total = sum(map(_unpacked, frame["counts"]))
+        return frame.iloc[:1].assign(task=frame["task"].iloc[0] // SUMMED_TASKS, counts=[_packed(total)])
+
+    schema = "task long, context long, begin long, counts binary"
+    found = stored(docs.where("learned").select("text", "topic").mapInPandas(count, schema), "context-counts")
+    while True:
+        found = stored(found.groupBy("context", "begin", F.floor(F.col("task") / SUMMED_TASKS)).applyInPandas(add, schema), "context-counts")
+        if not found.agg(F.max("task")).first()[0]:
+            break
+    return [(row["context"], row["begin"], bytes(row["counts"])) for row in found.toLocalIterator()]  # of fixed size
+
+
+def opened(parts: list[tuple[int, int, bytes]]) -> list[np.ndarray]:
+    """The table of each context: for every slot how often it was seen and how often with a set bit."""
+    tables = [np.zeros((SLOTS, 2), dtype=np.float32) for _ in range(CONTEXTS)]
+    for context, begin, counts in parts:
+        tables[context][begin: begin + SUMMED_SLOTS] = _unpacked(counts).T
+    return tables
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    return zlib.compress(np.ascontiguousarray(counts).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(8, -1).T).view(np.int64).reshape(2, -1)
+
+
+def mix(texts: Texts, learned: np.ndarray, tables: list[np.ndarray], first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log-probability of each text, and the mixer's weights after it; ``first``: those before.
+
+    Texts are read side by side, each with weights of its own.  Where a text is among the ``learned`` ones, one occurrence
+    of each bit is left out of the counts, so weights and scores are those of unseen text.
     """
-    def bits(word: bytes) -> np.ndarray:
-        return np.unpackbits(np.frombuffer((word if word == _END else word + _END)[:PART_BYTES], dtype=np.uint8))
-
-    def shared(a: np.ndarray, b: np.ndarray) -> int:
-        size = min(len(a), len(b))
-        differ = np.flatnonzero(a[:size] != b[:size])
-        return int(differ[0]) if len(differ) else size
-
-    ends = [(bits(first), bits(last)) for first, last, _, _ in parts]
-    found = []
-    for at, (first, last, from_first, from_last) in enumerate(parts):
-        before, after = np.zeros_like(from_first), np.zeros_like(from_last)
-        for other in range(at - 1, -1, -1):
-            depth = shared(ends[other][1], ends[at][0])
-            before[: depth + 1] += parts[other][3][: depth + 1]
-            if shared(ends[other][0], ends[at][0]) == 0:
-                before[0] += sum(part[3][0] for part in parts[:other])
-                break
-        for other in range(at + 1, len(parts)):
-            depth = shared(ends[other][0], ends[at][1])
-            after[: depth + 1] += parts[other][2][: depth + 1]
-            if shared(ends[other][1], ends[at][1]) == 0:
-                after[0] += sum(part[2][0] for part in parts[other + 1:])
-                break
-        found.append((before, after))
-    return found
+    order = np.argsort(-texts.size, kind="stable")
+    start, size, own = texts.start[order], texts.size[order], learned[order].astype(np.float32)[:, None, None]
+    weights, scores, at = np.repeat(first[None], len(order), axis=0), np.zeros(len(order)), 0
+    while at < size.max(initial=0):
+        rows = int(np.searchsorted(-size, -at))  # those that go on
+        steps = min(max(1, BLOCK_BYTES // rows), int(size[0]) - at)
+        places = np.minimum(start[:rows, None] + np.arange(at, at + steps), (start + size - 1)[:rows, None])
+        value, slots = texts.bits(places)
+        inputs, levels = np.empty((steps, rows, 8, CONTEXTS), dtype=np.float32), []
+        for context, (table, slot) in enumerate(zip(tables, slots, strict=True)):
+            found = table[slot]
+            ones = np.maximum(found[..., 1] - own[:rows] * value, 0)
+            zeros = np.maximum(found[..., 0] - found[..., 1] - own[:rows] * (1 - value), 0)
+            inputs[..., context] = np.log((ones + _PRIOR) / (zeros + _PRIOR)).swapaxes(0, 1)
+            if context in (2, 4):
+                levels.append(np.digitize((found[:, :, 0, 0] - own[:rows, :, 0]), (1, 4, 32)))
+        gates, value = (levels[0] * 4 + levels[1]).T, value.swapaxes(0, 1).astype(np.float32)
+        for step in range(steps):
+            rows = int(np.searchsorted(-size, -(at + step)))
+            each, gate, given, bit = np.arange(rows), gates[step, :rows], inputs[step, :rows], value[step, :rows]
+            weight = weights[each, gate]
+            mixed = np.clip((given @ weight[:, :, None])[..., 0], -15, 15)
+            scores[:rows] -= np.log1p(np.exp(mixed * (1 - 2 * bit))).sum(axis=1)
+            error = bit - 1 / (1 + np.exp(-mixed))
+            weights[each, gate] = weight + _RATE * (error[:, None] @ given)[:, 0]
+        at += steps
+    back = np.argsort(order)
+    return scores[back], weights[back]
 
 
 def score_texts(docs: DataFrame, learned: Column, topic: str | None = None) -> DataFrame:
     """Score every whole text with a model of those for which ``learned`` is true.
 
     ``docs`` has ``doc_id``, ``text`` (null: empty) and may have a column ``topic`` that tells kinds of
-    texts apart; the model learns them from the training rows and finds a text's own by its words.
+    texts apart, however many; a text is predicted with what was counted in its own kind and in all.
     A-Z are lower-cased; tokens are the words between ASCII white space and one end for each text.
     Returns for each row ``doc_id, n_tokens, n_known`` (tokens that occur in training), ``train_tokens``, ``base_score``
     (log10 probability by add-one word frequencies), ``score`` (by this model) and ``bits_per_byte``.
@@ -253,127 +213,44 @@ def score_texts(docs: DataFrame, learned: Column, topic: str | None = None) -> D
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", (F.col(topic).cast("string") if topic else F.lit(None).cast("string")).alias("topic"),
                        F.coalesce(learned, F.lit(False)).alias("learned"))
-    topics = [row["topic"] for row in rows.where("learned AND topic IS NOT NULL").groupBy("topic").count()
-              .orderBy(F.desc("count"), "topic").limit(TOPICS).collect()]
-    columns = ["total", *(f"by_topic_{at}" for at in range(len(topics)))]
-    words = stored(_counted(rows.drop("doc_id"), topics), "word-counts")
-    sizes = words.agg(F.count("*").alias("all"), F.sum("total").alias("tokens"),
-                      F.count(F.when(F.col("total") > 0, 1)).alias("known")).first()
+    words = stored(_counted(rows), "word-counts")
+    sizes = words.agg(F.count("*").alias("known"), F.sum("total").alias("tokens")).first()
     tokens, scale = sizes["tokens"] or 0, (sizes["tokens"] or 0) + sizes["known"] + 1
-
-    # Byte order keeps words with the same beginning together, so a task counts how words go on by itself.
-    ordered = stored(words.repartitionByRange(max(1, -(-sizes["all"] // PART_WORDS)), "word").sortWithinPartitions("word")
-                     .mapInPandas(_as_parts(columns), "part long, words binary, ends binary, counts binary"), "word-tables")
-
-    def examine(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = [np.zeros((2, size), dtype=np.float32) for size in SLOTS]
-        for part, table, words in _tables(frames, len(columns)):
-            known = table.counts[table.owner, 0] > 0  # each distinct word counts once, as new words do
-            edges = np.zeros((2, PART_BYTES * 8 + 1, len(columns)))
-            for step, rows, value, slots, seen, followed in table.steps():
-                table.note_edges(edges, step, rows, seen, followed)
-                use = known[rows]
-                for counts, slot in zip(found, slots, strict=True):
-                    counts[0] += np.bincount(slot[use], minlength=counts.shape[1])
-                    counts[1] += np.bincount(slot[use], value[use], minlength=counts.shape[1])
-            yield pd.DataFrame({"part": [part], "slot": [-1], "seen": [0.0], "set_bits": [0.0],
-                                "first": [words[0]], "last": [words[-1]], "edges": [edges.tobytes()]})
-        for number, counts in enumerate(found):
-            slot = np.flatnonzero(counts[0])
-            yield pd.DataFrame({"part": number, "slot": slot, "seen": counts[0][slot], "set_bits": counts[1][slot],
-                                "first": None, "last": None, "edges": None})
-
-    looked = stored(ordered.mapInPandas(examine, "part long, slot long, seen double, set_bits double, "
-                                                 "first binary, last binary, edges binary"), "contexts")
-    tables = [np.zeros((2, size)) for size in SLOTS]
-    summed = looked.where("slot >= 0").groupBy("part", "slot").agg(F.sum("seen").alias("seen"), F.sum("set_bits").alias("set_bits")).toPandas()
-    for number, found in summed.groupby("part"):  # no more rows than SLOTS
-        tables[number][:, found["slot"]] = found[["seen", "set_bits"]].to_numpy().T
-    edges = looked.where("slot < 0").orderBy("first").toPandas()  # one row for each PART_WORDS words
-    shape = (2, PART_BYTES * 8 + 1, len(columns))
-    outside = dict(zip(edges["part"], _outside([
-        (bytes(first), bytes(last), *np.frombuffer(found).reshape(shape))
-        for first, last, found in zip(edges["first"], edges["last"], edges["edges"], strict=True)]), strict=True))
-    shared = spark.sparkContext.broadcast((tables, outside))
+    counted = spark.sparkContext.broadcast(context_counts(rows))
 
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables, outside = shared.value
-        for part, table, _ in _tables(frames, len(columns)):
-            weights = learn_weights(table, tables, outside[part], _first_weights())
-            yield pd.DataFrame({"weights": [weights.tobytes()], "words": [float(table.words)]})
-
-    learnt = ordered.mapInPandas(learn, "weights binary, words double").toPandas()
-    weights = np.average([np.frombuffer(x).reshape(_GATES, 5) for x in learnt["weights"]], axis=0,
-                         weights=learnt["words"]) if len(learnt) else _first_weights()
-
-    def cost(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables, outside = shared.value
-        for part, table, words in _tables(frames, len(columns)):
-            scores = word_scores(table, tables, outside[part], weights)
-            yield pd.DataFrame({"word": words, "total": table.counts[: table.words, 0].astype(np.int64), "scores": list(scores)})
-
-    costs = stored(ordered.mapInPandas(cost, "word binary, total long, scores array<double>"), "word-scores")
-    frequent = costs.orderBy(F.desc("total"), "word").limit(FREQUENT_WORDS).toPandas()
-    number = {bytes(word): at for at, word in enumerate(frequent["word"])}
-    values = np.column_stack([frequent["total"] > 0, np.log10((frequent["total"] + 1) / scale),
-                              np.array(frequent["scores"].tolist()).reshape(len(frequent), max(1, len(topics)))]).astype(np.float64)
-    common = spark.sparkContext.broadcast((number, values))
-
-    def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, values = common.value
-        row = TaskContext.get().partitionId() << 36
-        for frame in frames:
+        tables, first = opened(counted.value), np.full((_GATES, CONTEXTS), 0.3, dtype=np.float32)
+        for frame, texts in _together(frames):
+            _, weights = mix(texts, np.ones(len(frame), dtype=bool), tables, first)
+            yield pd.DataFrame({"weights": [np.average(weights, axis=0, weights=texts.size).ravel().astype(float)],
+                                "bytes": [float(texts.size.sum())]})
+
+    learnt = rows.where("learned").select("text", "topic").mapInPandas(learn, "weights array<double>, bytes double")
+    means = learnt.agg(*[F.sum(F.col("weights")[at] * F.col("bytes")) / F.sum("bytes") for at in range(_GATES * CONTEXTS)]).first()
+    first = np.array([0.3 if mean is None else mean for mean in means], dtype=np.float32).reshape(_GATES, CONTEXTS)
+
+    frequent = words.orderBy(F.desc("total"), "word").limit(FREQUENT_WORDS).toPandas()
+    common = spark.sparkContext.broadcast({bytes(word): total for word, total in zip(frequent["word"], frequent["total"], strict=True)})
+
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        row, known, tables = TaskContext.get().partitionId() << 36, common.value, opened(counted.value)
+        for frame, texts in _together(frames):
+            scores, _ = mix(texts, frame["learned"].to_numpy(dtype=bool), tables, first)
             out = []
-            for doc_id, text in zip(frame["doc_id"].array, frame["text"].array, strict=True):
-                data = (text or "").encode("utf-8", "replace").lower()
-                found = [*data.split(), _END]
-                at = np.fromiter((number.get(word, -1) for word in found), dtype=np.int64, count=len(found))
-                sums = values[at[at >= 0]].sum(axis=0)
-                out.append((row, doc_id, len(data), len(found), sums, [found[i] for i in np.flatnonzero(at < 0)]))
+            for doc_id, text, score in zip(frame["doc_id"].array, frame["text"].array, scores, strict=True):
+                found = [*_words(text), _END]
+                totals = [known[word] for word in found if word in known]
+                out.append((row, doc_id, len((text or "").encode("utf-8", "replace")), len(found), score / np.log(10), len(totals),
+                            float(np.log10(np.array(totals) + 1.0).sum()), [word for word in found if word not in known]))
                 row += 1
-            yield pd.DataFrame(out, columns=["row", "doc_id", "bytes", "n_tokens", "sums", "rare"])
-
-    looked_up = stored(rows.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(
-        look_up, "row long, doc_id string, bytes long, n_tokens long, sums array<double>, rare array<binary>"), "text-scores")
-    width = max(1, len(topics))
-    terms = F.concat(F.array((F.col("total") > 0).cast("double"), F.log10((F.col("total") + 1) / F.lit(float(scale)))), "scores")
-    rare = looked_up.select("row", F.explode("rare").alias("word")).join(costs, "word").select("row", terms.alias("sums"))
-    sums = looked_up.select("row", "sums").unionByName(rare).groupBy("row").agg(
-        *[F.sum(F.col("sums")[at]).alias(f"sum_{at}") for at in range(width + 2)])
-    best = F.greatest(*[F.col(f"sum_{at}") for at in range(2, width + 2)]) if width > 1 else F.col("sum_2")
-    together = sum((F.pow(F.lit(10.0), F.col(f"sum_{at}") - best) for at in range(2, width + 2)), F.lit(0.0))
-    score = best + F.log10(together / width)
-    return looked_up.select("row", F.col("doc_id").cast("long").alias("doc_id"), "bytes", "n_tokens").join(sums, "row").select(
-        "doc_id", "n_tokens", F.round("sum_0").cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        F.col("sum_1").alias("base_score"), score.alias("score"),
-        (-score / F.lit(float(np.log10(2))) / (F.col("bytes") + 1)).alias("bits_per_byte"))
-
-
-def _as_parts(columns: list[str]):
-    """Pack the ordered words of each task into one row for each ``PART_WORDS`` words."""
-
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, words, counts = TaskContext.get().partitionId() << 20, [], []
-
-        def close() -> pd.DataFrame:
-            return pd.DataFrame({"part": [part], "words": [b"".join(words)], "ends": [np.cumsum([*map(len, words)]).tobytes()],
-                                 "counts": [np.concatenate(counts).astype(np.float64).tobytes()]})
-
-        for frame in frames:
-            words += [bytes(word) for word in frame["word"]]
-            counts.append(frame[columns].to_numpy())
-            if len(words) >= 2 * PART_WORDS:
-                yield close()
-                part, words, counts = part + 1, [], []
-        if words:
-            yield close()
-
-    return pack
-
-
-def _tables(frames: Iterator[pd.DataFrame], columns: int) -> Iterator[tuple[int, WordTable, list[bytes]]]:
-    for frame in frames:
-        for part, joined, ends, counts in frame[["part", "words", "ends", "counts"]].itertuples(index=False):
-            stops = np.frombuffer(ends, dtype=np.int64).tolist()
-            words = [joined[begin:end] for begin, end in zip([0, *stops], stops, strict=False)]
-            yield part, WordTable(words, np.frombuffer(counts).reshape(-1, columns)), words
+            yield pd.DataFrame(out, columns=["row", "doc_id", "bytes", "n_tokens", "score", "n_known", "logs", "rare"])
+
+    scored = stored(rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        read, "row long, doc_id string, bytes long, n_tokens long, score double, n_known long, logs double, rare array<binary>"), "text-scores")
+    rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row").agg(
+        F.count("*").alias("more"), F.sum(F.log10(F.col("total") + 1)).alias("more_logs"))
+    return scored.drop("rare").join(rare, "row", "left").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * F.lit(float(np.log10(scale)))).alias("base_score"),
+        "score", (-F.col("score") / F.lit(float(np.log10(2))) / (F.col("bytes") + 1)).alias("bits_per_byte"))

@@ -138,6 +138,21 @@ def test_language_model_counts_and_probabilities(docs):
         assert row["base_score"] == pytest.approx(base.get(row["doc_id"], row["base_score"]))
 
 
+def test_language_model_knows_the_order_of_words_and_every_topic(spark):
+    chance = random.Random(5)
+    words = ["".join(chance.choices("aeioutrnsl", k=5)) for _ in range(60)]
+    line = " ".join(words)
+    mixed = " ".join(chance.sample(words, len(words)))
+    # Invented texts: six topics go on differently after the same beginning.
+    rows = [(n, line, "a") for n in range(20)] + [(100 + n, f"start {words[n % 6]}", f"topic {n % 6}") for n in range(120)]
+    rows += [(900, line, "a"), (901, mixed, "a")] + [(910 + n, f"start {words[n]}", f"topic {n}") for n in range(6)]
+    rows += [(920 + n, f"start {words[n]}", f"topic {(n + 1) % 6}") for n in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, topic string")
+    score = {row["doc_id"]: row["score"] for row in score_texts(docs, F.col("doc_id") < 900, "topic").collect()}
+    assert score[900] > score[901] + 10
+    assert all(score[910 + n] > score[920 + n] for n in range(6))
+
+
 def test_empty_tables_give_empty_results(spark, no_docs):
     assert near_duplicates(no_docs, 4, 85).count() == 0
     assert pack(token_pieces(no_docs, default_tokenizer(), 1, 128), 128).count() == 0
