@@ -3,6 +3,8 @@
 Texts become templates: numbers, names and units turn into typed placeholders.  Windows of template
 words that a document shares with a benchmark item are found by a hash join, and the values behind
 the placeholders must map one to one, as they do when a question is asked anew with other values.
+Windows of the plain words are compared too: they find passages in capitals, where names can't be told
+from other words, and short or number-heavy questions, whose templates say too little.
 Everything runs on Spark's own functions.
 """
 
@@ -44,6 +46,13 @@ def template_words(text: Column, with_values: bool) -> Column:
     return F.filter(F.split(F.lower(text), rf"[^\p{{L}}\p{{M}}\p{{N}}{_MARKS}]+"), lambda word: word != "")
 
 
+def plain_words(text: Column) -> Column:
+    """All words and numbers of a text in lower case; a unit is a word of its own."""
+    text = F.regexp_replace(text, r"(\d)[.,](?=\d)", "$1")
+    text = F.regexp_replace(text, r"(\d)(?=\p{L})", "$1 ")
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda word: word != "")
+
+
 def _with(value: Column, result: Callable[[Column], Column]) -> Column:
     """``result(value)`` with ``value`` computed once per row, however often or deep it is used."""
     return F.get(F.transform(F.array(value), result), F.lit(0))
@@ -55,35 +64,39 @@ def _beside(values: Column, step: int) -> Column:
     return F.zip_with(F.slice(values, 1, size), F.slice(values, F.lit(step + 1), size), lambda a, b: F.xxhash64(a, b))
 
 
-def _window_hashes(words: Column, widths: list[int]) -> Column:
-    """``width, at, window`` of all windows of 5 to 8 words: first position (from 1) and hash.
+def _window_hashes(words: Column, widths: list[int], plain: bool) -> Column:
+    """``plain, width, at, window`` of all windows of 1 to 8 words: first position (from 1) and hash.
 
     Pairs are hashed, then pairs of pairs, then two overlapping fours, so the work doesn't grow with the width.
     """
-    def placed(fours: Column, width: int) -> Column:
-        return F.transform(_beside(fours, width - 4), lambda window, at: F.struct(
-            F.lit(width).alias("width"), (at + 1).alias("at"), window.alias("window")))
+    def placed(parts: Column, width: int, step: int) -> Column:
+        return F.transform(_beside(parts, step), lambda window, at: F.struct(
+            F.lit(plain).alias("plain"), F.lit(width).alias("width"), (at + 1).alias("at"), window.alias("window")))
+
+    def all_widths(ones: Column, twos: Column, fours: Column) -> Column:
+        short = {1: (ones, 0), 2: (twos, 0), 3: (twos, 1)}
+        return F.concat(*[placed(short[width][0], width, short[width][1]) if width in short else placed(fours, width, width - 4)
+                          for width in widths])
 
     return _with(F.transform(words, lambda word: F.xxhash64(word)), lambda ones: _with(
-        _beside(ones, 1), lambda twos: _with(_beside(twos, 2), lambda fours: F.concat(
-            *[placed(fours, width) for width in widths]))))
+        _beside(ones, 1), lambda twos: _with(_beside(twos, 2), lambda fours: all_widths(ones, twos, fours))))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Template windows of every item; one shorter than ``WINDOW`` words is a window as a whole.
+    """Windows of every item's template and of its plain words; one shorter than ``WINDOW`` words is a window as a whole.
 
-    Windows with fewer than ``LITERALS`` words besides placeholders say too little and are left out.
+    Template windows with fewer than ``LITERALS`` words besides placeholders say too little and are left out.
     """
-    items = benchmark.where(F.col("text").isNotNull()).select(
-        "item_id", template_words(F.col("text"), False).alias("plain"), template_words(F.col("text"), True).alias("full"))
-    size = F.size("plain")
-    found = items.select("item_id", "plain", "full", size.alias("size"), F.explode(
-        _window_hashes(F.col("plain"), list(range(LITERALS, WINDOW + 1)))).alias("found"))
-    windows = found.where(F.col("found.width") == F.least("size", F.lit(WINDOW))).select(
-        "item_id", "found.width", "found.window", F.slice("plain", F.col("found.at"), F.col("found.width")).alias("words"),
-        F.slice("full", F.col("found.at"), F.col("found.width")).alias("values"))
+    text, found = F.col("text"), []
+    for plain, words, values in ((False, template_words(text, False), template_words(text, True)),
+                                 (True, plain_words(text), plain_words(text))):
+        items = benchmark.where(text.isNotNull()).select("item_id", words.alias("words"), values.alias("values"))
+        windows = items.select("*", F.explode(_window_hashes(F.col("words"), list(range(1, WINDOW + 1)), plain)).alias("found"))
+        found.append(windows.where(F.col("found.width") == F.least(F.size("words"), F.lit(WINDOW))).select(
+            "item_id", "found.plain", "found.width", "found.window", F.slice("words", F.col("found.at"), F.col("found.width")).alias("words"),
+            F.slice("values", F.col("found.at"), F.col("found.width")).alias("values")))
     literal = F.filter("words", lambda word: ~word.isin(*_MARKS))
-    return windows.where(F.size(literal) >= LITERALS).distinct()
+    return found[0].where(F.size(literal) >= LITERALS).unionByName(found[1]).distinct()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -91,34 +104,41 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are
     ignored, and null texts match nothing.  Returns ``doc_id, item_id, windows`` (how many of the
-    item's template windows the document has), ``coverage`` (their share of the item's) and
-    ``same_values`` (whether they all have the very values of the item).  Documents without a match have no row.
+    item's windows the document has: of its template or of its plain words, where it has the larger
+    share), ``coverage`` (that share) and ``same_values`` (whether they all have the very values of the
+    item).  Documents without a match have no row.
     """
     items = stored(benchmark_windows(benchmark), "benchmark-windows")
-    widths = [row["width"] for row in items.select("width").distinct().collect()]  # WINDOW - LITERALS + 1 at most
-    if not widths:
-        widths = [WINDOW]
-    keys = items.select("window").distinct()
+    widths = {False: {WINDOW}, True: {WINDOW}}
+    for row in items.select("plain", "width").distinct().collect():  # 2 * WINDOW at most
+        widths[row["plain"]].add(row["width"])
+    keys = items.select("plain", "window").distinct()
     if keys.count() <= BROADCAST_KEYS:
         keys = F.broadcast(keys)
     texts = docs.select("doc_id", "text")
-    windows = F.explode(_window_hashes(template_words(F.col("text"), False), widths)).alias("found")
-    hit = stored(texts.select("doc_id", windows).select("doc_id", "found.*").join(keys, "window", "left_semi"),
-                 "template-matches")
-    # The values matter only in the few documents whose templates match.
-    places = hit.groupBy("doc_id").agg(F.collect_set(F.struct("window", "at", "width")).alias("places"))
-    own = _with(template_words(F.col("text"), False), lambda plain: _with(
+    windows = F.explode(F.concat(_window_hashes(template_words(F.col("text"), False), sorted(widths[False]), False),
+                                 _window_hashes(plain_words(F.col("text")), sorted(widths[True]), True))).alias("found")
+    hit = stored(texts.select("doc_id", windows).select("doc_id", "found.*").join(keys, ["plain", "window"], "left_semi"),
+                 "window-matches")
+    # The words and values matter only in the few documents that share a window.
+    places = hit.groupBy("doc_id").agg(F.collect_set(F.struct("plain", "window", "at", "width")).alias("places"))
+
+    def cut(place: Column, words: Column, exact: Column) -> Column:
+        return F.slice(F.when(place["plain"], exact).otherwise(words), place["at"], place["width"])
+
+    own = _with(plain_words(F.col("text")), lambda exact: _with(template_words(F.col("text"), False), lambda marks: _with(
         template_words(F.col("text"), True), lambda full: F.transform("places", lambda place: F.struct(
-            place["window"].alias("window"), F.slice(plain, place["at"], place["width"]).alias("words"),
-            F.slice(full, place["at"], place["width"]).alias("own")))))
+            place["plain"].alias("plain"), place["window"].alias("window"), cut(place, marks, exact).alias("words"),
+            cut(place, full, exact).alias("own"))))))
     found = stored(texts.join(places, "doc_id").select("doc_id", F.explode(own).alias("found"))
                    .select("doc_id", "found.*"), "matched-windows")
     pairs = F.array_distinct(F.filter(F.arrays_zip(F.col("own").alias("own"), F.col("values").alias("values")),
                                       lambda pair: F.substring(pair["own"], 1, 1).isin(*_MARKS)))
     one_to_one = ((F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda pair: pair["own"]))))
                   & (F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda pair: pair["values"])))))
-    matched = found.join(items, ["window", "words"]).where(one_to_one).groupBy("doc_id", "item_id").agg(
+    matched = found.join(items, ["plain", "window", "words"]).where(F.col("plain") | one_to_one).groupBy("doc_id", "item_id", "plain").agg(
         F.countDistinct("window").alias("windows"), F.min(F.col("own") == F.col("values")).alias("same_values"))
-    totals = items.groupBy("item_id").agg(F.countDistinct("window").alias("total"))
-    return matched.join(totals, "item_id").select(
-        "doc_id", "item_id", "windows", (F.col("windows") / F.col("total")).alias("coverage"), "same_values")
+    totals = items.groupBy("item_id", "plain").agg(F.countDistinct("window").alias("total"))
+    best = F.max(F.struct((F.col("windows") / F.col("total")).alias("coverage"), (~F.col("plain")).alias("template"), "windows", "same_values"))
+    return matched.join(totals, ["item_id", "plain"]).groupBy("doc_id", "item_id").agg(best.alias("best")).select(
+        "doc_id", "item_id", "best.windows", "best.coverage", "best.same_values")

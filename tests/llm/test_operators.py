@@ -104,6 +104,13 @@ def test_leaks_with_other_values(spark, no_docs):
     assert {(row["doc_id"], row["item_id"], row["same_values"]) for row in leaks.collect()} == {(1, 7, True), (2, 7, False)}
 
 
+def test_leaks_in_capitals(spark):
+    item = "A farmer, who owns nine brown cows, sells two of them and buys a goat for the children"
+    found = find_leaks(spark.createDataFrame([(1, "Look: " + item.upper()), (2, item.title())], "doc_id long, text string"),
+                       spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted((row["doc_id"], row["coverage"], row["same_values"]) for row in found.collect()) == [(1, 1.0, True), (2, 1.0, True)]
+
+
 def test_archives_refer_to_the_first_copy(spark):
     long = "<p>" + "é" * 60 + "</p>"
     pages = [(3, "u", long), (1, None, long), (2, "v w", long), (4, "x", "short"), (5, "x", "short"), (6, "y", None)]
