@@ -111,6 +111,13 @@ def test_leaks_in_capitals(spark):
     assert sorted((row["doc_id"], row["coverage"], row["same_values"]) for row in found.collect()) == [(1, 1.0, True), (2, 1.0, True)]
 
 
+def test_short_questions_leak_word_for_word(spark):
+    items = [(1, "What is 12 times 35?"), (2, "Convert 45 miles to km"), (3, "12 + 7 = ?")]
+    texts = [(1, "So what is 12 times 35? Think."), (2, "Please convert 45miles to km."), (3, "Is 12 + 7 = 19?"), (4, "What is 13 times 35?")]
+    found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((row["doc_id"], row["item_id"]) for row in found.collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_archives_refer_to_the_first_copy(spark):
     long = "<p>" + "é" * 60 + "</p>"
     pages = [(3, "u", long), (1, None, long), (2, "v w", long), (4, "x", "short"), (5, "x", "short"), (6, "y", None)]
