@@ -31,6 +31,7 @@ todo y ya
 MIN_CHARS = 70  # shorter blocks are left to their neighbours
 MAX_LINKS = 0.4  # share of a block's characters that stand in links
 MIN_STOP_WORDS = 0.1  # share of a block's words
+KNOWN_LANGUAGE = 0.2  # in texts of the languages above, some long block has a larger share
 
 _HIDDEN = frozenset("head script style noscript template svg iframe button select textarea object canvas".split())
 _AROUND = frozenset("nav footer aside form menu dialog".split())
@@ -104,16 +105,23 @@ class _Blocks(HTMLParser):
             self.blocks[-1].linked += len(data) if linked else 0
 
 
-def _decide(block: Block, has_article: bool) -> bool | None:
-    """Whether a block clearly belongs to the main text; None: its neighbours decide."""
+def _stop_words(block: Block) -> float:
+    words = block.text.lower().split()
+    return sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / len(words)
+
+
+def _decide(block: Block, has_article: bool, least: float) -> bool | None:
+    """Whether a block clearly belongs to the main text; None: its neighbours decide.
+
+    ``least``: the share of stop words that a long block needs.
+    """
     if block.outside or has_article and not block.inside:
         return False
     if block.linked > MAX_LINKS * len(block.text):
         return None if block.inside and block.linked < MIN_CHARS else False
     if len(block.text) < MIN_CHARS:
         return None
-    words = block.text.lower().split()
-    return True if sum(word.strip(".,;:!?") in STOP_WORDS for word in words) >= MIN_STOP_WORDS * len(words) else None
+    return True if _stop_words(block) >= least else None
 
 
 def main_text(html: str | None) -> str:
@@ -127,7 +135,9 @@ def main_text(html: str | None) -> str:
         if block.text:
             blocks.append(block)
     has_article = any(block.inside and not block.outside for block in blocks)
-    labels = [_decide(block, has_article) for block in blocks]
+    # In other languages the stop words tell nothing, so length and links alone decide.
+    known = any(_decide(block, has_article, KNOWN_LANGUAGE) for block in blocks)
+    labels = [_decide(block, has_article, MIN_STOP_WORDS if known else 0.0) for block in blocks]
     # An article's blocks look only at each other: what surrounds it says nothing about them.
     own = [at for at, block in enumerate(blocks) if not has_article or block.inside and not block.outside]
     decided = [(at, labels[at]) for at in own if labels[at] is not None]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from civicflow.llm import jaccard
 from civicflow.llm.decontamination import find_leaks
-from civicflow.llm.html_text import extract_text
+from civicflow.llm.html_text import extract_text, main_text
 from civicflow.llm.jaccard import near_duplicates
 from civicflow.llm.language_model import score_texts
 from civicflow.llm.packing import pack, token_pieces
@@ -137,6 +137,12 @@ def test_nearest_vectors_skip_unusable_ones(spark):
     assert [tuple(row) for row in found] == want
 
 
+def test_main_text_in_other_languages():
+    story = "Vanhassa kaupungissa asui kerran kalastaja, joka lähti joka aamu merelle ennen auringon nousua."
+    html = f"<nav><a href='x'>Etusivu</a></nav><div><p>{story}</p><p>{story}</p></div><footer>Yhteystiedot</footer>"
+    assert main_text(html) == f"{story} {story}"
+
+
 def test_language_model_counts_and_probabilities(docs):
     rows = score_texts(docs, F.col("doc_id") % 7 != 2, "lang").collect()
     texts = _texts()
