@@ -189,7 +189,7 @@ def _stars(nodes: np.ndarray, others: np.ndarray, links: np.ndarray) -> pd.DataF
 
 
 def document_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, node, sketch`` of every row: its set's size, identity and sketch.
+    """``doc_id, n_shingles, node, sketch, source`` of every row: its set's size, identity and sketch, and its text's hash.
 
     Of equal sets that a task reads, only the first has a sketch.
     """
@@ -206,10 +206,10 @@ def document_sets(docs: DataFrame, words: int) -> DataFrame:
                 seen.add(nodes[-1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(nodes, dtype=np.uint64).view(np.int64)),
-                 pa.array(sketches, pa.binary())], names=["doc_id", "n_shingles", "node", "sketch"])
+                 pa.array(sketches, pa.binary()), batch.column(2)], names=["doc_id", "n_shingles", "node", "sketch", "source"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        read, "doc_id long, n_shingles long, node long, sketch binary")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("source")).mapInArrow(
+        read, "doc_id long, n_shingles long, node long, sketch binary, source long")
 
 
 def _node(grams: np.ndarray) -> int:
@@ -304,7 +304,7 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     rows = stored(document_sets(docs, words), "ngram-sets")
-    nodes = rows.where(F.col("node") != _NO_SET).groupBy("node").agg(F.min("doc_id").alias("first"))
+    nodes = rows.where(F.col("node") != _NO_SET).groupBy("node").agg(F.min("doc_id").alias("first"), F.min("source").alias("source"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = stored(_keys_in_buckets(docs, words, percent, 1 + size // BUCKET_BYTES).groupBy("bucket")
                     .applyInArrow(_sharing, "hub long, node long").distinct(), "candidates")
@@ -329,15 +329,19 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     near = stored(likely.unionByName(sized.where(F.col("members") > HUB_ROWS).select("hub", "node")), "likely-candidates")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
+            found = {node: text for node, text in zip(*(column.to_pylist() for column in batch.columns), strict=True) if node not in seen}
+            seen.update(found)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([ngram_set(x, words).tobytes() for x in batch.column(1).to_pylist()], pa.binary())],
+                [pa.array(list(found), pa.int64()), pa.array([ngram_set(x, words).tobytes() for x in found.values()], pa.binary())],
                 names=["node", "grams"])
 
-    wanted = nodes.join(near.select("node").distinct(), "node", "left_semi")
+    # Texts are found again by their own hash: ids may be missing or stand on several texts.
+    wanted = nodes.select("node", "source").join(near.select("node").distinct(), "node", "left_semi")
     if near.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    texts = docs.select(F.col("doc_id").cast("long").alias("first"), "text").join(wanted, "first")
+    texts = docs.select(F.xxhash64("text").alias("source"), "text").join(wanted, "source")
     sets = stored(texts.select("node", "text").mapInArrow(grams, "node long, grams binary")
                   .dropDuplicates(["node"]), "candidate-sets")
 

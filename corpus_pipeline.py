@@ -7,6 +7,7 @@ loses executors repeats one stage at most.  All stages but the last return the c
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicflow.llm import jobs
 from civicflow.llm.common import stored
@@ -24,10 +25,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = near_duplicates(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
-    others = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(others.distinct(), "doc_id", "left_anti")
+    """Keep the row with the least ``doc_id`` of each group of near duplicates.
+
+    Rows are told apart by numbers of their own, as ids may be missing or repeated.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), SHINGLE_WORDS, SIMILAR_PERCENT)
+    placed = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = placed.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

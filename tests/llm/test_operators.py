@@ -21,6 +21,7 @@ from civicflow.llm.similar_vectors import most_similar
 from civicflow.llm.token_files import read_token_files, write_token_files
 from civicflow.llm.tokens import default_tokenizer
 from civicflow.llm.warc import read_archives, write_archives
+from corpus_pipeline import keep_one_of_each
 
 SCHEMA = "doc_id long, text string, score double, node long, lang string"
 
@@ -137,6 +138,15 @@ def test_nearest_vectors_skip_unusable_ones(spark):
     assert [tuple(row) for row in found] == want
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    texts = [" ".join(f"w{n}x{at}" for at in range(60)) for n in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1] + " more"), (5, texts[2]), (5, texts[3]), (6, texts[3] + " more")]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert len(kept) == 4 and {row["text"].split()[0] for row in kept} == {text.split()[0] for text in texts}
+    groups = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert [row["component_id"] for row in groups if row["doc_id"] == 6] == [5]
+
+
 def test_main_text_in_other_languages():
     story = "Vanhassa kaupungissa asui kerran kalastaja, joka lähti joka aamu merelle ennen auringon nousua."
     html = f"<nav><a href='x'>Etusivu</a></nav><div><p>{story}</p><p>{story}</p></div><footer>Yhteystiedot</footer>"
