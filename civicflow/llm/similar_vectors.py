@@ -76,8 +76,8 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
 
 
 def _blocks(vectors: DataFrame, scale: int) -> DataFrame:
-    """Usable vectors, scaled and rounded down, packed by length into blocks of ``BLOCK_ROWS`` rows."""
-    usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
+    """Usable vectors, each once, scaled and rounded down, packed by length into blocks of ``BLOCK_ROWS`` rows."""
+    usable = vectors.select("vec_id", "embedding").distinct().select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
         "vec_id IS NOT NULL AND size(embedding) > 0 AND "
         "forall(embedding, x -> x IS NOT NULL AND x = x AND abs(x) < double('infinity') AND NOT isnan(x))")
 
@@ -108,7 +108,7 @@ def most_similar(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 64
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored.  Components are
     compared as ``floor(scale * x)``.  Vectors that are null or empty, or hold null or non-finite
-    components, take no part, and only vectors of equal length are compared.  Returns ``query_id, rank`` (from 1),
+    components, take no part, repeated rows count once, and only vectors of equal length are compared.  Returns ``query_id, rank`` (from 1),
     ``vec_id, score``; ties go to the smaller ``vec_id``, and a query has fewer rows where there are
     fewer candidates.
     """

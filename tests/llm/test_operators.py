@@ -138,6 +138,13 @@ def test_nearest_vectors_skip_unusable_ones(spark):
     assert [tuple(row) for row in found] == want
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(n, [float(n), 1.0]) for n in range(9)]
+    once, twice = (spark.createDataFrame(x, "vec_id long, embedding array<float>") for x in (rows, rows + rows[:5]))
+    want = most_similar(once, once.where("vec_id < 2"), 4).collect()
+    assert sorted(most_similar(twice, twice.where("vec_id < 2"), 4).collect()) == sorted(want)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     texts = [" ".join(f"w{n}x{at}" for at in range(60)) for n in range(4)]
     rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1] + " more"), (5, texts[2]), (5, texts[3]), (6, texts[3] + " more")]
