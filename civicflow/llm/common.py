@@ -42,6 +42,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """A text in parts of at least ``size`` bytes that end at spaces; only one longer run makes a larger part."""
+    begin = 0
+    while begin < len(text):
+        end = text.find(b" ", begin + size)
+        end = len(text) if end < 0 else end
+        yield text[begin:end]
+        begin = end
+
+
 def with_positions(df: DataFrame, key: str, weight: str, into: str, purpose: str) -> DataFrame:
     """Add ``into``: the sum of ``weight`` over the rows before this one among those of its ``key``.
 

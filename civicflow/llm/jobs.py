@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.llm.common import stored
 from civicflow.llm.decontamination import find_leaks
+from civicflow.llm.fingerprints import fingerprint_groups
 from civicflow.llm.html_text import extract_text
 from civicflow.llm.jaccard import near_duplicates
 from civicflow.llm.language_model import score_texts
@@ -17,6 +19,8 @@ from civicflow.llm.packing import pack, token_pieces
 from civicflow.llm.quality import fit_classifier, score_quality
 from civicflow.llm.sharding import shard_documents
 from civicflow.llm.similar_vectors import most_similar
+from civicflow.llm.source_divergence import source_divergence
+from civicflow.llm.spelling import spelling_variants, word_counts
 from civicflow.llm.token_files import read_token_files, write_token_files
 from civicflow.llm.tokens import default_tokenizer
 from civicflow.llm.warc import read_archives, write_archives
@@ -28,6 +32,13 @@ PACKED_END = 1
 FILED_END = 2
 NEIGHBOURS = 20
 SHARDS = 16
+TERM_DOCUMENTS = 10
+TOP_TERMS = 10
+FINGERPRINT_WORDS = 3
+#: Words with fewer letters or occurrences are no spelling variants, and a form is this much more frequent.
+VARIANT_LETTERS, VARIANT_COUNT, FORM_TIMES = 7, 2, 10
+#: One word in so many loses a letter, so that there are misspellings to find.
+DAMAGED_ONE_IN = 31
 CRAWL_DATE = "2025-01-01T00:00:00Z"
 
 
@@ -100,3 +111,19 @@ def quality_scores(spark: SparkSession, data_dir: str, docs: DataFrame | None =
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(_table(spark, data_dir, "pages"))
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of each source are from those of the others, and the words that set it apart."""
+    return source_divergence(_table(spark, data_dir, "documents"), TERM_DOCUMENTS, TOP_TERMS)
+
+
+def fingerprint_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group of close fingerprints that it belongs to."""
+    return fingerprint_groups(_table(spark, data_dir, "documents"), FINGERPRINT_WORDS)
+
+
+def misspelled_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents, each with the spelling that it probably stands for."""
+    words = word_counts(_table(spark, data_dir, "documents"), VARIANT_LETTERS, VARIANT_COUNT, DAMAGED_ONE_IN)
+    return spelling_variants(stored(words, "word-counts"), FORM_TIMES)
