@@ -29,6 +29,10 @@ REQUESTS_RAW = T.StructType([
 ])
 REQUESTS_LOADED = T.StructType([*REQUESTS_RAW.fields, T.StructField("date_flag", T.StringType())])
 
+# Where a loaded record came from: its file, and its place among the file's records.
+ORIGIN = [T.StructField("file_name", T.StringType()), T.StructField("position", T.LongType())]
+REQUESTS_LANDED = T.StructType([*REQUESTS_LOADED.fields, *ORIGIN])
+
 OBSERVATIONS_RAW = T.StructType([
     T.StructField("ingest_id", T.LongType(), False),
     T.StructField("ingested_at", T.TimestampType(), False),
@@ -39,6 +43,7 @@ OBSERVATIONS_RAW = T.StructType([
     T.StructField("value", READING),
     T.StructField("attributes", T.StringType()),
 ])
+OBSERVATIONS_LANDED = T.StructType([*OBSERVATIONS_RAW.fields, *ORIGIN])
 
 STATIONS = T.StructType([
     T.StructField("station_id", T.StringType(), False),

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def path_below_root(spark: SparkSession, path: str) -> str:
+    """The path without scheme and host, encoded as in the paths that Spark reports for its files."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toUri().getRawPath()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, hpath = _fs(spark, path)

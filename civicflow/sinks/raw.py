@@ -140,6 +140,15 @@ class RawTable:
         from civicflow.sinks.files import list_dirs
         return any(n.startswith("batch_id=") for n in list_dirs(self.spark, self.files_path))
 
+    def next_batch(self) -> int:
+        """The id after that of the last batch whose files were recorded.
+
+        A batch that stopped before that gets the same id again, so its rows are replaced.
+        """
+        from civicflow.sinks.files import list_dirs
+        done = [int(n.split("=", 1)[1]) for n in list_dirs(self.spark, self.files_path) if n.startswith("batch_id=")]
+        return max(done, default=-1) + 1
+
     def record_files(self, files: DataFrame, batch_id: int) -> None:
         (files.select("file_name", "landed_at").distinct()
          .withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -18,6 +18,7 @@ from civicflow.config import FEED_TIMEZONE, REQUEST_FIELDS, TRUNCATE_LENGTH, TRU
 from civicflow.functions.dates import date_flag, parse_feed_timestamp, parse_iso_date, to_zone_wall_clock
 from civicflow.functions.text import has_edge_space, strip_unicode, truncate
 from civicflow.schemas import READING, REQUEST_PAGE, STATION_BODY
+from civicflow.session import scratch_path
 
 _ARRAY_START = r"\A\s*\["
 
@@ -96,20 +97,24 @@ def sanitize_request_fields(records: DataFrame) -> DataFrame:
 def _with_ingest_ids(rows: DataFrame, sizes: DataFrame, existing: DataFrame) -> DataFrame:
     """Dense ingest ids above every existing id: files in name order, records in page order.
 
-    ``sizes`` has one row per file with its record count ``_n``; the running
-    offsets are computed over those per-file rows only.
+    ``sizes`` has one row per file with its record count ``_n``.  The files are dealt to tasks by
+    ranges of their names.  Each task adds up its own files, and only one total per task passes
+    through the driver.  The dealt sizes are stored, so that every later step sees the same ranges.
     """
-    # One row per landed file of the batch (a few million even for a full backfill), so one
-    # task sorts a few small rows per file.  A range-partitioned prefix sum would first have to
-    # materialize the sizes, which come from the page bodies: a second pass over the bodies.
-    offsets = sizes.select(
-        "file_name",
-        (F.sum("_n").over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, 0))
-         - F.col("_n")).alias("_offset"),
-    )
-    base = existing.agg(F.max("ingest_id")).first()[0] or 0
-    return rows.join(offsets, "file_name", "inner").withColumn(
-        "ingest_id", F.lit(base).cast("long") + F.col("_offset") + F.col("pos") + F.lit(1)).drop("_offset")
+    spark = rows.sparkSession
+    path = scratch_path(spark, "file-sizes")
+    (sizes.select("file_name", F.col("_n").cast("long").alias("_n")).repartitionByRange("file_name")
+     .withColumn("_range", F.spark_partition_id()).write.parquet(path))
+    ranges = spark.read.schema("file_name string, _n long, _range int").parquet(path)
+    starts, start = [], existing.agg(F.max("ingest_id")).first()[0] or 0
+    for number, total in sorted(map(tuple, ranges.groupBy("_range").agg(F.sum("_n")).collect())):
+        starts.append((number, start))
+        start += total
+    within = Window.partitionBy("_range").orderBy("file_name").rowsBetween(Window.unboundedPreceding, 0)
+    first = (ranges.join(F.broadcast(spark.createDataFrame(starts, "_range int, _start long")), "_range")
+             .select("file_name", (F.col("_start") + F.sum("_n").over(within) - F.col("_n")).alias("_start")))
+    return rows.join(first, "file_name", "inner").withColumn(
+        "ingest_id", F.col("_start") + F.col("pos") + F.lit(1)).drop("_start")
 
 
 def load_request_pages(pages: DataFrame, existing_ids: DataFrame, run_ts: dt.datetime,
@@ -122,7 +127,7 @@ def load_request_pages(pages: DataFrame, existing_ids: DataFrame, run_ts: dt.dat
     ``existing_ids`` (the raw table or a log of its largest ids), and flagged for a
     future or unparseable created date.  With ``days_back`` only records
     created strictly after midnight ``days_back`` days before the as-of date
-    are kept.  Nothing is deduplicated.
+    are kept.  Nothing is deduplicated.  ``file_name`` and ``position`` tell where a record came from.
     """
     files = latest_landed(pages)
     records = sanitize_request_fields(parse_request_pages(files))
@@ -135,7 +140,8 @@ def load_request_pages(pages: DataFrame, existing_ids: DataFrame, run_ts: dt.dat
     sizes = files.select("file_name", F.json_array_length("body").alias("_n"))
     stamped = _with_ingest_ids(flagged, sizes, existing_ids)
     return stamped.select(
-        "ingest_id", instant_column(run_ts, session_tz).alias("ingested_at"), *REQUEST_FIELDS, "date_flag")
+        "ingest_id", instant_column(run_ts, session_tz).alias("ingested_at"), *REQUEST_FIELDS, "date_flag",
+        "file_name", F.col("pos").cast("long").alias("position"))
 
 
 def station_page_is_object(body: Column) -> Column:
@@ -172,6 +178,7 @@ def load_station_pages(pages: DataFrame, stations: DataFrame, existing_ids: Data
     Only configured stations are kept and labelled with their borough.  A
     failed station file is skipped, not fatal.  With ``days_back`` only
     readings dated from ``as_of - days_back`` to ``as_of`` inclusive are kept.
+    ``file_name`` and ``position`` tell where a reading came from.
     """
     files = latest_landed(pages, extra=("station_id",))
     labels = stations.select("station_id", "station_name")
@@ -184,7 +191,8 @@ def load_station_pages(pages: DataFrame, stations: DataFrame, existing_ids: Data
     stamped = _with_ingest_ids(readings.join(labels, "station_id", "inner"), sizes, existing_ids)
     return stamped.select(
         "ingest_id", instant_column(run_ts, session_tz).alias("ingested_at"), "station_id",
-        "station_name", "date", "datatype", "value", "attributes")
+        "station_name", "date", "datatype", "value", "attributes", "file_name",
+        F.col("pos").cast("long").alias("position"))
 
 
 def station_load_report(pages: DataFrame, stations: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Sources are landed pages as rows (``file_name``, ``landed_at``, ``body``),
 either from Parquet page tables dropped into a folder or from raw JSON files
-in a landing folder.  Each micro-batch is handled in ``foreachBatch`` by the
+in a landing folder (see ``civicflow.sources.landing``).  Each micro-batch is handled in ``foreachBatch`` by the
 same operators as the batch jobs.  Every write of a micro-batch is keyed by
 its epoch id and replaces an earlier attempt of that epoch, and the streaming
 checkpoint records which input was consumed, so a restart resumes without
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
+from pyspark.sql.types import StructType
 
 from civicflow.config import DEFAULT, Preset
 from civicflow.operators import current
@@ -54,36 +55,21 @@ def page_table_stream(spark: SparkSession, folder: str, table: str, station: boo
     return reader.parquet(folder)
 
 
-def landed_file_stream(spark: SparkSession, landing_dir: str, station: bool = False,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw landed JSON files, one row per file; station files carry ``station_id=`` in their path."""
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing_dir).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("body"))
-    if station:
-        files = files.withColumn("station_id", F.regexp_extract("file_name", r"station_id=([^/]+)", 1))
-    return files
-
-
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
 def start_request_ingest(pages: DataFrame, store_path: str, checkpoint: str,
                          history: DataFrame | None = None, as_of: dt.datetime | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, schema: StructType = REQUESTS_LOADED) -> StreamingQuery:
     """Append every landed request page, once per file name, to a raw request store.
 
     ``ingested_at`` is the micro-batch time; ``as_of`` for date flags defaults
-    to that time in New York wall-clock.
+    to that time in New York wall-clock.  ``schema`` has the columns to store.
     """
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        store = RawTable(spark, store_path, REQUESTS_LOADED, history)
+        store = RawTable(spark, store_path, schema, history)
         fresh = store.new_files(batch, epoch)
         run_ts = _now()
         rows = page_ops.load_request_pages(fresh, store.id_floor(exclude_batch=epoch), run_ts,
@@ -96,11 +82,12 @@ def start_request_ingest(pages: DataFrame, store_path: str, checkpoint: str,
 
 
 def start_station_ingest(pages: DataFrame, stations: DataFrame, store_path: str, checkpoint: str,
-                         history: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
+                         history: DataFrame | None = None, available_now: bool = True,
+                         schema: StructType = OBSERVATIONS_RAW) -> StreamingQuery:
     """Append the readings of every landed station page of a configured station, once per file."""
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        store = RawTable(spark, store_path, OBSERVATIONS_RAW, history)
+        store = RawTable(spark, store_path, schema, history)
         fresh = store.new_files(batch, epoch)
         rows = page_ops.load_station_pages(fresh, stations, store.id_floor(exclude_batch=epoch), _now(),
                                            session_timezone(spark))
