@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.operators import analytics as analytics_ops
 from civicflow.plans import inputs
-from civicflow.plans.oracle import MART_INPUTS, with_mart, with_staged
+from civicflow.plans.oracle import STAGED_COMPLAINTS_CTE, with_staged
 
 # Exact distinct keys per creation day; the job's estimate must stay within 10% of it.
 EXACT_DISTINCT_REQUESTS_PER_DAY_SQL = r"""
@@ -30,7 +30,7 @@ FREQUENT_TYPES_PER_BOROUGH_SQL = with_staged("""
 SELECT borough, complaint_type, CAST(n AS BIGINT) AS est_count, share AS est_share
 FROM s WHERE share >= 0.05""")
 
-WEATHER_EFFECT_REGRESSION_SQL = with_mart("""
+WEATHER_EFFECT_REGRESSION_SQL = with_staged("""
 , bd AS (SELECT borough, complaint_date, CAST(sum(complaint_count) AS DOUBLE) AS y,
                 CAST(max(temp_max_c) AS DOUBLE) AS x1, CAST(max(precipitation_mm) AS DOUBLE) AS x2
          FROM mart GROUP BY borough, complaint_date),
@@ -57,7 +57,7 @@ SELECT borough, CAST(n AS BIGINT) AS n_days,
 FROM f""")
 
 TYPE_TEMPERATURE_CORRELATION_SQL = f"""
-WITH {MART_INPUTS},
+WITH {STAGED_COMPLAINTS_CTE},
 span AS (SELECT min(complaint_date) AS lo, max(complaint_date) AS hi FROM stg_complaints),
 pop AS (SELECT w.borough, w.obs_date, CAST(w.temp_max_c AS DOUBLE) AS t FROM stg_weather_daily w, span
         WHERE w.temp_max_c IS NOT NULL AND w.borough <> 'Unknown' AND w.obs_date BETWEEN span.lo AND span.hi),

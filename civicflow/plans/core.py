@@ -8,7 +8,7 @@ from civicflow.config import DEFAULT, Preset
 from civicflow.operators import staging as staging_ops
 from civicflow.operators import weather as weather_ops
 from civicflow.plans import inputs
-from civicflow.plans.oracle import STAGED_COMPLAINTS_CTE, STAGED_WEATHER_CTE, with_mart, with_staged
+from civicflow.plans.oracle import with_staged
 from civicflow.session import shared_dir
 from civicflow.sinks.snapshots import publish_snapshot, read_current
 
@@ -28,8 +28,6 @@ FROM (SELECT *, row_number() OVER (PARTITION BY unique_key
       FROM requests_raw WHERE unique_key IS NOT NULL)
 WHERE rn = 1"""
 
-STAGE_WEATHER_SQL = f"WITH {STAGED_WEATHER_CTE}\nSELECT * FROM stg_weather_daily"
-
 STAGE_WEATHER_LATEST_MEAN_SQL = r"""
 WITH labelled AS (
     SELECT s.station_name AS borough, o.station_id,
@@ -67,8 +65,6 @@ UNION ALL SELECT 'Bronx', obs_date, temp_max_c, temp_min_c, temp_avg_c, precipit
 UNION ALL SELECT 'Brooklyn', obs_date, temp_max_c, temp_min_c, temp_avg_c, precipitation_mm,
                  snowfall_mm, wind_speed_ms FROM wide WHERE borough = 'Queens'"""
 
-BUILD_MART_SQL = with_mart("SELECT * FROM mart")
-
 
 def stage_complaints(spark: SparkSession, data_dir: str, preset: Preset = DEFAULT) -> DataFrame:
     """Clean staged complaints, also exposed to SQL as the view ``stg_complaints``."""
@@ -109,7 +105,6 @@ def build_mart(spark: SparkSession, data_dir: str, preset: Preset = DEFAULT,
 
 
 __all__ = [
-    "BUILD_MART_SQL", "LATEST_REQUEST_VERSIONS_SQL", "MART_TABLE", "STAGED_COMPLAINTS_CTE",
-    "STAGE_COMPLAINTS_SQL", "STAGE_WEATHER_LATEST_MEAN_SQL", "STAGE_WEATHER_SQL", "build_mart",
+    "LATEST_REQUEST_VERSIONS_SQL", "MART_TABLE", "STAGE_COMPLAINTS_SQL", "STAGE_WEATHER_LATEST_MEAN_SQL", "build_mart",
     "latest_request_versions", "stage_complaints", "stage_weather", "stage_weather_latest_mean",
 ]

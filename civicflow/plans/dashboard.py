@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.operators import measures
 from civicflow.plans import inputs
-from civicflow.plans.oracle import with_mart
+from civicflow.plans.oracle import with_staged
 
-TOTAL_COMPLAINTS_SQL = with_mart(
+TOTAL_COMPLAINTS_SQL = with_staged(
     "SELECT CAST(coalesce(sum(complaint_count), 0) AS BIGINT) AS total FROM mart")
 
-DAILY_TREND_SQL = with_mart("""
+DAILY_TREND_SQL = with_staged("""
 SELECT complaint_date, CAST(sum(complaint_count) AS BIGINT) AS total
 FROM mart GROUP BY complaint_date""")
 
-CALENDAR_DAILY_TOTALS_SQL = with_mart("""
+CALENDAR_DAILY_TOTALS_SQL = with_staged("""
 , daily AS (SELECT complaint_date, CAST(sum(complaint_count) AS BIGINT) AS total
             FROM mart GROUP BY complaint_date),
   calendar AS (SELECT CAST(unnest(generate_series(min(complaint_date), max(complaint_date),
@@ -23,7 +23,7 @@ CALENDAR_DAILY_TOTALS_SQL = with_mart("""
                FROM mart HAVING count(*) > 0)
 SELECT c.date, d.total FROM calendar c LEFT JOIN daily d ON c.date = d.complaint_date""")
 
-ROLLING_7D_AVERAGE_SQL = with_mart("""
+ROLLING_7D_AVERAGE_SQL = with_staged("""
 , daily AS (SELECT complaint_date, CAST(sum(complaint_count) AS BIGINT) AS total
             FROM mart GROUP BY complaint_date)
 SELECT a.complaint_date, a.total, CAST(avg(b.total) AS DOUBLE) AS avg_7d,
@@ -32,13 +32,13 @@ FROM daily a JOIN daily b
   ON b.complaint_date BETWEEN a.complaint_date - INTERVAL 6 DAY AND a.complaint_date
 GROUP BY a.complaint_date, a.total""")
 
-WEATHER_COMPLAINT_INDEX_SQL = with_mart("""
+WEATHER_COMPLAINT_INDEX_SQL = with_staged("""
 SELECT temp_category, CAST(sum(complaint_count) AS BIGINT) AS total,
        CAST(avg(complaint_count) AS DOUBLE) AS mean_count,
        CAST(sum(complaint_count) AS DOUBLE) / avg(complaint_count) AS weather_index
 FROM mart GROUP BY temp_category""")
 
-BAND_BASELINE_INDEX_SQL = with_mart("""
+BAND_BASELINE_INDEX_SQL = with_staged("""
 , g AS (SELECT borough, temp_category, avg(complaint_count) AS group_mean FROM mart
         GROUP BY borough, temp_category),
   b AS (SELECT temp_category, avg(complaint_count) AS band_mean FROM mart GROUP BY temp_category)
@@ -47,24 +47,24 @@ SELECT g.borough, g.temp_category, CAST(g.group_mean AS DOUBLE) AS group_mean,
        CAST(g.group_mean / b.band_mean AS DOUBLE) AS weather_index
 FROM g JOIN b USING (temp_category)""")
 
-BOROUGH_BREAKDOWN_SQL = with_mart("""
+BOROUGH_BREAKDOWN_SQL = with_staged("""
 SELECT borough, CAST(sum(complaint_count) AS BIGINT) AS total,
        100.0 * sum(complaint_count) / (SELECT sum(complaint_count) FROM mart) AS pct_of_total
 FROM mart GROUP BY borough""")
 
-VOLUME_BY_TEMPERATURE_SQL = with_mart("""
+VOLUME_BY_TEMPERATURE_SQL = with_staged("""
 SELECT temp_category, CAST(sum(complaint_count) AS BIGINT) AS total,
        CAST(count(DISTINCT (complaint_date, borough)) AS BIGINT) AS borough_days,
        CAST(sum(complaint_count) AS DOUBLE) / count(DISTINCT (complaint_date, borough)) AS per_borough_day
 FROM mart GROUP BY temp_category""")
 
-VOLUME_BY_PRECIPITATION_SQL = with_mart("""
+VOLUME_BY_PRECIPITATION_SQL = with_staged("""
 SELECT precip_category, CAST(sum(complaint_count) AS BIGINT) AS total,
        CAST(count(DISTINCT (complaint_date, borough)) AS BIGINT) AS borough_days,
        CAST(sum(complaint_count) AS DOUBLE) / count(DISTINCT (complaint_date, borough)) AS per_borough_day
 FROM mart GROUP BY precip_category""")
 
-TYPE_MIX_BY_WEATHER_SQL = with_mart("""
+TYPE_MIX_BY_WEATHER_SQL = with_staged("""
 SELECT temp_category, complaint_type, CAST(sum(complaint_count) AS BIGINT) AS total,
        CAST(sum(complaint_count) AS DOUBLE)
          / sum(sum(complaint_count)) OVER (PARTITION BY temp_category) AS share_in_band
@@ -77,7 +77,7 @@ _BOROUGH_DAYS = """
                 max(precip_category) AS precip_category
          FROM mart GROUP BY borough, complaint_date)"""
 
-WEATHER_CORRELATION_SQL = with_mart(_BOROUGH_DAYS + """
+WEATHER_CORRELATION_SQL = with_staged(_BOROUGH_DAYS + """
 SELECT borough,
        CAST(count(temp_max_c) AS BIGINT) AS n_temp,
        CASE WHEN count(temp_max_c) >= 2 AND var_pop(CASE WHEN temp_max_c IS NOT NULL THEN total END) > 0
@@ -90,7 +90,7 @@ SELECT borough,
             THEN corr(total, precipitation_mm) END AS r_precip
 FROM bd GROUP BY borough""")
 
-BOROUGH_RESOLUTION_SQL = with_mart("""
+BOROUGH_RESOLUTION_SQL = with_staged("""
 SELECT borough, CAST(sum(complaint_count) AS BIGINT) AS complaints,
        CAST(sum(resolved_count) AS BIGINT) AS resolved,
        CASE WHEN sum(resolved_count) > 0
@@ -98,14 +98,14 @@ SELECT borough, CAST(sum(complaint_count) AS BIGINT) AS complaints,
          AS avg_hours
 FROM mart GROUP BY borough""")
 
-DAY_OF_WEEK_PROFILE_SQL = with_mart("""
+DAY_OF_WEEK_PROFILE_SQL = with_staged("""
 SELECT CAST(isodow(complaint_date) - 1 AS INTEGER) AS weekday, dayname(complaint_date) AS day_name,
        CAST(sum(complaint_count) AS BIGINT) AS total,
        CAST(count(DISTINCT complaint_date) AS BIGINT) AS days,
        CAST(sum(complaint_count) AS DOUBLE) / count(DISTINCT complaint_date) AS avg_per_day
 FROM mart GROUP BY 1, 2""")
 
-TYPE_BOROUGH_MATRIX_SQL = with_mart("""
+TYPE_BOROUGH_MATRIX_SQL = with_staged("""
 SELECT complaint_type,
        CAST(coalesce(sum(complaint_count) FILTER (WHERE borough = 'Manhattan'), 0) AS BIGINT) AS manhattan,
        CAST(coalesce(sum(complaint_count) FILTER (WHERE borough = 'Bronx'), 0) AS BIGINT) AS bronx,
@@ -117,7 +117,7 @@ SELECT complaint_type,
 FROM mart WHERE borough IN ('Manhattan', 'Bronx', 'Brooklyn', 'Queens', 'Staten Island')
 GROUP BY complaint_type""")
 
-SLOWEST_TYPES_SQL = with_mart("""
+SLOWEST_TYPES_SQL = with_staged("""
 , t AS (SELECT complaint_type, CAST(sum(resolved_count) AS BIGINT) AS resolved,
                CAST(sum(resolution_micros_sum) AS DOUBLE) / sum(resolved_count) / 3600000000.0 AS avg_hours
         FROM mart WHERE complaint_type IS NOT NULL GROUP BY complaint_type
@@ -126,14 +126,14 @@ SELECT CAST(row_number() OVER (ORDER BY avg_hours DESC, complaint_type) AS INTEG
        complaint_type, resolved, avg_hours
 FROM t ORDER BY avg_hours DESC, complaint_type LIMIT 10""")
 
-TOP_TYPE_PER_BOROUGH_SQL = with_mart("""
+TOP_TYPE_PER_BOROUGH_SQL = with_staged("""
 , t AS (SELECT borough, complaint_type, CAST(sum(complaint_count) AS BIGINT) AS total
         FROM mart WHERE complaint_type IS NOT NULL GROUP BY borough, complaint_type),
   r AS (SELECT *, row_number() OVER (PARTITION BY borough ORDER BY total DESC, complaint_type) AS rn,
                sum(total) OVER (PARTITION BY borough) AS bt FROM t)
 SELECT borough, complaint_type, total, CAST(total AS DOUBLE) / bt AS share FROM r WHERE rn = 1""")
 
-MONTHLY_TREND_BY_BOROUGH_SQL = with_mart("""
+MONTHLY_TREND_BY_BOROUGH_SQL = with_staged("""
 SELECT CAST(date_trunc('month', complaint_date) AS DATE) AS month, borough,
        CAST(sum(complaint_count) AS BIGINT) AS total, CAST(sum(resolved_count) AS BIGINT) AS resolved,
        CASE WHEN sum(resolved_count) > 0
@@ -141,7 +141,7 @@ SELECT CAST(date_trunc('month', complaint_date) AS DATE) AS month, borough,
          AS avg_hours
 FROM mart GROUP BY 1, 2""")
 
-PRECIP_UPLIFT_BY_BOROUGH_SQL = with_mart(_BOROUGH_DAYS + """
+PRECIP_UPLIFT_BY_BOROUGH_SQL = with_staged(_BOROUGH_DAYS + """
 , m AS (SELECT borough, avg(total) AS borough_mean FROM bd GROUP BY borough)
 SELECT bd.borough, precip_category, CAST(count(*) AS BIGINT) AS days,
        CAST(avg(total) AS DOUBLE) AS mean_total, CAST(any_value(m.borough_mean) AS DOUBLE) AS borough_mean,

@@ -10,11 +10,11 @@ from civicflow.config import DEFAULT, Preset
 from civicflow.operators import measures
 from civicflow.operators import quality as quality_ops
 from civicflow.plans import inputs
-from civicflow.plans.oracle import with_mart, with_staged
+from civicflow.plans.oracle import with_staged
 from civicflow.session import session_timezone, shared_dir
 from civicflow.sinks.snapshots import publish_snapshot, read_current
 
-MART_ROW_COUNT_SQL = with_mart("SELECT CAST(count(*) AS BIGINT) AS row_count FROM mart")
+MART_ROW_COUNT_SQL = with_staged("SELECT CAST(count(*) AS BIGINT) AS row_count FROM mart")
 
 _JOIN_RATE = """
 SELECT CAST(count(*) AS BIGINT) AS total_rows,
@@ -23,13 +23,13 @@ SELECT CAST(count(*) AS BIGINT) AS total_rows,
             AS DOUBLE) AS pct_matched
 FROM mart"""
 
-WEATHER_JOIN_RATE_SQL = with_mart(_JOIN_RATE)
+WEATHER_JOIN_RATE_SQL = with_staged(_JOIN_RATE)
 
-UNMATCHED_BY_DAY_SQL = with_mart("""
+UNMATCHED_BY_DAY_SQL = with_staged("""
 SELECT borough, complaint_date, CAST(count(*) AS BIGINT) AS unmatched
 FROM mart WHERE temp_max_c IS NULL GROUP BY borough, complaint_date""")
 
-FIRST_UNMATCHED_SQL = with_mart("""
+FIRST_UNMATCHED_SQL = with_staged("""
 SELECT borough, complaint_date, CAST(count(*) AS BIGINT) AS unmatched
 FROM mart WHERE temp_max_c IS NULL GROUP BY borough, complaint_date
 ORDER BY complaint_date, borough LIMIT 20""")
@@ -45,7 +45,7 @@ UNKNOWN_BOROUGH_RATE_SQL = with_staged(_UNKNOWN_RATE)
 
 CLEAN_ROW_COUNT_SQL = with_staged("SELECT CAST(count(*) AS BIGINT) AS row_count FROM stg_complaints")
 
-QUALITY_REPORT_SQL = with_mart(f"""
+QUALITY_REPORT_SQL = with_staged(f"""
 , u AS ({_UNKNOWN_RATE}), j AS ({_JOIN_RATE}),
   k AS (SELECT count(*) AS n FROM mart WHERE temp_max_c IS NULL AND borough <> 'Unknown')
 SELECT 'unknown_borough_pct' AS metric, pct_unknown AS actual, '< 1' AS target,
@@ -63,7 +63,7 @@ _LAST_RUN = "SELECT strftime(max(ran_at) AT TIME ZONE 'UTC', '%m/%d/%Y %H:%M:%S'
 
 LAST_RUN_TIME_SQL = _LAST_RUN
 
-LOAD_HEALTH_SQL = with_mart(f"""
+LOAD_HEALTH_SQL = with_staged(f"""
 , u AS ({_UNKNOWN_RATE}), j AS ({_JOIN_RATE}), l AS ({_LAST_RUN}),
   r AS (SELECT CAST(count(*) AS BIGINT) AS runs,
                CAST(coalesce(sum(rows_311), 0) AS BIGINT) AS requests_loaded,

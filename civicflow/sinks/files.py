@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from civicflow.session import scratch_path
 
 
 def _fs(spark: SparkSession, path: str):
@@ -11,6 +13,16 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame to a new folder below the shared one and read it back.
+
+    What later steps read several times is computed once, and lost executors don't change it.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))

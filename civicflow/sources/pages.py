@@ -18,7 +18,7 @@ from civicflow.config import FEED_TIMEZONE, REQUEST_FIELDS, TRUNCATE_LENGTH, TRU
 from civicflow.functions.dates import date_flag, parse_feed_timestamp, parse_iso_date, to_zone_wall_clock
 from civicflow.functions.text import has_edge_space, strip_unicode, truncate
 from civicflow.schemas import READING, REQUEST_PAGE, STATION_BODY
-from civicflow.session import scratch_path
+from civicflow.sinks.files import stored
 
 _ARRAY_START = r"\A\s*\["
 
@@ -102,10 +102,8 @@ def _with_ingest_ids(rows: DataFrame, sizes: DataFrame, existing: DataFrame) ->
     through the driver.  The dealt sizes are stored, so that every later step sees the same ranges.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "file-sizes")
-    (sizes.select("file_name", F.col("_n").cast("long").alias("_n")).repartitionByRange("file_name")
-     .withColumn("_range", F.spark_partition_id()).write.parquet(path))
-    ranges = spark.read.schema("file_name string, _n long, _range int").parquet(path)
+    ranges = stored(sizes.select("file_name", F.col("_n").cast("long").alias("_n")).repartitionByRange("file_name")
+                    .withColumn("_range", F.spark_partition_id()), "file-sizes")
     starts, start = [], existing.agg(F.max("ingest_id")).first()[0] or 0
     for number, total in sorted(map(tuple, ranges.groupBy("_range").agg(F.sum("_n")).collect())):
         starts.append((number, start))

@@ -13,13 +13,16 @@ RAW_TABLES = ("requests_raw", "observations_raw", "stations", "run_log", "reques
               "station_pages")
 
 
-def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def run_sql(data_dir: str, sql: str, views: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
+    """Run a statement over the raw tables and further ``views``, given by name as Parquet folders."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in RAW_TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, folder in (views or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -62,7 +65,7 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def check_against_sql(df, data_dir: str, sql: str, ordered: bool = False) -> None:
-    cols, expected = run_sql(data_dir, sql)
+def check_against_sql(df, data_dir: str, sql: str, ordered: bool = False, views: dict[str, str] | None = None) -> None:
+    cols, expected = run_sql(data_dir, sql, views)
     assert cols == df.columns, f"{cols} != {df.columns}"
     assert_same_rows(spark_rows(df), expected, ordered=ordered)

@@ -26,6 +26,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_measure_matches_sql(spark, small_dir, odd_dir, name, sql):
+def test_measure_matches_sql(spark, small_dir, odd_dir, stored_views, name, sql):
     for d in (small_dir, odd_dir):
-        check_against_sql(getattr(dashboard, name)(spark, d), d, sql)
+        check_against_sql(getattr(dashboard, name)(spark, d), d, sql, views=stored_views(d))

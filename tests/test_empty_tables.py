@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from civicflow.plans import analytics, audits, core, dashboard, ingest, quality, streams
+from civicflow.plans import analytics, audits, core, dashboard, ingest, patterns, quality, streams
 
 TABLES = ("requests_raw", "observations_raw", "stations", "run_log", "request_pages", "station_pages")
 JOBS = [
@@ -19,7 +19,8 @@ JOBS = [
     analytics.type_temperature_correlation, analytics.open_backlog_by_day,
     analytics.weather_effect_regression, ingest.load_request_pages, ingest.load_station_pages,
     ingest.daily_batch_run, ingest.absorb_late_data, streams.stream_request_pages,
-    streams.stream_daily_borough_counts,
+    streams.stream_daily_borough_counts, patterns.request_change_history, patterns.complaint_hotspots,
+    patterns.complaint_surges, patterns.rain_aftermath_by_type, patterns.forecast_daily_volume,
 ]
 
 

@@ -21,9 +21,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_quality_job_matches_sql(spark, small_dir, odd_dir, name, sql):
+def test_quality_job_matches_sql(spark, small_dir, odd_dir, stored_views, name, sql):
     for d in (small_dir, odd_dir):
-        check_against_sql(getattr(quality, name)(spark, d), d, sql)
+        check_against_sql(getattr(quality, name)(spark, d), d, sql, views=stored_views(d))
 
 
 def test_quarantine_plus_staged_is_raw(spark, small_dir):
