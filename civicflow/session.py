@@ -2,8 +2,6 @@
 
 ``build_session`` is for command-line runs and tests.  Library operators never
 create a session: they use whatever session their input DataFrames belong to.
-The one setting a job changes is the streaming state store provider, which the
-complaint-count stream needs to be RocksDB.
 """
 
 from __future__ import annotations
@@ -14,9 +12,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Spark's RocksDB state store provider, which transformWithState requires.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # Settings the pipeline is tuned for.  Feed times are wall-clock text, so the
 # session zone must be UTC for instants and wall-clock values to agree.
 RECOMMENDED_CONF: dict[str, str] = {
@@ -25,9 +20,6 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Keyed stream state on local disk with changelog checkpoints, not on the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

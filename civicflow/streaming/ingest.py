@@ -7,28 +7,25 @@ same operators as the batch jobs.  Every write of a micro-batch is keyed by
 its epoch id and replaces an earlier attempt of that epoch, and the streaming
 checkpoint records which input was consumed, so a restart resumes without
 losing or doubling rows.  Files already taken by an earlier epoch are skipped
-even if they land again.  The complaint-count stream keeps its per-key
-versions in Spark's checkpointed state store; the current-request table is a
-compacted base plus a per-epoch change log.  Neither rewrites its whole state
-per micro-batch.
+even if they land again.  The current-request table and the key
+versions behind the complaint counts are compacted bases plus per-epoch change
+logs, so no micro-batch rewrites the whole state.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 from pyspark.sql.types import StructType
 
 from civicflow.config import DEFAULT, Preset
 from civicflow.operators import current
+from civicflow.operators.dedup import latest_per_key, rows_for_keys
 from civicflow.schemas import OBSERVATIONS_RAW, REQUEST_PAGES, REQUESTS_LOADED, REQUESTS_RAW, STATION_PAGES
-from civicflow.session import ROCKSDB_PROVIDER, join_path, session_timezone
+from civicflow.session import join_path, session_timezone
 from civicflow.sinks.epochs import commit, epochs_with, read_log, read_state, write_state
 from civicflow.sinks.raw import FILES_SCHEMA, RawTable
 from civicflow.sources import pages as page_ops
@@ -167,111 +164,57 @@ def current_requests_table(spark: SparkSession, state_root: str) -> DataFrame:
     return state.select(*current.CURRENT_COLUMNS)
 
 
-# Per-key state of the complaint-count stream: the newest version seen (load
-# time in microseconds, ingest id) and where that version is counted (day
-# number and borough; NULL when it does not survive staging).
-KEY_STATE_DDL = "_t long, _id long, _day int, borough string"
-COUNT_DELTAS_DDL = "_day int, borough string, delta long"
+# The newest version of each key, as the complaint-count stream logs it: its load time and id, and the day and
+# borough it counts for (NULL if it doesn't survive staging); the latter also of the version before.
+VERSIONS_DDL = "unique_key string, t timestamp, id bigint, day date, borough string, old_day date, old_borough string"
 
 
-def key_version_processor() -> StatefulProcessor:
-    """The per-key step of the complaint-count stream, for ``transformWithState``.
+def newest_versions(raw_rows: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
+    """The newest delivery of each key with what it counts for; combined before rows are dealt out by key."""
+    day, borough = current.staged_outcome(F.col("created_date"), F.col("borough"), preset)
+    rows = raw_rows.select("unique_key", F.col("ingested_at").alias("t"), F.col("ingest_id").alias("id"), day.alias("day"), borough.alias("borough"))
+    return latest_per_key(rows, "unique_key", order=("t", "id"), columns=("t", "id", "day", "borough"))
 
-    It folds one key's new deliveries into its stored newest version and emits
-    count changes.  The newest delivery is the one with the greatest (load
-    time, ingest id).  If it is newer than the stored version, the key's old
-    place loses one complaint and its new place gains one (nothing when the
-    place is unchanged); a delivery that is not newer changes nothing, so a
-    replayed or out-of-order row cannot roll a key back.
 
-    The processor class is defined inside this function so that it travels to
-    the executors by value and needs no installed copy of this package there.
-    """
-    class NewestVersion(StatefulProcessor):
-        def init(self, handle: StatefulProcessorHandle) -> None:
-            self.newest = handle.getValueState("newest", KEY_STATE_DDL)
-
-        def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-            best = None
-            for row in rows:
-                if best is None or (row._t, row._id) > (best._t, best._id):
-                    best = row
-            if best is None:
-                return
-            old_place: tuple = (None, None)
-            if self.newest.exists():
-                old_t, old_id, old_day, old_borough = self.newest.get()
-                if (best._t, best._id) <= (old_t, old_id):
-                    return
-                old_place = (old_day, old_borough)
-            place = (best._day, best.borough) if best._day is not None else (None, None)
-            self.newest.update((best._t, best._id, *place))
-            if place == old_place:
-                return
-            if old_place[0] is not None:
-                yield Row(_day=old_place[0], borough=old_place[1], delta=-1)
-            if place[0] is not None:
-                yield Row(_day=place[0], borough=place[1], delta=1)
-
-        def close(self) -> None:
-            pass
-
-    return NewestVersion()
-
-
-def count_changes_stream(raw_rows: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
-    """+1/-1 count changes per day number and borough from a stream of raw deliveries.
-
-    Typing and the staging test run as built-in expressions before the
-    grouping, so only four small columns per delivery reach Python.  The
-    newest version of every key lives in the query's checkpointed state
-    store, so each micro-batch touches only the keys it delivers, whatever
-    the size of the history.  The number of state partitions is fixed by
-    ``spark.sql.shuffle.partitions`` when the query first starts, and the
-    query needs the RocksDB state store provider (see
-    ``start_daily_borough_counts``).
-    """
-    complaint_date, borough = current.staged_outcome(F.col("created_date"), F.col("borough"), preset)
-    versions = raw_rows.filter(F.col("unique_key").isNotNull()).select(
-        "unique_key", F.unix_micros("ingested_at").alias("_t"), F.col("ingest_id").alias("_id"),
-        F.unix_date(complaint_date).alias("_day"), borough.alias("borough"))
-    return versions.groupBy("unique_key").transformWithState(
-        key_version_processor(), COUNT_DELTAS_DDL, "Append", "None")
-
-
-def use_rocksdb_state_store(spark: SparkSession) -> None:
-    """Make new streaming queries of the session keep their state in RocksDB."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
-def start_daily_borough_counts(raw_rows: DataFrame, state_root: str, checkpoint: str,
-                               preset: Preset = DEFAULT, available_now: bool = True) -> StreamingQuery:
+def start_daily_borough_counts(raw_rows: DataFrame, state_root: str, checkpoint: str, preset: Preset = DEFAULT,
+                               available_now: bool = True, compact_every: int = 8) -> StreamingQuery:
     """Maintain staged complaint counts per day and borough from streaming raw deliveries.
 
-    Per-key versions are kept by the stateful step (see
-    ``count_changes_stream``); each epoch adds its count changes to the
-    committed counts, so a correction moves a complaint from its old day or
-    borough to the new one.  Only the counts table, one row per day and
-    borough, is rewritten per epoch.
-
-    The stateful step needs the RocksDB state store; a session still on
-    another provider is switched to it before the query starts.  Spark keeps
-    the provider of every existing query in that query's checkpoint, so
-    restarted queries are not affected.
+    Each epoch is reduced to the newest delivery of every key.  Those that are newer than what is known of
+    their key are logged with the place that it counted for before.  The old places lose a complaint and
+    the new ones gain one, so corrections move complaints, and late or repeated rows change nothing.  The known
+    versions are a compacted base plus the log after it.  An epoch scans them for its own keys and shuffles
+    only those; every ``compact_every`` logged epochs they become the new base.
     """
-    use_rocksdb_state_store(raw_rows.sparkSession)
-
-    def process(changes: DataFrame, epoch: int) -> None:
-        spark = changes.sparkSession
+    def process(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        schema = _ddl(spark, VERSIONS_DDL)
+        known = _since_base(spark, state_root, "base", "versions", schema, epoch)
+        base_epoch = _compacted_epoch(spark, state_root, epoch)
+        if known is None:
+            known = read_log(spark, state_root, "versions", schema, before=epoch)
+        logged = [e for e in epochs_with(spark, state_root, "versions", epoch) if base_epoch is None or e >= base_epoch]
+        if known is not None and len(logged) >= compact_every:
+            write_state(latest_per_key(known, "unique_key", order=("t", "id")), state_root, "base", epoch)
+        new = newest_versions(batch, preset)
+        if known is None:
+            changed = new.withColumns({"old_day": F.lit(None).cast("date"), "old_borough": F.lit(None).cast("string")})
+        else:
+            old = latest_per_key(rows_for_keys(known, new.select("unique_key"), "unique_key"), "unique_key",
+                                 order=("t", "id"), columns=("t", "id", "day", "borough"))
+            old = old.select("unique_key", F.struct("t", "id").alias("before"), F.col("day").alias("old_day"), F.col("borough").alias("old_borough"))
+            newer = F.col("before").isNull() | (F.struct("t", "id") > F.col("before"))
+            changed = new.join(old, "unique_key", "left").filter(newer)
+        write_state(changed.select(*schema.fieldNames()), state_root, "versions", epoch)
+        changed = spark.read.schema(schema).parquet(join_path(state_root, "versions", f"epoch={epoch}"))
+        places = F.inline(F.array(F.struct(F.col("day").alias("complaint_date"), "borough", F.lit(1).alias("delta")),
+                                  F.struct(F.col("old_day").alias("complaint_date"), F.col("old_borough").alias("borough"), F.lit(-1).alias("delta"))))
         counts = read_state(spark, state_root, "counts", _ddl(spark, COUNTS_DDL), before=epoch)
-        deltas = changes.select(F.date_from_unix_date("_day").alias("complaint_date"), "borough", "delta")
+        deltas = changed.select(places).filter(F.col("complaint_date").isNotNull())
         write_state(current.apply_deltas(counts, deltas), state_root, "counts", epoch)
         commit(spark, state_root, epoch)
 
-    writer = (count_changes_stream(raw_rows, preset).writeStream.foreachBatch(process)
-              .option("checkpointLocation", checkpoint))
+    writer = raw_rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

@@ -16,7 +16,6 @@ from civicflow.operators import current
 from civicflow.plans import streams
 from civicflow.operators.staging import stage_complaints
 from civicflow.schemas import REQUESTS_LOADED, REQUESTS_RAW
-from civicflow.session import ROCKSDB_PROVIDER
 from civicflow.sinks.epochs import epochs_with
 from civicflow.sources import pages as page_ops
 from civicflow.streaming import ingest as streaming
@@ -146,25 +145,21 @@ def test_daily_borough_counts_follow_corrections_across_epochs(spark):
         ("2024-09-02", "Unknown", 1), ("2024-09-05", "Queens", 1), ("2024-09-06", "Staten Island", 1)]
 
 
-def test_daily_borough_counts_start_from_a_session_on_the_default_state_store(spark):
-    key = "spark.sql.streaming.stateStore.providerClass"
-    configured = spark.conf.get(key)
-    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
-    try:
-        landing = tempfile.mkdtemp(prefix="raw-landing-")
-        root = tempfile.mkdtemp(prefix="counts-")
-        rows = [_delivery(1, 1, "a", "2024-09-01T08:00:00.000", "MANHATTAN")]
+def test_daily_borough_counts_of_a_hot_key_over_many_epochs(spark):
+    """One key has most deliveries, moves with each epoch and is compacted; no step runs in Python."""
+    landing, root = tempfile.mkdtemp(prefix="raw-landing-"), tempfile.mkdtemp(prefix="counts-")
+    boroughs, state = ["BRONX", "QUEENS", "SI"], os.path.join(root, "state")
+    for epoch in range(5):
+        rows = [_delivery(1000 * epoch + n, epoch, "hot" if n % 5 else f"k{epoch}-{n}", "2024-09-01T08:00:00.000", boroughs[(epoch + n) % 3])
+                for n in range(300)]
         columns = list(zip(*rows))
-        pq.write_table(pa.table({"ingest_id": pa.array(columns[0], pa.int64()),
-                                 "ingested_at": pa.array(columns[1], pa.timestamp("us", tz="UTC")),
-                                 **{name: pa.array(columns[j + 2], pa.string())
-                                    for j, name in enumerate(REQUEST_FIELDS)}}),
-                       os.path.join(landing, "requests_raw-0.parquet"))
-        streaming.start_daily_borough_counts(streaming.raw_request_stream(spark, landing),
-                                             os.path.join(root, "state"),
-                                             os.path.join(root, "checkpoint")).awaitTermination()
-        got = streaming.daily_borough_counts_table(spark, os.path.join(root, "state")).collect()
-        assert [(str(r.complaint_date), r.borough, r.complaints) for r in got] == [("2024-09-01", "Manhattan", 1)]
-        assert spark.conf.get(key) == ROCKSDB_PROVIDER
-    finally:
-        spark.conf.set(key, configured)
+        pq.write_table(pa.table({"ingest_id": pa.array(columns[0], pa.int64()), "ingested_at": pa.array(columns[1], pa.timestamp("us", tz="UTC")),
+                                 **{name: pa.array(columns[j + 2], pa.string()) for j, name in enumerate(REQUEST_FIELDS)}}),
+                       os.path.join(landing, f"requests_raw-{epoch}.parquet"))
+        streaming.start_daily_borough_counts(streaming.raw_request_stream(spark, landing), state, os.path.join(root, "checkpoint"),
+                                             compact_every=2).awaitTermination()
+        expected = stage_complaints(spark.read.parquet(landing)).groupBy("complaint_date", "borough").count()
+        assert_same_rows([tuple(r) for r in streaming.daily_borough_counts_table(spark, state).collect()], [tuple(r) for r in expected.collect()])
+    assert len(epochs_with(spark, state, "base")) == 2
+    plan = streaming.newest_versions(spark.read.parquet(landing))._jdf.queryExecution().toString()
+    assert "Python" not in plan and "partial_max_by" in plan
