@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from struct import pack
 from unicodedata import normalize
 
-import numpy as np
-
-#: Pieces that a worker remembers before it starts anew; bounds its memory to a few hundred MB.
-REMEMBERED_PIECES = 500_000
+#: Pieces that a worker has met lately, and as many before, are remembered; bounds its memory to about 100 MB.
+REMEMBERED_PIECES = 250_000
 #: ASCII marks that the tokenizer splits off words; one run of them ends a word on its own.
 _MARKS = b".,;:!?#$%&*|()-"
 
@@ -31,6 +30,7 @@ class PieceIds(dict):
         from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
+        self.earlier: dict[bytes, bytes] = {}
         self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.tokenizer = Tokenizer.from_file(path)
         #: With lower-casing and punctuation of its own, "Word," has the ids of "word" and ",".
@@ -41,21 +41,33 @@ class PieceIds(dict):
 
     def _encode(self, piece: bytes) -> bytes:
         ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return pack(f"<{len(ids)}I", *ids)
 
     def _model_ids(self, word: str) -> bytes:
         """Ids of a word of letters; the model alone is much faster than all steps of the tokenizer."""
-        mapped = self.letters.pre_tokenize_str(normalize("NFC", word).lower())[0][0]
-        return np.array([token.id for token in self.tokenizer.model.tokenize(mapped)], dtype="<u4").tobytes()
+        mapped = word.lower() if word.isascii() else self.letters.pre_tokenize_str(normalize("NFC", word).lower())[0][0]
+        ids = [token.id for token in self.tokenizer.model.tokenize(mapped)]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def start_anew(self) -> None:
+        """Keep what was met lately as the earlier pieces, and forget those before."""
+        self.earlier = dict(self)
+        self.clear()
 
     def __missing__(self, piece: bytes) -> bytes:
+        if (found := self.earlier.get(piece)) is not None:
+            self[piece] = found
+            return found
+        if self.plain_words and piece.isalpha():  # ASCII letters only, the most frequent case
+            found = self[piece] = self._model_ids(piece.decode())
+            return found
         word = piece.lower() if self.splits_marks and b"<|" not in piece else piece
         if word != piece:
             found = self[word]
         else:
             stem = piece.rstrip(_MARKS) if self.splits_marks and b"<|" not in piece else piece
             text = stem.decode()
-            if stem and stem != piece and text[-1].isalnum():
+            if stem and stem != piece and text[-1].lower().isalnum():
                 found = self[stem] + self[piece[len(stem):]]
             elif self.plain_words and stem == piece and text.isalpha() and text.lower().isalpha() and "\u03a3" not in text:
                 found = self._model_ids(text)
@@ -74,5 +86,5 @@ def encode(text: str | None, path: str) -> bytes:
     """Ids of a whole text (null: none) as little-endian unsigned 32-bit integers."""
     pieces = _pieces(path)
     if len(pieces) > REMEMBERED_PIECES:
-        pieces.clear()
+        pieces.start_anew()
     return b"".join(map(pieces.__getitem__, (text or "").encode("utf-8", "replace").split()))

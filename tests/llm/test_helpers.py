@@ -28,6 +28,17 @@ def test_pieces_have_the_ids_of_the_whole_text():
         assert ids == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_random_pieces_have_the_ids_of_the_whole_text(monkeypatch):
+    """Made-up strings of letters whose lower case is longer, combining marks, punctuation and spaces."""
+    monkeypatch.setattr(tokens, "REMEMBERED_PIECES", 300)
+    path, chance = tokens.default_tokenizer(), random.Random(6)
+    whole = Tokenizer.from_file(path)
+    texts = ["BELED\u0130YES\u0130, TAR\u0130H\u0130: \u0130."]
+    texts += ["".join(chance.choices("aZ\u0130\u0131\u00c9\u00df\u03a3\ufb01\u0301\u03077,.:;!?'-#() ", k=chance.randint(1, 30))) for _ in range(3000)]
+    for text, ids in zip(texts, whole.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(tokens.encode(text, path), dtype="<u4").tolist() == ids.ids, text
+
+
 @pytest.mark.parametrize(("count", "vocabulary"), [(0, 3), (1, 1), (511, 2), (512, 40), (5000, 40_000)])
 def test_huffman_codes_round_trip(count, vocabulary):
     ids = np.minimum(np.random.default_rng(count).pareto(0.7, count) * 3, vocabulary - 1).astype(np.uint32)
