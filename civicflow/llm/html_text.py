@@ -34,7 +34,7 @@ MIN_STOP_WORDS = 0.1  # share of a block's words
 KNOWN_LANGUAGE = 0.2  # in texts of the languages above, some long block has a larger share
 
 _HIDDEN = frozenset("head script style noscript template svg iframe button select textarea object canvas".split())
-_AROUND = frozenset("nav footer aside form menu dialog".split())
+_AROUND = frozenset("nav footer aside menu dialog".split())
 _BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol option p pre section summary table
 tbody td tfoot th thead tr ul""".split())
@@ -43,12 +43,25 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _MARKED = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
 cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup promo
 related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that make a class name tell of a page's state, as in has-sidebar, no-cookies or comments-open.
+_STATES = frozenset("closed disabled enabled has hidden hide is js no not off on open show with without".split())
+
+
+def _is_marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element's names say that it surrounds an article."""
+    for name, value in attrs:
+        for whole in (value or "").lower().split() if name in ("class", "id", "role") and tag not in ("html", "body") else ():
+            words = {*re.split(r"[^a-z]+", whole)}
+            if words & _MARKED and not words & _STATES:
+                return True
+    return False
 
 
 @dataclass
 class Block:
     inside: bool  # in an article or main element
     outside: bool  # in a menu, footer, advert or the like
+    wrapped: int  # what it stands in may hold a whole page: 1 for a form, 2 for an element marked as surroundings
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -59,12 +72,12 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
-        self.blocks: list[Block] = [Block(False, False)]
+        self.open: list[tuple[str, bool, bool, int, bool, bool]] = [("", False, False, 0, False, False)]
+        self.blocks: list[Block] = [Block(False, False, 0)]
 
     def _next(self) -> None:
-        _, _, outside, inside, _ = self.open[-1]
-        self.blocks.append(Block(inside, outside))
+        _, _, outside, wrapped, inside, _ = self.open[-1]
+        self.blocks.append(Block(inside, outside, wrapped))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -74,13 +87,15 @@ class _Blocks(HTMLParser):
             if tag == "li":
                 self._close("li", upto={"ul", "ol", "menu"})
         if tag not in _VOID:
-            _, hidden, outside, inside, linked = self.open[-1]
-            marks = {word for name, value in attrs if name in ("class", "id", "role")
-                     for word in re.split(r"[^a-z]+", (value or "").lower())}
-            outside |= tag in _AROUND or bool(marks & _MARKED) and tag != "body"
-            outside |= not inside and (tag == "header" or "header" in marks and tag not in ("body", "main", "article"))
-            self.open.append((tag, hidden or tag in _HIDDEN, outside, inside or tag in ("article", "main"),
-                              linked or tag == "a"))
+            _, hidden, outside, wrapped, inside, linked = self.open[-1]
+            article = tag in ("article", "main")
+            outside |= tag in _AROUND or tag == "header" and not inside
+            if inside or article:
+                outside |= tag == "form" or _is_marked(tag, attrs)
+            else:
+                header = any("header" in re.split(r"[^a-z]+", (value or "").lower()) for name, value in attrs if name in ("class", "id", "role"))
+                wrapped = max(wrapped, 2 * (_is_marked(tag, attrs) or header and tag not in ("html", "body")), tag == "form")
+            self.open.append((tag, hidden or tag in _HIDDEN, outside, wrapped, inside or article, linked or tag == "a"))
         if tag in _BLOCKS:
             self._next()
 
@@ -99,7 +114,7 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, hidden, _, _, linked = self.open[-1]
+        _, hidden, _, _, _, linked = self.open[-1]
         if not hidden:
             self.blocks[-1].parts.append(data)
             self.blocks[-1].linked += len(data) if linked else 0
@@ -118,7 +133,7 @@ def _decide(block: Block, has_article: bool, least: float) -> bool | None:
     if block.outside or has_article and not block.inside:
         return False
     if block.linked > MAX_LINKS * len(block.text):
-        return None if block.inside and block.linked < MIN_CHARS else False
+        return None if block.inside else False  # an article's list of sources goes with what it stands in
     if len(block.text) < MIN_CHARS:
         return None
     return True if _stop_words(block) >= least else None
@@ -134,6 +149,14 @@ def main_text(html: str | None) -> str:
         block.text = " ".join("".join(block.parts).split())
         if block.text:
             blocks.append(block)
+    # A form or a marked element may hold the whole page.  It counts as surroundings only if something is left without it.
+    for wrapped in (0, 1, 2):
+        left = [not block.outside and (block.wrapped < 2 and block.wrapped <= wrapped or wrapped == 2 and block.inside)
+                for block in blocks]
+        if any(_decide(block, False, 0.0) for block, own in zip(blocks, left, strict=True) if own):
+            break
+    for block, own in zip(blocks, left, strict=True):
+        block.outside = not own
     has_article = any(block.inside and not block.outside for block in blocks)
     # In other languages the stop words tell nothing, so length and links alone decide.
     known = any(_decide(block, has_article, KNOWN_LANGUAGE) for block in blocks)

@@ -135,6 +135,27 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     assert main_text(None) == main_text("") == main_text("<script>x") == ""
 
 
+STORY = "The first part of the story is told here, and it is long enough to be sure of it."
+
+
+@pytest.mark.parametrize(("before", "after"), [
+    ('<html class="no-cookies js"><body class="has-sidebar">', ""), ('<div class="comments-open">', "</div>"), ("<form action=x>", "</form>"),
+    ('<div id="page" class="layout has-sidebar with-banner">', "</div>"), ('<div class="widget">', "</div>")])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_an_article_is_kept_whatever_surrounds_it(before, after, tag):
+    if tag == "div" and "widget" in before:
+        return  # nothing tells a marked element without an article from an advert
+    sidebar = '<div class="sidebar"><p>Here are some of the other things that we have to say, and they are not of this story.</p></div>'
+    html = f'{before}<nav><a href=x>Home</a></nav><{tag}><p>{STORY}</p></{tag}>{sidebar if "widget" not in before else ""}{after}'
+    assert main_text(html) == STORY
+
+
+def test_a_list_of_sources_stays_in_its_article():
+    links = "".join(f'<li><a href="x{n}">A long title of the source number {n} that this article has been taken from, in full</a></li>' for n in range(3))
+    text = main_text(f"<article><p>{STORY}</p><ul>{links}</ul></article><ul>{links}</ul>")
+    assert text.startswith(STORY) and text.count("A long title") == 3
+
+
 def test_quality_of_held_out_texts():
     chance = random.Random(1)
     words = ["".join(chance.choices("aeioutrnsl", k=4)) for _ in range(300)]
