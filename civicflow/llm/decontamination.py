@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units turn into typed placeholders.
 words that a document shares with a benchmark item are found by a hash join, and the values behind
 the placeholders must map one to one, as they do when a question is asked anew with other values.
 Windows of the plain words are compared too: they find passages in capitals, where names can't be told
-from other words, and short or number-heavy questions, whose templates say too little.
+from other words, and short or number-heavy questions, whose templates say too little.  Questions that are
+shorter than a window match only in full and with their signs, and single words never do.
 Everything runs on Spark's own functions.
 """
 
@@ -96,7 +97,13 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
             "item_id", "found.plain", "found.width", "found.window", F.slice("words", F.col("found.at"), F.col("found.width")).alias("words"),
             F.slice("values", F.col("found.at"), F.col("found.width")).alias("values")))
     literal = F.filter("words", lambda word: ~word.isin(*_MARKS))
-    return found[0].where(F.size(literal) >= LITERALS).unionByName(found[1]).distinct()
+    return found[0].where(F.size(literal) >= LITERALS).unionByName(found[1].where("width > 1")).distinct()
+
+
+def _with_signs(text: Column) -> Column:
+    """Words and signs of a text in lower case, with a space around each; closing marks are left out."""
+    parts = F.regexp_extract_all(F.lower(F.regexp_replace(text, r"[\s.?!:;]+\z", "")), F.lit(r"\p{N}+|[\p{L}\p{M}]+|[^\p{L}\p{M}\p{N}\s]"), 0)
+    return F.concat(F.lit(" "), F.array_join(parts, " "), F.lit(" "))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -106,7 +113,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ignored, and null texts match nothing.  Returns ``doc_id, item_id, windows`` (how many of the
     item's windows the document has: of its template or of its plain words, where it has the larger
     share), ``coverage`` (that share) and ``same_values`` (whether they all have the very values of the
-    item).  Documents without a match have no row.
+    item).  Documents without a match have no row.  Rows with the same ``doc_id`` count as one document, and
+    those without one are left out.
     """
     items = stored(benchmark_windows(benchmark), "benchmark-windows")
     widths = {False: {WINDOW}, True: {WINDOW}}
@@ -138,6 +146,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                   & (F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda pair: pair["values"])))))
     matched = found.join(items, ["plain", "window", "words"]).where(F.col("plain") | one_to_one).groupBy("doc_id", "item_id", "plain").agg(
         F.countDistinct("window").alias("windows"), F.min(F.col("own") == F.col("values")).alias("same_values"))
+    if widths[True] - {WINDOW}:  # some items are short
+        short = items.where(F.col("plain") & (F.col("width") < WINDOW)).select("item_id").distinct()
+        asked = benchmark.join(short, "item_id").select("item_id", _with_signs(F.col("text")).alias("asked"))
+        pairs = matched.where("plain").select("doc_id", "item_id").join(asked, "item_id")
+        whole = texts.join(pairs, "doc_id").where(F.contains(_with_signs(F.col("text")), F.col("asked"))).select("doc_id", "item_id", F.lit(True).alias("plain"))
+        matched = matched.join(short.withColumn("plain", F.lit(True)), ["item_id", "plain"], "left_anti").unionByName(
+            matched.join(whole.distinct(), ["doc_id", "item_id", "plain"], "left_semi"), allowMissingColumns=True)
     totals = items.groupBy("item_id", "plain").agg(F.countDistinct("window").alias("total"))
     best = F.max(F.struct((F.col("windows") / F.col("total")).alias("coverage"), (~F.col("plain")).alias("template"), "windows", "same_values"))
     return matched.join(totals, ["item_id", "plain"]).groupBy("doc_id", "item_id").agg(best.alias("best")).select(

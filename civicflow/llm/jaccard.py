@@ -29,7 +29,7 @@ from civicflow.llm.components import connected_components
 BLOCK_ROWS = 512
 #: Distinct n-grams that are multiplied at a time; bounds the memory of a product.
 PRODUCT_COLUMNS = 8192
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 #: Up to so many parts, sets that match in empty parts only must match in three.
 FEW_PARTS = 64
 #: Candidates up to this number (16 bytes each) are sent to every executor; more are joined by a shuffle.
@@ -38,7 +38,7 @@ _SIZE_STEP = 1.5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NO_SET = 0
 #: Text bytes whose part keys are matched in one task, and keys that a task gathers before it hands them on.
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 16 << 20
 HELD_KEYS = 1_000_000
 #: Candidates that a task sorts out together, and the most of one hub that it compares with each other.
 SORTED_ROWS = 5_000
@@ -267,9 +267,12 @@ def _sharing(table: pa.Table) -> pa.Table:
                            for name, kind in (("nodes", np.int64), ("counts", np.uint32), ("keys", np.uint32)))
     names, number = np.unique(nodes, return_inverse=True)
     # Numbers follow the order of the nodes, so the first of each key's run is its hub.
-    rows = np.sort(keys.astype(np.uint64) << np.uint64(32) | np.repeat(number, counts).astype(np.uint64))
-    key, node = rows >> np.uint64(32), rows & np.uint64(0xFFFFFFFF)
-    first = np.flatnonzero(np.diff(key, prepend=key[0] + np.uint64(1)))
+    rows = keys.astype(np.uint64)
+    rows <<= np.uint64(32)
+    rows |= np.repeat(number.astype(np.uint32), counts)
+    rows.sort()
+    key, node = (rows >> np.uint64(32)).astype(np.uint32), rows.astype(np.uint32).astype(np.uint64)
+    first = np.flatnonzero(np.diff(key, prepend=key[0] + np.uint32(1)))
     hub = np.repeat(node[first], np.diff([*first, len(rows)]))
     pairs = np.unique(hub[hub != node] << np.uint64(32) | node[hub != node])
     return pa.table({"hub": names[pairs >> np.uint64(32)], "node": names[pairs & np.uint64(0xFFFFFFFF)]})

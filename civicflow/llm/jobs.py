@@ -16,7 +16,7 @@ from civicflow.llm.html_text import extract_text
 from civicflow.llm.jaccard import near_duplicates
 from civicflow.llm.language_model import score_texts
 from civicflow.llm.packing import pack, token_pieces
-from civicflow.llm.quality import fit_classifier, score_quality
+from civicflow.llm.quality import Classifier, fit_classifier, score_quality
 from civicflow.llm.sharding import shard_documents
 from civicflow.llm.similar_vectors import most_similar
 from civicflow.llm.source_divergence import source_divergence
@@ -100,11 +100,16 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
 
 
-def quality_scores(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """Quality of every document by a classifier of the labels; fold 1 of 3 is held out."""
-    docs = _table(spark, data_dir, "documents") if docs is None else docs
+def quality_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> Classifier:
+    """A classifier of the labels; those of fold 1 of 3 are held out."""
     labels = _table(spark, data_dir, "labels").where(_fold(3) != 1).select("doc_id", F.col("quality").alias("label"))
-    scored = score_quality(docs, fit_classifier(docs, labels))
+    return fit_classifier(docs, labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by a classifier of the labels."""
+    docs = _table(spark, data_dir, "documents")
+    scored = score_quality(docs, quality_model(spark, data_dir, docs))
     return scored.withColumns({"held_out": F.coalesce(_fold(3) == 1, F.lit(False)), "predicted": (F.col("score") >= 0.5).cast("int")})
 
 

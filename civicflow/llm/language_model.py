@@ -30,7 +30,7 @@ SLOTS = 1 << 22
 SUMMED_SLOTS = 1 << 16
 SUMMED_TASKS = 64
 #: Bytes of text that a task reads together, and those whose bits it looks up at a time.
-READ_BYTES = 4 << 20
+READ_BYTES = 1 << 20
 BLOCK_BYTES = 1 << 15
 _GATES = 16
 _PRIOR = 0.2
@@ -168,7 +168,8 @@ def mix(texts: Texts, learned: np.ndarray, tables: list[np.ndarray], first: np.n
     """Natural log-probability of each text, and the mixer's weights after it; ``first``: those before.
 
     Texts are read side by side, each with weights of its own.  Where a text is among the ``learned`` ones, one occurrence
-    of each bit is left out of the counts, so weights and scores are those of unseen text.
+    of each bit is left out of the counts, so the weights are those of unseen text.  The scores are probabilities only
+    where no text is: what is left out depends on the bit itself.
     """
     order = np.argsort(-texts.size, kind="stable")
     start, size, own = texts.start[order], texts.size[order], learned[order].astype(np.float32)[:, None, None]
@@ -229,13 +230,18 @@ def score_texts(docs: DataFrame, learned: Column, topic: str | None = None) -> D
     means = learnt.agg(*[F.sum(F.col("weights")[at] * F.col("bytes")) / F.sum("bytes") for at in range(_GATES * CONTEXTS)]).first()
     first = np.array([0.3 if mean is None else mean for mean in means], dtype=np.float32).reshape(_GATES, CONTEXTS)
 
-    frequent = words.orderBy(F.desc("total"), "word").limit(FREQUENT_WORDS).toPandas()
+    # Words are taken by the magnitude of their counts, so that no more than those taken reach the driver.
+    magnitude, held, least = F.floor(F.log2("total")).cast("int"), 0, 64
+    for power, count in sorted(map(tuple, words.groupBy(magnitude).count().collect()), reverse=True):
+        held += count
+        least = power if held <= FREQUENT_WORDS else least
+    frequent = words.where(magnitude >= least).toPandas()
     common = spark.sparkContext.broadcast({bytes(word): total for word, total in zip(frequent["word"], frequent["total"], strict=True)})
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row, known, tables = TaskContext.get().partitionId() << 36, common.value, opened(counted.value)
         for frame, texts in _together(frames):
-            scores, _ = mix(texts, frame["learned"].to_numpy(dtype=bool), tables, first)
+            scores, _ = mix(texts, np.zeros(len(frame), dtype=bool), tables, first)
             out = []
             for doc_id, text, score in zip(frame["doc_id"].array, frame["text"].array, scores, strict=True):
                 found = [*_words(text), _END]

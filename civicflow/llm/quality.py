@@ -161,8 +161,12 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     left out.
     """
     ship_package(docs.sparkSession)
-    taken = (labels.where("label IN (0, 1)").select("doc_id", "label")
-             .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(fit_rows))
+    usable = labels.where("label IN (0, 1)").select("doc_id", "label")
+    # A sorted limit takes its full number of rows from every task, so most are left out before by their hash.
+    share = (fit_rows + 10 * fit_rows**0.5) / max(1, usable.count())
+    if share < 1:
+        usable = usable.where(F.xxhash64("doc_id") < F.lit(int(share * 2**64) - 2**63))
+    taken = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(fit_rows)
     rows = (docs.select("doc_id", "text").join(F.broadcast(taken), "doc_id")  # fit_rows ids at most
             .orderBy(F.xxhash64("doc_id"), "doc_id", "text").select("text", "label").coalesce(1))
 

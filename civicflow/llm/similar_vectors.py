@@ -53,7 +53,8 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     """
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * vectors.shape[1]
     kind = np.float64 if largest < 2**52 else object  # object: Python's integers, which don't overflow
-    exact_q, exact_v = queries.astype(kind), vectors.astype(kind)
+    exact_q, exact_v = ((queries, vectors) if kind is np.float64 else
+                        (np.array([[int(x) for x in row] for row in rows], dtype=object).reshape(rows.shape) for rows in (queries, vectors)))
     levels = [n for n in RESOLUTIONS if n <= vectors.shape[1]] if kind is np.float64 else []
     bounds = [(segment_bounds(exact_q, n), segment_bounds(exact_v, n)) for n in levels]
     coarse = bounds[0][0] @ bounds[0][1].T if bounds else None
@@ -109,7 +110,7 @@ def most_similar(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 64
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored.  Components are
     compared as ``floor(scale * x)``.  Vectors that are null or empty, or hold null or non-finite
     components, take no part, repeated rows count once, and only vectors of equal length are compared.  Returns ``query_id, rank`` (from 1),
-    ``vec_id, score``; ties go to the smaller ``vec_id``, and a query has fewer rows where there are
+    ``vec_id, score`` (a score beyond BIGINT is given as its nearest limit); ties go to the smaller ``vec_id``, and a query has fewer rows where there are
     fewer candidates.
     """
     ship_package(vectors.sparkSession)
@@ -127,7 +128,7 @@ def most_similar(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 64
                 found = search_block(
                     np.frombuffer(query_ids, "<i8"), np.frombuffer(rows, "<f8").reshape(-1, size),
                     np.frombuffer(ids, "<i8"), np.frombuffer(others, "<f8").reshape(-1, size), k)
-                yield pd.DataFrame({"query_id": found[0], "vec_id": found[1], "score": [int(x) for x in found[2]]})
+                yield pd.DataFrame({"query_id": found[0], "vec_id": found[1], "score": [min(max(int(x), -(1 << 63)), (1 << 63) - 1) for x in found[2]]})
 
     found = pairs.select("size", "query_ids", "queries", "ids", "rows").mapInPandas(
         search, "query_id long, vec_id long, score long")

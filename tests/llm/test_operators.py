@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import random
+import tempfile
+import zlib
 
 import numpy as np
 import pytest
@@ -21,7 +23,7 @@ from civicflow.llm.similar_vectors import most_similar
 from civicflow.llm.token_files import read_token_files, write_token_files
 from civicflow.llm.tokens import default_tokenizer
 from civicflow.llm.warc import read_archives, write_archives
-from corpus_pipeline import keep_one_of_each
+from corpus_pipeline import drop_leaks, keep_good, keep_one_of_each
 
 SCHEMA = "doc_id long, text string, score double, node long, lang string"
 
@@ -119,6 +121,41 @@ def test_short_questions_leak_word_for_word(spark):
     assert sorted((row["doc_id"], row["item_id"]) for row in found.collect()) == [(1, 1), (2, 2), (3, 3)]
 
 
+def test_single_words_and_other_signs_are_no_leaks(spark):
+    items = [(1, "Why?"), (2, "12 + 7 = ?"), (3, "What is 12 times 35?")]
+    texts = [(1, "Nobody knows why it is."), (2, "On 12/7 we met."), (3, "What is it? 12 times 35"), (None, "What is 12 times 35"), (4, "What is"), (4, "12 times 35")]
+    found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert found.collect() == []
+
+
+def test_leaks_go_row_by_row_from_the_pipeline(spark):
+    item = "A farmer, who owns nine brown cows, sells two of them and buys a goat for the children"
+    folder = tempfile.mkdtemp(prefix="pipeline-")
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    part = "We know that a farmer, who owns nine brown cows, sells some of his land."
+    rows = [(None, item, "x"), (None, "Fine.", "x"), (1, item, "y"), (1, "Fine too.", None), (2, part, "z"), (3, None, "z"), (4, "", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, coverage string")
+    kept = drop_leaks(spark, docs, folder)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([row for row in rows if row[1] != item], key=str)
+    assert drop_leaks(spark, docs.limit(0), folder).count() == 0
+
+
+def test_rejected_rows_go_from_the_pipeline_one_by_one(spark):
+    chance = random.Random(2)
+    words = ["".join(chance.choices("aeioutrnsl", k=4)) for _ in range(300)]
+    # Made-up texts: sentences of many words against shouted ones.
+    texts = [" ".join(w.upper() + "!!" if n % 2 else w for w in chance.choices(words, k=80)) for n in range(600)]
+    folder = tempfile.mkdtemp(prefix="pipeline-")
+    spark.createDataFrame([(n, 1 - n % 2) for n in range(590)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    twice = next(n for n in range(0, 590, 2) if zlib.crc32(str(n).encode()) % 3 == 1)  # a label that isn't learned
+    rows = [(n if n < 590 else None, text, 0.5) for n, text in enumerate(texts)] + [(twice, texts[1], 0.5)] * 2
+    kept = keep_good(spark, spark.createDataFrame(rows, "doc_id long, text string, score double"), folder).collect()
+    good = [row for row in rows if row[1] == row[1].lower()]
+    assert len({*map(tuple, kept)} & {*good}) > 0.97 * len(good)
+    assert all(row["text"] == row["text"].lower() for row in kept if row["doc_id"] in (None, twice))
+
+
 def test_archives_refer_to_the_first_copy(spark):
     long = "<p>" + "é" * 60 + "</p>"
     pages = [(3, "u", long), (1, None, long), (2, "v w", long), (4, "x", "short"), (5, "x", "short"), (6, "y", None)]
@@ -138,6 +175,16 @@ def test_nearest_vectors_skip_unusable_ones(spark):
     assert [tuple(row) for row in found] == want
 
 
+def test_scores_of_very_large_vectors_are_exact(spark):
+    rows = [(n, [float(2**40 + n), float(2**21 * n + 1), -3.0]) for n in range(8)]
+    vectors = spark.createDataFrame([*rows, (20, [1e300, 1.0, 1.0])], "vec_id long, embedding array<double>")
+    found = {(row["query_id"], row["vec_id"]): row["score"] for row in most_similar(vectors, vectors, 20, scale=1).collect()}
+    whole = {n: [int(x) for x in row] for n, row in [*rows, (20, [1e300, 1.0, 1.0])]}
+    for (one, other), score in found.items():
+        assert score == min(sum(a * b for a, b in zip(whole[one], whole[other])), 2**63 - 1)
+    assert len(found) == 9 * 8
+
+
 def test_repeated_vectors_count_once(spark):
     rows = [(n, [float(n), 1.0]) for n in range(9)]
     once, twice = (spark.createDataFrame(x, "vec_id long, embedding array<float>") for x in (rows, rows + rows[:5]))
@@ -175,6 +222,14 @@ def test_language_model_counts_and_probabilities(docs):
         assert row["base_score"] == pytest.approx(base.get(row["doc_id"], row["base_score"]))
 
 
+def test_training_texts_are_scored_like_any_others(spark):
+    """A probability depends on the text alone, not on whether the model has learned from it."""
+    texts = [text for _, text in _texts(20)[:20]]
+    rows = [(n, text) for n, text in enumerate(texts)] + [(100 + n, text) for n, text in enumerate(texts)]
+    scores = {row["doc_id"]: row["score"] for row in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert all(scores[n] == pytest.approx(scores[100 + n], rel=1e-5) for n in range(20))
+
+
 def test_language_model_knows_the_order_of_words_and_every_topic(spark):
     chance = random.Random(5)
     words = ["".join(chance.choices("aeioutrnsl", k=5)) for _ in range(60)]
