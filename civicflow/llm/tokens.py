@@ -12,8 +12,8 @@ from functools import lru_cache
 from struct import pack
 from unicodedata import normalize
 
-#: Pieces that a worker has met lately, and as many before, are remembered; bounds its memory to about 100 MB.
-REMEMBERED_PIECES = 250_000
+#: Pieces that a worker has met lately, and as many before, are remembered; bounds its memory to about 150 MB.
+REMEMBERED_PIECES = 400_000
 #: ASCII marks that the tokenizer splits off words; one run of them ends a word on its own.
 _MARKS = b".,;:!?#$%&*|()-"
 
