@@ -24,10 +24,10 @@ from collections.abc import Callable, Sequence
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.plans import analytics, audits, core, dashboard, ingest, patterns, quality, streams
+from civicflow.plans import analytics, audits, core, dashboard, ingest, insights, patterns, quality, streams
 from civicflow.session import RECOMMENDED_CONF
 
-JOB_MODULES = (core, dashboard, quality, audits, analytics, patterns, ingest, streams)
+JOB_MODULES = (core, dashboard, quality, audits, analytics, patterns, insights, ingest, streams)
 
 
 def runnable_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

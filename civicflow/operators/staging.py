@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +42,8 @@ def resolution_micros(created_at: Column, closed_at: Column) -> Column:
     return F.when(closed_at > created_at, elapsed_micros(created_at, closed_at))
 
 
-def clean_requests(latest: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
-    """Type, normalise and validate one version per key; no rows are removed here."""
+def clean_requests(latest: DataFrame, preset: Preset = DEFAULT, carried: Sequence[str] = ()) -> DataFrame:
+    """Type, normalise and validate deliveries; no rows are removed, and columns in ``carried`` stay as they are."""
     created_at = parse_feed_timestamp(F.col("created_date"))
     closed_at = parse_feed_timestamp(F.col("closed_date"))
     valid = valid_coordinates(F.col("latitude"), F.col("longitude"))
@@ -54,6 +56,7 @@ def clean_requests(latest: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
         validate_zip(F.col("incident_zip")).alias("zip_code"),
         coordinate(F.col("latitude"), valid).alias("lat"),
         coordinate(F.col("longitude"), valid).alias("lon"),
+        *carried,
     )
     micros = resolution_micros(F.col("created_at"), F.col("closed_at"))
     return typed.select(
@@ -61,6 +64,7 @@ def clean_requests(latest: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
         F.col("created_at").cast("date").alias("complaint_date"),
         "borough", "complaint_type", "zip_code", "lat", "lon",
         (micros / F.lit(MICROS_PER_HOUR)).cast("double").alias("resolution_hours"),
+        *carried,
     )
 
 
@@ -69,12 +73,13 @@ def in_scope(created_at: Column, preset: Preset = DEFAULT) -> Column:
     return created_at.isNotNull() & (created_at >= wall_clock(preset.min_created))
 
 
-def stage_complaints(raw: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
+def stage_complaints(raw: DataFrame, preset: Preset = DEFAULT, carried: Sequence[str] = ()) -> DataFrame:
     """Clean staged complaints: one row per surviving request key.
 
     Latest version per key first, then typing and validation, then the scope
-    filter; a key whose newest version has no usable date disappears.
+    filter; a key whose newest version has no usable date disappears.  Raw
+    columns of that version named in ``carried`` are added at the end.
     """
-    latest = latest_per_key(raw, "unique_key", columns=list(_STAGED_SOURCE))
-    cleaned = clean_requests(latest, preset)
-    return cleaned.filter(in_scope(F.col("created_at"), preset)).select(*STAGED_COLUMNS)
+    latest = latest_per_key(raw, "unique_key", columns=[*_STAGED_SOURCE, *carried])
+    cleaned = clean_requests(latest, preset, carried)
+    return cleaned.filter(in_scope(F.col("created_at"), preset)).select(*STAGED_COLUMNS, *carried)
