@@ -157,26 +157,29 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     folder = folder or scratch_path(spark, "token-files")
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        end = np.array([end_id], dtype="<u4").tobytes()
+        end, total = np.array([end_id], dtype="<u4").tobytes(), np.zeros(0, dtype=np.int64)
         for frame in frames:
             for begin in range(0, len(frame), YIELD_ROWS):
                 part = frame.iloc[begin: begin + YIELD_ROWS]
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": [
-                    _narrow(np.frombuffer(tokens.encode(text, tokenizer) + end, dtype="<u4")) for text in part["text"].array]})
+                found = [np.frombuffer(tokens.encode(text, tokenizer) + end, dtype="<u4") for text in part["text"].array]
+                counts = np.bincount(np.concatenate(found), minlength=len(total))
+                counts[: len(total)] += total
+                total = counts
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": [*map(_narrow, found)], "counts": None})
+        if len(total):
+            yield pd.DataFrame({"doc_id": [_NULL_ID], "ids": [None], "counts": [total.tobytes()]})
 
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)).alias("doc_id"), "text")
-    encoded = stored(texts.mapInPandas(encode, "doc_id long, ids binary"), "token-ids")
+    written = stored(texts.mapInPandas(encode, "doc_id long, ids binary, counts binary"), "token-ids")
+    encoded = written.where("ids IS NOT NULL").select("doc_id", "ids")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(0, dtype=np.int64)
         for frame in frames:
-            found = np.bincount(np.concatenate([_widen(x) for x in frame["ids"]]))
-            total = np.pad(total, (0, max(0, len(found) - len(total))))
-            total[: len(found)] += found
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"id": used, "n": total[used]})
+            for counts in frame["counts"]:
+                total = np.frombuffer(counts, dtype=np.int64)
+                yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[total > 0]})
 
-    counted = (encoded.select("ids").mapInPandas(count, "id long, n long")
+    counted = (written.where("counts IS NOT NULL").select("counts").mapInPandas(count, "id long, n long")
                .groupBy("id").agg(F.sum("n").alias("n")).toPandas())  # one row for each id of the vocabulary
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 0, dtype=np.int64)
     counts[counted["id"]] = counted["n"]
