@@ -4,7 +4,8 @@ A text is predicted bit by bit, from its first byte to its end.  Each predictor
 texts how often the bit was set in one context: the last two or four bytes, the word so far, the same in
 texts of one topic, or the word so far after one or two given words.  A logistic mixer combines them with
 weights that are gated by how often the word so far is known, alone and after the word before it.  The
-weights start from those that training texts ended with and are corrected after each byte of a text.
+weights start from those that training texts ended with and are corrected after each byte; long texts
+are mixed in stretches.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SUMMED_TASKS = 64
 #: Bytes of text that a task reads together, and those whose bits it looks up at a time.
 READ_BYTES = 1 << 20
 BLOCK_BYTES = 1 << 15
+#: Bytes of a text after which the mixer starts anew from the learnt weights.
+STRETCH_BYTES = 1 << 12
 _GATES = 16
 _PRIOR = 0.2
 _RATE = 0.02
@@ -118,22 +121,21 @@ def _together(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Te
 
 
 def context_counts(docs: DataFrame) -> list[tuple[int, int, bytes]]:
-    """How often the training rows have each context's slots, and how often the bit was set there: see ``opened``."""
+    """How often the training rows have an unset and a set bit in each slot of each context: see ``opened``."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables = np.zeros((CONTEXTS, 2, SLOTS), dtype=np.uint32)
+        tables = np.zeros((CONTEXTS, SLOTS * 2), dtype=np.uint32)
         for _, texts in _together(frames):
             for begin in range(0, len(texts.bytes), READ_BYTES // 4):
                 value, slots = texts.bits(np.arange(begin, min(begin + READ_BYTES // 4, len(texts.bytes))))
                 for table, slot in zip(tables, slots, strict=True):
-                    table[0] += np.bincount(slot.ravel(), minlength=SLOTS).astype(np.uint32)
-                    table[1] += np.bincount(slot[value == 1], minlength=SLOTS).astype(np.uint32)
+                    np.add.at(table, (slot * 2 + value).ravel(), np.uint32(1))
         for at, table in enumerate(tables):
             for begin in range(0, SLOTS, SUMMED_SLOTS):
-                part = table[:, begin: begin + SUMMED_SLOTS]
+                part = table[begin * 2: (begin + SUMMED_SLOTS) * 2]
                 if part.any():
                     yield pd.DataFrame({"task": [TaskContext.get().partitionId()], "context": [at], "begin": [begin],
-                                        "counts": [_packed(part.astype(np.int64))]})
+                                        "counts": [_packed(part)]})
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
         total = sum(map(_unpacked, frame["counts"]))
@@ -149,56 +151,69 @@ def context_counts(docs: DataFrame) -> list[tuple[int, int, bytes]]:
 
 
 def opened(parts: list[tuple[int, int, bytes]]) -> list[np.ndarray]:
-    """The table of each context: for every slot how often it was seen and how often with a set bit."""
+    """The table of each context: for every slot how often its bit was unset and how often set."""
     tables = [np.zeros((SLOTS, 2), dtype=np.float32) for _ in range(CONTEXTS)]
     for context, begin, counts in parts:
-        tables[context][begin: begin + SUMMED_SLOTS] = _unpacked(counts).T
+        tables[context][begin: begin + SUMMED_SLOTS] = _unpacked(counts).reshape(-1, 2)
     return tables
 
 
 def _packed(counts: np.ndarray) -> bytes:
-    return zlib.compress(np.ascontiguousarray(counts).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Counts in as few bytes each as the largest needs, which the first byte tells."""
+    width = next(width for width in (1, 2, 4, 8) if int(counts.max()) < 1 << 8 * width)
+    return bytes([width]) + zlib.compress(counts.astype(f"<u{width}").tobytes(), 1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(8, -1).T).view(np.int64).reshape(2, -1)
+    return np.frombuffer(zlib.decompress(data[1:]), dtype=f"<u{data[0]}").astype(np.int64)
 
 
 def mix(texts: Texts, learned: np.ndarray, tables: list[np.ndarray], first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Natural log-probability of each text, and the mixer's weights after it; ``first``: those before.
+    """Natural log-probability of each text, and the mean of the mixer's weights after them; ``first``: those before.
 
-    Texts are read side by side, each with weights of its own.  Where a text is among the ``learned`` ones, one occurrence
+    Stretches of ``STRETCH_BYTES`` are read side by side, each with weights of its own, so a long text takes no more steps
+    than a short one; contexts reach back over their bounds.  Where a text is among the ``learned`` ones, one occurrence
     of each bit is left out of the counts, so the weights are those of unseen text.  The scores are probabilities only
     where no text is: what is left out depends on the bit itself.
     """
-    order = np.argsort(-texts.size, kind="stable")
-    start, size, own = texts.start[order], texts.size[order], learned[order].astype(np.float32)[:, None, None]
+    parts = -(-texts.size // STRETCH_BYTES)
+    text = np.repeat(np.arange(len(parts)), parts)
+    begin = (np.arange(len(text)) - (np.cumsum(parts) - parts)[text]) * STRETCH_BYTES
+    size = np.minimum(texts.size[text] - begin, STRETCH_BYTES)
+    order = np.argsort(-size, kind="stable")
+    start, size, text = (texts.start[text] + begin)[order], size[order], text[order]
+    own = learned[text].astype(np.float32)[:, None, None]
     weights, scores, at = np.repeat(first[None], len(order), axis=0), np.zeros(len(order)), 0
+    every = np.arange(len(order))
     while at < size.max(initial=0):
         rows = int(np.searchsorted(-size, -at))  # those that go on
         steps = min(max(1, BLOCK_BYTES // rows), int(size[0]) - at)
         places = np.minimum(start[:rows, None] + np.arange(at, at + steps), (start + size - 1)[:rows, None])
         value, slots = texts.bits(places)
-        inputs, levels = np.empty((steps, rows, 8, CONTEXTS), dtype=np.float32), []
+        bit = value.astype(np.float32)
+        inputs, levels = np.empty((CONTEXTS, rows, steps, 8), dtype=np.float32), []
         for context, (table, slot) in enumerate(zip(tables, slots, strict=True)):
-            found = table[slot]
-            ones = np.maximum(found[..., 1] - own[:rows] * value, 0)
-            zeros = np.maximum(found[..., 0] - found[..., 1] - own[:rows] * (1 - value), 0)
-            inputs[..., context] = np.log((ones + _PRIOR) / (zeros + _PRIOR)).swapaxes(0, 1)
+            found = table.view(np.complex64)[slot, 0].view(np.float32).reshape(*slot.shape, 2)  # both counts in one look-up
+            zeros, ones = found[..., 0], found[..., 1]
+            if learned.any():
+                ones = np.maximum(ones - own[:rows] * bit, 0)
+                zeros = np.maximum(zeros - own[:rows] * (1 - bit), 0)
             if context in (2, 4):
-                levels.append(np.digitize((found[:, :, 0, 0] - own[:rows, :, 0]), (1, 4, 32)))
-        gates, value = (levels[0] * 4 + levels[1]).T, value.swapaxes(0, 1).astype(np.float32)
+                levels.append(np.digitize(zeros[..., 0] + ones[..., 0], (1, 4, 32)))
+            np.log((ones + _PRIOR) / (zeros + _PRIOR), out=inputs[context])
+        inputs = np.ascontiguousarray(inputs.transpose(2, 1, 3, 0))
+        gates, sign = (levels[0] * 4 + levels[1]).T, np.ascontiguousarray((2 * bit - 1).swapaxes(0, 1))
         for step in range(steps):
             rows = int(np.searchsorted(-size, -(at + step)))
-            each, gate, given, bit = np.arange(rows), gates[step, :rows], inputs[step, :rows], value[step, :rows]
+            each, gate, given, bit = every[:rows], gates[step, :rows], inputs[step, :rows], sign[step, :rows]
             weight = weights[each, gate]
-            mixed = np.clip((given @ weight[:, :, None])[..., 0], -15, 15)
-            scores[:rows] -= np.log1p(np.exp(mixed * (1 - 2 * bit))).sum(axis=1)
-            error = bit - 1 / (1 + np.exp(-mixed))
-            weights[each, gate] = weight + _RATE * (error[:, None] @ given)[:, 0]
+            odds = np.exp(-bit * np.clip(np.einsum("rbc,rc->rb", given, weight), -15, 15))  # against the bit that came
+            scores[:rows] -= np.log((1 + odds.astype(np.float64)).prod(axis=1))
+            error = bit * odds / (1 + odds)
+            weights[each, gate] = weight + _RATE * np.einsum("rb,rbc->rc", error, given)
         at += steps
-    back = np.argsort(order)
-    return scores[back], weights[back]
+    mean = np.average(weights, axis=0, weights=size) if len(size) else first
+    return np.bincount(text, scores, len(parts)), mean
 
 
 def score_texts(docs: DataFrame, learned: Column, topic: str | None = None) -> DataFrame:
@@ -223,7 +238,7 @@ def score_texts(docs: DataFrame, learned: Column, topic: str | None = None) -> D
         tables, first = opened(counted.value), np.full((_GATES, CONTEXTS), 0.3, dtype=np.float32)
         for frame, texts in _together(frames):
             _, weights = mix(texts, np.ones(len(frame), dtype=bool), tables, first)
-            yield pd.DataFrame({"weights": [np.average(weights, axis=0, weights=texts.size).ravel().astype(float)],
+            yield pd.DataFrame({"weights": [weights.ravel().astype(float)],
                                 "bytes": [float(texts.size.sum())]})
 
     learnt = rows.where("learned").select("text", "topic").mapInPandas(learn, "weights array<double>, bytes double")
