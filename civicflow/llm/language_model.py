@@ -1,18 +1,20 @@
 """Log-probabilities of texts by logistic mixing of hashed-context bit predictors.
 
-A text is predicted bit by bit, from its first byte to its end.  Each predictor has counted in all training
-texts how often the bit was set in one context: the last two or four bytes, the word so far, the same in
-texts of one topic, or the word so far after one or two given words.  A logistic mixer combines them with
-weights that are gated by how often the word so far is known, alone and after the word before it.  The
-weights start from those that training texts ended with and are corrected after each byte; long texts
-are mixed in stretches.
+A text is predicted bit by bit, word after word, to its end.  Frequent words have a Huffman code of their own; others
+follow an escape code and are spelled, each byte with a code too.  Each predictor has counted in all training texts how
+often a bit was set in one context: the beginning of the code alone, with the text's topic, with the word before or with
+the two words before; in spelled words, the last one to four bytes.  A logistic mixer combines them with weights that
+are gated by how often the words before have been seen.  They start equal in each text and are corrected after each bit;
+long texts are mixed in stretches.
 """
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,27 +22,40 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.common import ship_package, stored
+from civicflow.llm.common import ship_package, slices, stored
+from civicflow.llm.token_files import canonical_codes, code_lengths
 
-FREQUENT_WORDS = 1 << 17  # looked up without a join
+FREQUENT_WORDS = 1 << 17  # with codes of their own; looked up without a join
 HELD_COUNTS = 400_000  # words that a task counts before it hands them on
-CONTEXTS = 6
-#: Slots of each context's table; 16 that stand together serve the bits of half a byte.
-SLOTS = 1 << 22
+CONTEXTS = 4
+#: Slots of each context's table: as many as the training texts have tokens, within these bounds (powers of two).
+LEAST_SLOTS, MOST_SLOTS = 1 << 16, 1 << 22
 #: Slots that are summed together, and tasks whose tables are summed at a time.
 SUMMED_SLOTS = 1 << 16
 SUMMED_TASKS = 64
-#: Bytes of text that a task reads together, and those whose bits it looks up at a time.
-READ_BYTES = 1 << 20
-BLOCK_BYTES = 1 << 15
-#: Bytes of a text after which the mixer starts anew from the learnt weights.
-STRETCH_BYTES = 1 << 12
-_GATES = 16
+#: Words that a task mixes together, and bytes after which a long text is cut between two words.
+READ_WORDS = 200_000
+PART_BYTES = 1 << 19
+#: Bits that are looked up at a time; so many fit a processor's cache.
+BLOCK_BITS = 1 << 16
+#: Bits after which the mixer starts anew.
+STRETCH_BITS = 1 << 12
+_GATES = 32
 _PRIOR = 0.2
-_RATE = 0.02
+_RATE = 0.05
+_FIRST_WEIGHT = 0.35
 _END = b" "
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_RARE, _ENDS = 0, 1  # numbers of the escape code and of a text's end
+
+
+def _parts(text: str | None) -> Iterator[list[bytes]]:
+    """The words of a text in lists of bounded size, the last one closed by the text's end."""
+    held: list[bytes] = []
+    for part in slices((text or "").encode("utf-8", "replace").lower(), PART_BYTES):
+        if held:
+            yield held
+        held = part.split()
+    yield [*held, _END]
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -49,92 +64,132 @@ def _counted(docs: DataFrame) -> DataFrame:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: Counter = Counter()
         for frame in frames:
-            for text in frame["text"].array:
-                held.update(_words(text))
-                held[_END] += 1
-            if len(held) > HELD_COUNTS:
-                yield pd.DataFrame(held.items(), columns=["word", "n"])
-                held.clear()
+            for words in chain.from_iterable(map(_parts, frame["text"].array)):
+                held.update(words)
+                if len(held) > HELD_COUNTS:
+                    yield pd.DataFrame(held.items(), columns=["word", "n"])
+                    held.clear()
         yield pd.DataFrame(held.items(), columns=["word", "n"])
 
     return docs.where("learned").select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(
         F.sum("n").alias("total"))
 
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").lower().split()
-
-
-class Texts:
-    """Several texts in one row of bytes, each word with a closing space and each text with one more."""
-
-    def __init__(self, texts: list[bytes], topics: list[str | None]):
-        self.size = np.array([*map(len, texts)], dtype=np.int64)
+class Codes:
+    """Codes of the frequent words, of a text's end and of the escape to spelled words."""
+
+    def __init__(self, totals: dict[bytes, int], tokens: int):
+        ends = totals.pop(_END, 0)
+        self.numbers = {word: number for number, word in enumerate(totals, 2)} | {_END: _ENDS}
+        self.totals = np.array([0, ends, *totals.values()], dtype=np.int64)
+        counts = np.maximum(self.totals, 1)
+        counts[_RARE] = max(1, tokens - int(self.totals.sum()))
+        letters = np.bincount(np.frombuffer(b"".join(self.numbers), dtype=np.uint8), minlength=256) + 1
+        lengths = code_lengths(counts), code_lengths(letters)
+        #: Codes by number; those of the 256 bytes follow those of the words.
+        self.codes = np.concatenate([*map(canonical_codes, lengths)]).astype(np.uint32)
+        self.lengths = np.concatenate(lengths).astype(np.uint32)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint32(16))) * np.uint32(0x7FEB352D)
+    values = (values ^ (values >> np.uint32(15))) * np.uint32(0x846CA68B)
+    return values ^ (values >> np.uint32(16))
+
+
+class Bits:
+    """The bits of several parts of texts, one after the other, and the slots of their contexts."""
+
+    def __init__(self, parts: list[list[bytes]], topics: np.ndarray, codes: Codes, slots: int):
+        words, counts = [*chain.from_iterable(parts)], np.array([*map(len, parts)])
+        find = codes.numbers.get
+        self.number = np.array([find(word, _RARE) for word in words], dtype=np.uint32)
+        self.part = np.repeat(np.arange(len(parts)), counts)
+        first = np.cumsum(counts) - counts
+        rare = np.flatnonzero(self.number == _RARE)
+        self.rare = [words[at] for at in rare]
+
+        # A unit is a word's code or a byte of a spelled word.
+        spelled = np.zeros(len(words), dtype=np.int64)
+        spelled[rare] = [len(word) + 1 for word in self.rare]
+        start = np.cumsum(spelled + 1) - spelled - 1
+        letters = np.frombuffer(b"".join(word + _END for word in self.rare), dtype=np.uint8).astype(np.uint32)
+        coded = np.zeros(len(words) + len(letters), dtype=bool)
+        coded[start] = True
+        keys = np.empty((CONTEXTS, len(coded)), dtype=np.uint32)
+        keys[:, coded] = self._word_keys(np.repeat(first, counts), topics[self.part])
+        keys[:, ~coded] = self._letter_keys(letters, spelled[rare], topics[self.part[rare]])
+        number = np.empty(len(coded), dtype=np.int64)
+        number[coded], number[~coded] = self.number, letters + np.uint32(len(codes.totals))
+        code, length = codes.codes[number], codes.lengths[number]
+        self.size = np.add.reduceat(length, start[first], dtype=np.int64)
         self.start = np.cumsum(self.size) - self.size
-        self.bytes = np.frombuffer(b"".join(texts), dtype=np.uint8)
-        self.high, self.low = self._slots(np.array([zlib.crc32((topic or "").encode()) for topic in topics], dtype=np.uint64))
-
-    def _slots(self, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First slots for the upper and the lower half of each byte (columns) in each context (rows)."""
-        place, first = np.arange(len(self.bytes)), np.repeat(self.start, self.size)
-        opens = place == first
-        opens[1:] |= self.bytes[:-1] == _END[0]
-        word = np.maximum.accumulate(np.where(opens, place, 0))
-        before = word[np.maximum(word - 1, first)]
-        second = word[np.maximum(before - 1, first)]
-        # Sums of bytes times powers give the hash of any stretch of bytes from two of them.
-        power = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(place), _BASE)]))
-        back = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(place), _INVERSE)]))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum((self.bytes.astype(np.uint64) + np.uint64(1)) * power[:-1])])
-        own = np.repeat(topics + np.uint64(1), self.size)
-        high, low = (np.empty((CONTEXTS, len(place)), dtype=np.int32) for _ in range(2))
-        for at, since in enumerate((np.maximum(place - 2, first), np.maximum(place - 4, first), word, word, before, second)):
-            found = (sums[:-1] - sums[since]) * back[since]
-            if at == 3:
-                found += own * _INVERSE
-            high[at] = _slot(found)
-            low[at] = _slot(found + (np.uint64(1) + (self.bytes >> 4)) * np.uint64(0xD6E8FEB86659FD93))
-        return high, low
-
-    def bits(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bits of the bytes at ``places`` and their slots by context, each with a last axis of eight."""
-        byte = self.bytes[places].astype(np.int32)
-        value = byte[..., None] >> np.arange(7, -1, -1, dtype=np.int32) & 1
-        path = [half[..., None] >> np.arange(4, 0, -1, dtype=np.int32) | 1 << np.arange(4, dtype=np.int32)
-                for half in (byte >> 4, byte & 15)]
-        return value, np.concatenate([self.high[:, places][..., None] + path[0], self.low[:, places][..., None] + path[1]], axis=-1)
-
-
-def _slot(found: np.ndarray) -> np.ndarray:
-    found = (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return ((found ^ (found >> np.uint64(32))) % np.uint64(SLOTS // 16)).astype(np.int32) * 16
-
-
-def _together(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Texts]]:
-    """The rows of each frame in parts of about ``READ_BYTES``, with their texts."""
-    for frame in frames:
-        texts = [b"".join(word + _END for word in _words(text)) + _END for text in frame["text"].array]
-        part = np.cumsum([*map(len, texts)]) // READ_BYTES
-        for number in np.unique(part):
-            rows = np.flatnonzero(part == number)
-            yield frame.iloc[rows], Texts([texts[row] for row in rows], frame["topic"].iloc[rows].tolist())
-
-
-def context_counts(docs: DataFrame) -> list[tuple[int, int, bytes]]:
-    """How often the training rows have an unset and a set bit in each slot of each context: see ``opened``."""
+        self._keys, self._length, self._ends, self._spelled = keys, length, np.cumsum(length, dtype=np.int64), ~coded
+        self._code = code | np.uint32(1) << length  # a set bit before the code tells how many of its bits have been read
+        self._shift = np.uint32(33 - slots.bit_length())
+        self._units = np.repeat(np.arange(len(coded), dtype=np.int32), length)
+
+    def open(self, places: np.ndarray) -> None:
+        """Find ``value`` (set or not), ``spelled`` and the contexts of the bits at ``places``."""
+        self._unit = np.take(self._units, places, mode="clip").astype(np.int64)
+        left = (np.take(self._ends, self._unit, mode="clip") - places - 1).astype(np.uint32)
+        begun = np.take(self._code, self._unit, mode="clip") >> left
+        self.value = (begun & np.uint32(1)).astype(np.uint8)
+        self.spelled = np.take(self._spelled, self._unit, mode="clip")
+        self._node = ((begun >> np.uint32(1)) + self.spelled * np.uint32(1 << 24)) * np.uint32(0x9E3779B1)
+
+    def _word_keys(self, first: np.ndarray, topics: np.ndarray) -> list[np.ndarray]:
+        place = np.arange(len(first))
+        before, second = (np.where(place - back >= first, self.number[place - back], np.uint32(_ENDS)) for back in (1, 2))
+        return [np.zeros_like(before), _mixed(topics), _mixed(before), _mixed(_mixed(before) + second)]
+
+    def _letter_keys(self, letters: np.ndarray, sizes: np.ndarray, topics: np.ndarray) -> list[np.ndarray]:
+        at = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        last = np.zeros_like(letters)
+        for back in range(1, 5):
+            last |= np.where(at >= back, np.roll(letters, back), np.uint32(0)) << np.uint32(8 * back - 8)
+        one, two, three = (last & np.uint32((1 << 8 * count) - 1) for count in (1, 2, 3))
+        return [_mixed(one), _mixed(_mixed(two) + np.repeat(topics, sizes)), _mixed(three), _mixed(last)]
+
+    def slots(self, context: int) -> np.ndarray:
+        return ((np.take(self._keys[context], self._unit, mode="clip") + self._node) >> self._shift).astype(np.int64)
+
+
+def _read(frame: pd.DataFrame, codes: Codes, slots: int) -> Iterator[tuple[np.ndarray, Bits]]:
+    """The texts of a frame in portions of about ``READ_WORDS``, each with the rows that its parts belong to."""
+    topics = np.array([zlib.crc32((topic or "").encode()) for topic in frame["topic"].array], dtype=np.uint32)
+    rows, parts, size = [], [], 0
+    for row, text in enumerate(frame["text"].array):
+        for words in _parts(text):
+            rows.append(row)
+            parts.append(words)
+            size += len(words)
+            if size >= READ_WORDS:
+                yield np.array(rows), Bits(parts, topics[rows], codes, slots)
+                rows, parts, size = [], [], 0
+    if parts:
+        yield np.array(rows), Bits(parts, topics[rows], codes, slots)
+
+
+def context_counts(docs: DataFrame, codes, slots: int) -> list[tuple[int, int, bytes]]:
+    """How often the training rows have an unset and a set bit in each slot of each context: see ``opened``.
+
+    ``codes`` is a broadcast ``Codes``.
+    """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables = np.zeros((CONTEXTS, SLOTS * 2), dtype=np.uint32)
-        for _, texts in _together(frames):
-            for begin in range(0, len(texts.bytes), READ_BYTES // 4):
-                value, slots = texts.bits(np.arange(begin, min(begin + READ_BYTES // 4, len(texts.bytes))))
-                for table, slot in zip(tables, slots, strict=True):
-                    np.add.at(table, (slot * 2 + value).ravel(), np.uint32(1))
-        for at, table in enumerate(tables):
-            for begin in range(0, SLOTS, SUMMED_SLOTS):
+        tables = np.zeros((CONTEXTS, slots * 2), dtype=np.uint32)
+        for frame in frames:
+            for _, bits in _read(frame, codes.value, slots):
+                for begin in range(0, int(bits.size.sum()), BLOCK_BITS):
+                    bits.open(np.arange(begin, min(begin + BLOCK_BITS, int(bits.size.sum()))))
+                    for context, table in enumerate(tables):
+                        np.add.at(table, bits.slots(context) * 2 + bits.value, np.uint32(1))
+        for context, table in enumerate(tables):
+            for begin in range(0, slots, SUMMED_SLOTS):
                 part = table[begin * 2: (begin + SUMMED_SLOTS) * 2]
                 if part.any():
-                    yield pd.DataFrame({"task": [TaskContext.get().partitionId()], "context": [at], "begin": [begin],
+                    yield pd.DataFrame({"task": [TaskContext.get().partitionId()], "context": [context], "begin": [begin],
                                         "counts": [_packed(part)]})
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
@@ -147,15 +202,24 @@ def context_counts(docs: DataFrame) -> list[tuple[int, int, bytes]]:
         found = stored(found.groupBy("context", "begin", F.floor(F.col("task") / SUMMED_TASKS)).applyInPandas(add, schema), "context-counts")
         if not found.agg(F.max("task")).first()[0]:
             break
-    return [(row["context"], row["begin"], bytes(row["counts"])) for row in found.toLocalIterator()]  # of fixed size
+    return [(row["context"], row["begin"], bytes(row["counts"])) for row in found.toLocalIterator()]  # of bounded size
+
 
+_opened: dict[str, list[np.ndarray]] = {}
 
-def opened(parts: list[tuple[int, int, bytes]]) -> list[np.ndarray]:
-    """The table of each context: for every slot how often its bit was unset and how often set."""
-    tables = [np.zeros((SLOTS, 2), dtype=np.float32) for _ in range(CONTEXTS)]
-    for context, begin, counts in parts:
-        tables[context][begin: begin + SUMMED_SLOTS] = _unpacked(counts).reshape(-1, 2)
-    return tables
+
+def opened(name: str, parts: list[tuple[int, int, bytes]], slots: int) -> list[np.ndarray]:
+    """The table of each context: for every slot how often its bit was unset and how often set.
+
+    A worker keeps those of the last ``name`` for its next tasks.
+    """
+    if name not in _opened:
+        _opened.clear()
+        tables = [np.zeros((slots, 2), dtype=np.float32) for _ in range(CONTEXTS)]
+        for context, begin, counts in parts:
+            tables[context][begin: begin + SUMMED_SLOTS] = _unpacked(counts).reshape(-1, 2)
+        _opened[name] = tables
+    return _opened[name]
 
 
 def _packed(counts: np.ndarray) -> bytes:
@@ -168,60 +232,60 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data[1:]), dtype=f"<u{data[0]}").astype(np.int64)
 
 
-def mix(texts: Texts, learned: np.ndarray, tables: list[np.ndarray], first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Natural log-probability of each text, and the mean of the mixer's weights after them; ``first``: those before.
+def _inputs(bits: Bits, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """What each context (rows) says of each bit, as log-odds, and the gate of the bit."""
+    inputs, gates = np.empty((CONTEXTS, len(bits.value)), dtype=np.float32), bits.spelled * np.uint8(16)
+    for context, table in enumerate(tables):
+        found = np.take(table.view(np.complex64)[:, 0], bits.slots(context), mode="clip")  # both counts in one look-up
+        unset, are_set = found.real, found.imag
+        if context >= 2:
+            seen = unset + are_set
+            for least in (1, 4, 32):
+                gates += (seen >= least).view(np.uint8) * np.uint8(4 if context == 2 else 1)
+        np.log((are_set + np.float32(_PRIOR)) / (unset + np.float32(_PRIOR)), out=inputs[context])
+    return inputs, gates
+
 
-    Stretches of ``STRETCH_BYTES`` are read side by side, each with weights of its own, so a long text takes no more steps
-    than a short one; contexts reach back over their bounds.  Where a text is among the ``learned`` ones, one occurrence
-    of each bit is left out of the counts, so the weights are those of unseen text.  The scores are probabilities only
-    where no text is: what is left out depends on the bit itself.
+def mix(bits: Bits, tables: list[np.ndarray]) -> np.ndarray:
+    """Natural log-probability of each part.
+
+    Stretches of ``STRETCH_BITS`` are read side by side, each with weights of its own, so a long text takes no more
+    steps than a short one; contexts reach back over their bounds.
     """
-    parts = -(-texts.size // STRETCH_BYTES)
-    text = np.repeat(np.arange(len(parts)), parts)
-    begin = (np.arange(len(text)) - (np.cumsum(parts) - parts)[text]) * STRETCH_BYTES
-    size = np.minimum(texts.size[text] - begin, STRETCH_BYTES)
+    count = -(-bits.size // STRETCH_BITS)
+    part = np.repeat(np.arange(len(count)), count)
+    begin = (np.arange(len(part)) - (np.cumsum(count) - count)[part]) * STRETCH_BITS
+    size = np.minimum(bits.size[part] - begin, STRETCH_BITS)
     order = np.argsort(-size, kind="stable")
-    start, size, text = (texts.start[text] + begin)[order], size[order], text[order]
-    own = learned[text].astype(np.float32)[:, None, None]
-    weights, scores, at = np.repeat(first[None], len(order), axis=0), np.zeros(len(order)), 0
-    every = np.arange(len(order))
-    while at < size.max(initial=0):
-        rows = int(np.searchsorted(-size, -at))  # those that go on
-        steps = min(max(1, BLOCK_BYTES // rows), int(size[0]) - at)
-        places = np.minimum(start[:rows, None] + np.arange(at, at + steps), (start + size - 1)[:rows, None])
-        value, slots = texts.bits(places)
-        bit = value.astype(np.float32)
-        inputs, levels = np.empty((CONTEXTS, rows, steps, 8), dtype=np.float32), []
-        for context, (table, slot) in enumerate(zip(tables, slots, strict=True)):
-            found = table.view(np.complex64)[slot, 0].view(np.float32).reshape(*slot.shape, 2)  # both counts in one look-up
-            zeros, ones = found[..., 0], found[..., 1]
-            if learned.any():
-                ones = np.maximum(ones - own[:rows] * bit, 0)
-                zeros = np.maximum(zeros - own[:rows] * (1 - bit), 0)
-            if context in (2, 4):
-                levels.append(np.digitize(zeros[..., 0] + ones[..., 0], (1, 4, 32)))
-            np.log((ones + _PRIOR) / (zeros + _PRIOR), out=inputs[context])
-        inputs = np.ascontiguousarray(inputs.transpose(2, 1, 3, 0))
-        gates, sign = (levels[0] * 4 + levels[1]).T, np.ascontiguousarray((2 * bit - 1).swapaxes(0, 1))
-        for step in range(steps):
-            rows = int(np.searchsorted(-size, -(at + step)))
-            each, gate, given, bit = every[:rows], gates[step, :rows], inputs[step, :rows], sign[step, :rows]
-            weight = weights[each, gate]
-            odds = np.exp(-bit * np.clip(np.einsum("rbc,rc->rb", given, weight), -15, 15))  # against the bit that came
-            scores[:rows] -= np.log((1 + odds.astype(np.float64)).prod(axis=1))
-            error = bit * odds / (1 + odds)
-            weights[each, gate] = weight + _RATE * np.einsum("rb,rbc->rc", error, given)
-        at += steps
-    mean = np.average(weights, axis=0, weights=size) if len(size) else first
-    return np.bincount(text, scores, len(parts)), mean
-
-
-def score_texts(docs: DataFrame, learned: Column, topic: str | None = None) -> DataFrame:
+    start, size, part = (bits.start[part] + begin)[order], size[order], part[order]
+    going = np.searchsorted(-size, -np.arange(size[0]))  # stretches that are longer than each step
+    weights = np.full((CONTEXTS, len(order) * _GATES), _FIRST_WEIGHT, dtype=np.float32)
+    scores, own, step = np.zeros(len(order)), np.arange(len(order)) * _GATES, 0
+    while step < len(going):
+        steps = going[step: step + max(1, BLOCK_BITS // int(going[step]))]
+        bits.open(np.concatenate([start[:rows] + at for at, rows in enumerate(steps, step)]))
+        inputs, gates = _inputs(bits, tables)
+        inputs *= 1 - 2 * bits.value.astype(np.float32)  # from here on, what speaks against the bit that came
+        step, end = step + len(steps), 0
+        for rows in steps:
+            begin, end = end, end + rows
+            given, gate = inputs[:, begin:end], own[:rows] + gates[begin:end]
+            weight = np.take(weights, gate, axis=1, mode="clip")
+            odds = np.exp(np.minimum((given * weight).sum(axis=0), 80)) + 1
+            scores[:rows] -= np.log(odds)
+            weight -= given * (np.float32(_RATE) - np.float32(_RATE) / odds)
+            for each, new in zip(weights, weight, strict=True):
+                each[gate] = new
+    return np.bincount(part, scores, len(count))
+
+
+def score_texts(docs: DataFrame, learned: Column, topic: str | None = None, most_slots: int = MOST_SLOTS) -> DataFrame:
     """Score every whole text with a model of those for which ``learned`` is true.
 
     ``docs`` has ``doc_id``, ``text`` (null: empty) and may have a column ``topic`` that tells kinds of
     texts apart, however many; a text is predicted with what was counted in its own kind and in all.
     A-Z are lower-cased; tokens are the words between ASCII white space and one end for each text.
+    ``most_slots`` (a power of two) bounds the table of each context, which a worker holds with 8 bytes a slot.
     Returns for each row ``doc_id, n_tokens, n_known`` (tokens that occur in training), ``train_tokens``, ``base_score``
     (log10 probability by add-one word frequencies), ``score`` (by this model) and ``bits_per_byte``.
     """
@@ -232,41 +296,36 @@ def score_texts(docs: DataFrame, learned: Column, topic: str | None = None) -> D
     words = stored(_counted(rows), "word-counts")
     sizes = words.agg(F.count("*").alias("known"), F.sum("total").alias("tokens")).first()
     tokens, scale = sizes["tokens"] or 0, (sizes["tokens"] or 0) + sizes["known"] + 1
-    counted = spark.sparkContext.broadcast(context_counts(rows))
-
-    def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables, first = opened(counted.value), np.full((_GATES, CONTEXTS), 0.3, dtype=np.float32)
-        for frame, texts in _together(frames):
-            _, weights = mix(texts, np.ones(len(frame), dtype=bool), tables, first)
-            yield pd.DataFrame({"weights": [weights.ravel().astype(float)],
-                                "bytes": [float(texts.size.sum())]})
+    slots = min(most_slots, max(LEAST_SLOTS, 1 << tokens.bit_length()))
 
-    learnt = rows.where("learned").select("text", "topic").mapInPandas(learn, "weights array<double>, bytes double")
-    means = learnt.agg(*[F.sum(F.col("weights")[at] * F.col("bytes")) / F.sum("bytes") for at in range(_GATES * CONTEXTS)]).first()
-    first = np.array([0.3 if mean is None else mean for mean in means], dtype=np.float32).reshape(_GATES, CONTEXTS)
-
-    # Words are taken by the magnitude of their counts, so that no more than those taken reach the driver.
+    # Words are taken by the magnitude of their counts, so that no more than those taken reach the driver.  Words that
+    # occur once are spelled, as new words will be.
     magnitude, held, least = F.floor(F.log2("total")).cast("int"), 0, 64
     for power, count in sorted(map(tuple, words.groupBy(magnitude).count().collect()), reverse=True):
         held += count
-        least = power if held <= FREQUENT_WORDS else least
-    frequent = words.where(magnitude >= least).toPandas()
-    common = spark.sparkContext.broadcast({bytes(word): total for word, total in zip(frequent["word"], frequent["total"], strict=True)})
+        least = power if power and held <= FREQUENT_WORDS else least
+    frequent = words.where((magnitude >= least) | (F.col("word") == F.lit(_END))).toPandas().sort_values("word")
+    codes = spark.sparkContext.broadcast(Codes({bytes(word): total for word, total in zip(frequent["word"], frequent["total"], strict=True)}, tokens))
+    counted, name = spark.sparkContext.broadcast(context_counts(rows, codes, slots)), uuid.uuid4().hex
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        row, known, tables = TaskContext.get().partitionId() << 36, common.value, opened(counted.value)
-        for frame, texts in _together(frames):
-            scores, _ = mix(texts, np.zeros(len(frame), dtype=bool), tables, first)
-            out = []
-            for doc_id, text, score in zip(frame["doc_id"].array, frame["text"].array, scores, strict=True):
-                found = [*_words(text), _END]
-                totals = [known[word] for word in found if word in known]
-                out.append((row, doc_id, len((text or "").encode("utf-8", "replace")), len(found), score / np.log(10), len(totals),
-                            float(np.log10(np.array(totals) + 1.0).sum()), [word for word in found if word not in known]))
-                row += 1
-            yield pd.DataFrame(out, columns=["row", "doc_id", "bytes", "n_tokens", "score", "n_known", "logs", "rare"])
-
-    scored = stored(rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        row, tables = TaskContext.get().partitionId() << 36, opened(name, counted.value, slots)
+        known, logs = codes.value.totals > 0, np.log10(codes.value.totals + 1.0)
+        for frame in frames:
+            sums, rare = np.zeros((4, len(frame))), [[] for _ in range(len(frame))]
+            for owner, bits in _read(frame, codes.value, slots):
+                token = owner[bits.part]
+                sums[0] += np.bincount(owner, mix(bits, tables) / np.log(10), len(frame))
+                for at, each in enumerate((None, known[bits.number], logs[bits.number]), 1):
+                    sums[at] += np.bincount(token, each, len(frame))
+                for at, word in zip(token[bits.number == _RARE], bits.rare, strict=True):
+                    rare[at].append(word)
+            yield pd.DataFrame({
+                "row": row + np.arange(len(frame)), "doc_id": frame["doc_id"], "bytes": [len((text or "").encode("utf-8", "replace")) for text in frame["text"].array],
+                "n_tokens": sums[1].astype(np.int64), "score": sums[0], "n_known": sums[2].astype(np.int64), "logs": sums[3], "rare": rare})
+            row += len(frame)
+
+    scored = stored(rows.withColumn("doc_id", F.col("doc_id").cast("string")).select("doc_id", "text", "topic").mapInPandas(
         read, "row long, doc_id string, bytes long, n_tokens long, score double, n_known long, logs double, rare array<binary>"), "text-scores")
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row").agg(
         F.count("*").alias("more"), F.sum(F.log10(F.col("total") + 1)).alias("more_logs"))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civicflow.llm import jaccard
+from civicflow.llm import jaccard, language_model
 from civicflow.llm.decontamination import find_leaks
 from civicflow.llm.html_text import extract_text, main_text
 from civicflow.llm.jaccard import near_duplicates
@@ -230,6 +230,26 @@ def test_training_texts_are_scored_like_any_others(spark):
     assert all(scores[n] == pytest.approx(scores[100 + n], rel=1e-5) for n in range(20))
 
 
+def test_probabilities_of_all_short_texts_add_up_to_no_more_than_one(spark):
+    chance = random.Random(6)
+    words = ["".join(chance.choices("aeioutrnsl", k=5)) for _ in range(40)]
+    # Invented texts of no or one word; new words get what the known ones leave.
+    rows = [(n, chance.choice(words)) for n in range(400)] + [(1000 + n, word) for n, word in enumerate([*words, ""])]
+    scores = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 1000).where("doc_id >= 1000").collect()
+    assert 0.8 < sum(10 ** row["score"] for row in scores) <= 1 + 1e-6
+
+
+def test_a_long_text_is_read_in_parts(spark, monkeypatch):
+    text = " ".join(random.Random(7).choices(["one", "two", "three"], k=5000))
+    rows = spark.createDataFrame([(1, text), (2, "one two")], "doc_id long, text string")
+    whole = score_texts(rows, F.lit(True)).where("doc_id = 1").first()
+    parts = [*language_model._parts(text)]
+    monkeypatch.setattr(language_model, "PART_BYTES", 1000)
+    cut = [*language_model._parts(text)]
+    assert len(parts) == 1 and len(cut) > 10 and sum(cut, []) == parts[0]
+    assert whole["n_tokens"] == whole["n_known"] == 5001
+
+
 def test_language_model_knows_the_order_of_words_and_every_topic(spark):
     chance = random.Random(5)
     words = ["".join(chance.choices("aeioutrnsl", k=5)) for _ in range(60)]
