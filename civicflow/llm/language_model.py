@@ -2,15 +2,14 @@
 
 A text is predicted bit by bit, word after word, to its end.  Frequent words have a Huffman code of their own; others
 follow an escape code and are spelled, each byte with a code too.  Each predictor has counted in all training texts how
-often a bit was set in one context: the beginning of the code alone, with the text's topic, with the word before or with
-the two words before; in spelled words, the last one to four bytes.  A logistic mixer combines them with weights that
+often a bit was set in one context: the beginning of the code with the text's topic, with the word before or with the two
+words before; in spelled words, the last two to four bytes.  A logistic mixer combines them with weights that
 are gated by how often the words before have been seen.  They start equal in each text and are corrected after each bit;
 long texts are mixed in stretches.
 """
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -18,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +27,14 @@ from civicflow.llm.token_files import canonical_codes, code_lengths
 
 FREQUENT_WORDS = 1 << 17  # with codes of their own; looked up without a join
 HELD_COUNTS = 400_000  # words that a task counts before it hands them on
-CONTEXTS = 4
+CONTEXTS = 3
 #: Slots of each context's table: as many as the training texts have tokens, within these bounds (powers of two).
 LEAST_SLOTS, MOST_SLOTS = 1 << 16, 1 << 22
 #: Slots that are summed together, and tasks whose tables are summed at a time.
 SUMMED_SLOTS = 1 << 16
 SUMMED_TASKS = 64
 #: Words that a task mixes together, and bytes after which a long text is cut between two words.
-READ_WORDS = 200_000
+READ_WORDS = 300_000
 PART_BYTES = 1 << 19
 #: Bits that are looked up at a time; so many fit a processor's cache.
 BLOCK_BITS = 1 << 16
@@ -141,15 +141,15 @@ class Bits:
     def _word_keys(self, first: np.ndarray, topics: np.ndarray) -> list[np.ndarray]:
         place = np.arange(len(first))
         before, second = (np.where(place - back >= first, self.number[place - back], np.uint32(_ENDS)) for back in (1, 2))
-        return [np.zeros_like(before), _mixed(topics), _mixed(before), _mixed(_mixed(before) + second)]
+        return [_mixed(topics), _mixed(before), _mixed(_mixed(before) + second)]
 
     def _letter_keys(self, letters: np.ndarray, sizes: np.ndarray, topics: np.ndarray) -> list[np.ndarray]:
         at = np.arange(len(letters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         last = np.zeros_like(letters)
         for back in range(1, 5):
             last |= np.where(at >= back, np.roll(letters, back), np.uint32(0)) << np.uint32(8 * back - 8)
-        one, two, three = (last & np.uint32((1 << 8 * count) - 1) for count in (1, 2, 3))
-        return [_mixed(one), _mixed(_mixed(two) + np.repeat(topics, sizes)), _mixed(three), _mixed(last)]
+        two, three = (last & np.uint32((1 << 8 * count) - 1) for count in (2, 3))
+        return [_mixed(_mixed(two) + np.repeat(topics, sizes)), _mixed(three), _mixed(last)]
 
     def slots(self, context: int) -> np.ndarray:
         return ((np.take(self._keys[context], self._unit, mode="clip") + self._node) >> self._shift).astype(np.int64)
@@ -205,31 +205,22 @@ def context_counts(docs: DataFrame, codes, slots: int) -> list[tuple[int, int, b
     return [(row["context"], row["begin"], bytes(row["counts"])) for row in found.toLocalIterator()]  # of bounded size
 
 
-_opened: dict[str, list[np.ndarray]] = {}
-
-
-def opened(name: str, parts: list[tuple[int, int, bytes]], slots: int) -> list[np.ndarray]:
-    """The table of each context: for every slot how often its bit was unset and how often set.
-
-    A worker keeps those of the last ``name`` for its next tasks.
-    """
-    if name not in _opened:
-        _opened.clear()
-        tables = [np.zeros((slots, 2), dtype=np.float32) for _ in range(CONTEXTS)]
-        for context, begin, counts in parts:
-            tables[context][begin: begin + SUMMED_SLOTS] = _unpacked(counts).reshape(-1, 2)
-        _opened[name] = tables
-    return _opened[name]
+def opened(parts: list[tuple[int, int, bytes]], slots: int) -> list[np.ndarray]:
+    """The table of each context: for every slot how often its bit was unset and how often set."""
+    tables = [np.zeros((slots, 2), dtype=np.float32) for _ in range(CONTEXTS)]
+    for context, begin, counts in parts:
+        tables[context][begin: begin + SUMMED_SLOTS] = _unpacked(counts).reshape(-1, 2)
+    return tables
 
 
 def _packed(counts: np.ndarray) -> bytes:
     """Counts in as few bytes each as the largest needs, which the first byte tells."""
     width = next(width for width in (1, 2, 4, 8) if int(counts.max()) < 1 << 8 * width)
-    return bytes([width]) + zlib.compress(counts.astype(f"<u{width}").tobytes(), 1)
+    return bytes([width]) + zstandard.compress(counts.astype(f"<u{width}").tobytes(), 1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data[1:]), dtype=f"<u{data[0]}").astype(np.int64)
+    return np.frombuffer(zstandard.decompress(data[1:]), dtype=f"<u{data[0]}").astype(np.int64)
 
 
 def _inputs(bits: Bits, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -238,10 +229,10 @@ def _inputs(bits: Bits, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarra
     for context, table in enumerate(tables):
         found = np.take(table.view(np.complex64)[:, 0], bits.slots(context), mode="clip")  # both counts in one look-up
         unset, are_set = found.real, found.imag
-        if context >= 2:
+        if context:
             seen = unset + are_set
             for least in (1, 4, 32):
-                gates += (seen >= least).view(np.uint8) * np.uint8(4 if context == 2 else 1)
+                gates += (seen >= least).view(np.uint8) * np.uint8(4 if context == 1 else 1)
         np.log((are_set + np.float32(_PRIOR)) / (unset + np.float32(_PRIOR)), out=inputs[context])
     return inputs, gates
 
@@ -306,10 +297,10 @@ def score_texts(docs: DataFrame, learned: Column, topic: str | None = None, most
         least = power if power and held <= FREQUENT_WORDS else least
     frequent = words.where((magnitude >= least) | (F.col("word") == F.lit(_END))).toPandas().sort_values("word")
     codes = spark.sparkContext.broadcast(Codes({bytes(word): total for word, total in zip(frequent["word"], frequent["total"], strict=True)}, tokens))
-    counted, name = spark.sparkContext.broadcast(context_counts(rows, codes, slots)), uuid.uuid4().hex
+    counted = spark.sparkContext.broadcast(context_counts(rows, codes, slots))
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        row, tables = TaskContext.get().partitionId() << 36, opened(name, counted.value, slots)
+        row, tables = TaskContext.get().partitionId() << 36, opened(counted.value, slots)
         known, logs = codes.value.totals > 0, np.log10(codes.value.totals + 1.0)
         for frame in frames:
             sums, rare = np.zeros((4, len(frame))), [[] for _ in range(len(frame))]
