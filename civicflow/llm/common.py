@@ -2,33 +2,15 @@
 
 from __future__ import annotations
 
-import os
-import shutil
-import tempfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import SparkContext, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicflow.session import scratch_path
-
-_shipped: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of every executor (once per context)."""
-    context: SparkContext = spark.sparkContext
-    if context.applicationId in _shipped:
-        return
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    folder = tempfile.mkdtemp(prefix="civicflow-package-")
-    archive = shutil.make_archive(os.path.join(folder, "civicflow_package"), "zip",
-                                  os.path.dirname(package), os.path.basename(package))
-    context.addPyFile(archive)
-    _shipped.add(context.applicationId)
+from civicflow.session import scratch_path, ship_package
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

@@ -50,6 +50,7 @@ def damaged_words(doc_id: int | None, text: str | None, one_in: int) -> Iterator
 
 def word_counts(docs: DataFrame, min_length: int, min_count: int, one_in: int) -> DataFrame:
     """``word, n`` for the words of at least ``min_length`` letters with at least ``min_count`` occurrences."""
+    ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter = Counter()
@@ -123,7 +124,8 @@ def near_words(words: DataFrame) -> DataFrame:
     """``word, near, near_n``: every word with each word that is one edit away, and that one's count."""
     short = words.where(F.length("word") <= LONG)
     one, other = _with_keys(short, near=True).alias("one"), _with_keys(short, near=False).alias("other")
-    found = one.join(other, F.expr("one.key = other.key AND one.word <> other.word AND levenshtein(one.word, other.word, 1) = 1"))
+    # Spark takes the neighbourhoods for no larger than the words that they come from, which may look small enough to broadcast.
+    found = one.join(other.hint("merge"), F.expr("one.key = other.key AND one.word <> other.word AND levenshtein(one.word, other.word, 1) = 1"))
     ends = words.where(F.length("word") >= LONG).select(F.explode(F.array(
         F.concat(F.lit("<"), F.substring("word", 1, HALF)), F.concat(F.lit(">"), F.expr(f"right(word, {HALF})")))).alias("key"), "word", "n")
     long = ends.alias("one").join(ends.alias("other"), F.expr(

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.session import ship_package
+
 #: Days after which a past day counts half as much, so that forecasts start from the recent level.
 HALF_LIFE = 60
 #: Usual size of the effects of weekdays and weather, as a share of the level.  The fewer complaints a day has, the
@@ -49,6 +51,7 @@ def forecast_daily_volume(staged: DataFrame, weather: DataFrame, first: dt.date,
     included; ``baseline`` is their mean.  The weather of the forecast days stands in for a weather forecast.
     Complaints are counted on Spark first, so a model reads one row per day.
     """
+    ship_package(staged.sparkSession)
     last = first + dt.timedelta(days=days - 1)
     counts = (staged.filter(F.col("complaint_date").between(F.lit(since), F.lit(last)))
               .groupBy("borough", F.col("complaint_date").alias("date")).agg(F.count(F.lit(1)).alias("actual")))

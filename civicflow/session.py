@@ -7,9 +7,11 @@ create a session: they use whatever session their input DataFrames belong to.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Settings the pipeline is tuned for.  Feed times are wall-clock text, so the
@@ -24,6 +26,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_shipped: set[str] = set()
+
 
 def build_session(master: str = "local[*]", app_name: str = "civicflow",
                   shuffle_partitions: int = 8, extra: dict[str, str] | None = None) -> SparkSession:
@@ -71,3 +75,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts]) if "://" in base else os.path.join(base, *parts)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor (once per context)."""
+    context: SparkContext = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="civicflow-package-")
+    archive = shutil.make_archive(os.path.join(folder, "civicflow_package"), "zip",
+                                  os.path.dirname(package), os.path.basename(package))
+    context.addPyFile(archive)
+    _shipped.add(context.applicationId)

@@ -169,6 +169,12 @@ def test_spelling_variants_equal_all_pairs(spark, monkeypatch):
     assert any(row[3] not in (None, row[5]) for row in want)
 
 
+def test_neighbourhoods_of_few_words_are_not_broadcast(spark, capsys, tmp_path):
+    spark.createDataFrame([("harbour", 2), ("harbor", 3)], "word string, n long").write.parquet(str(tmp_path / "words"))
+    spelling.near_words(spark.read.parquet(str(tmp_path / "words"))).explain()
+    assert "SortMergeJoin [key" in capsys.readouterr().out
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert source_divergence.source_divergence(docs, 10, 10).collect() == []
