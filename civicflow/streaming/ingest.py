@@ -42,14 +42,17 @@ def _ddl(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
 
-def page_table_stream(spark: SparkSession, folder: str, table: str, station: bool = False,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed pages stored as Parquet page tables named ``<table>*.parquet`` in ``folder``."""
-    reader = (spark.readStream.schema(STATION_PAGES if station else REQUEST_PAGES)
-              .option("pathGlobFilter", f"{table}*.parquet"))
+def _table_stream(spark: SparkSession, folder: str, table: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(join_path(folder, f"{table}*.parquet"))
+
+
+def page_table_stream(spark: SparkSession, folder: str, table: str, station: bool = False,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed pages stored as Parquet page tables named ``<table>*.parquet`` in ``folder``, each a file or a folder of files."""
+    return _table_stream(spark, folder, table, STATION_PAGES if station else REQUEST_PAGES, max_files_per_trigger)
 
 
 def _now() -> dt.datetime:
@@ -227,11 +230,8 @@ def daily_borough_counts_table(spark: SparkSession, state_root: str) -> DataFram
 
 def raw_request_stream(spark: SparkSession, folder: str, table: str = "requests_raw",
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw request deliveries stored as Parquet files ``<table>*.parquet`` in ``folder``."""
-    reader = spark.readStream.schema(REQUESTS_RAW).option("pathGlobFilter", f"{table}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    """Raw request deliveries stored as Parquet tables ``<table>*.parquet`` in ``folder``, each a file or a folder of files."""
+    return _table_stream(spark, folder, table, REQUESTS_RAW, max_files_per_trigger)
 
 
 def store_rows(spark: SparkSession, store_path: str, schema) -> DataFrame:

@@ -15,7 +15,7 @@ from civicflow.config import REQUEST_FIELDS
 from civicflow.operators import current
 from civicflow.plans import streams
 from civicflow.operators.staging import stage_complaints
-from civicflow.schemas import REQUESTS_LOADED, REQUESTS_RAW
+from civicflow.schemas import REQUEST_PAGES, REQUESTS_LOADED, REQUESTS_RAW
 from civicflow.sinks.epochs import epochs_with
 from civicflow.sources import pages as page_ops
 from civicflow.streaming import ingest as streaming
@@ -163,3 +163,13 @@ def test_daily_borough_counts_of_a_hot_key_over_many_epochs(spark):
     assert len(epochs_with(spark, state, "base")) == 2
     plan = streaming.newest_versions(spark.read.parquet(landing))._jdf.queryExecution().toString()
     assert "Python" not in plan and "partial_max_by" in plan
+
+
+def test_tables_stored_as_folders_are_streamed(spark, tmp_path):
+    when = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    pages = [("a.json", when, '[{"unique_key": "1"}]'), ("b.json", when, '[{"unique_key": "2"}]')]
+    spark.createDataFrame(pages, REQUEST_PAGES).repartition(2).write.parquet(str(tmp_path / "request_pages.parquet"))
+    raw = spark.createDataFrame([], REQUESTS_RAW)
+    raw.write.parquet(str(tmp_path / "requests_raw.parquet"))
+    assert sorted(row.unique_key for row in streams.stream_current_requests(spark, str(tmp_path)).collect()) == ["1", "2"]
+    assert sorted(row.unique_key for row in streams.stream_request_pages(spark, str(tmp_path)).collect()) == ["1", "2"]
