@@ -13,6 +13,8 @@ from civicflow.functions.text import normalize_borough, title_case
 from civicflow.sinks.files import stored
 
 TRACKED = ("status", "closed_at", "borough", "complaint_type")
+#: Deliveries that a task sorts, on average.
+TASK_ROWS = 250_000
 
 
 def tracked_values(raw: DataFrame, aliases: Mapping[str, str] = BOROUGH_ALIASES) -> DataFrame:
@@ -27,11 +29,13 @@ def change_history(deliveries: DataFrame) -> DataFrame:
     """One row per version of a request: runs of deliveries, in load order, with equal ``TRACKED`` values.
 
     Deliveries are dealt to tasks by ranges of (key, load time, id), so the deliveries of a key that has very many
-    are split in order.  Runs are found within each range.  Only keys on the edge of a range can go on
+    are split in order.  More deliveries make more ranges, not larger ones.  Runs are found within each range.  Only keys on the edge of a range can go on
     in the next one, at most two for each range; their runs are joined afterwards.
     """
     order = ("ingested_at", "ingest_id")
-    dealt = deliveries.repartitionByRange("unique_key", *order).withColumn("_range", F.spark_partition_id())
+    tasks = max(deliveries.sparkSession.sparkContext.defaultParallelism, -(-deliveries.count() // TASK_ROWS))
+    dealt = (deliveries.repartitionByRange(tasks, "unique_key", *order).withColumn("_range", F.spark_partition_id())
+             .repartition(tasks, "_range", "unique_key"))
     values = F.struct(*TRACKED)
     here = Window.partitionBy("_range", "unique_key")
     by_time = here.orderBy(*order)

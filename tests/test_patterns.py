@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from civicflow.operators import history
 from civicflow.operators import patterns as pattern_ops
 from civicflow.operators.forecast import forecast_daily_volume
 from civicflow.operators.history import change_history
@@ -29,14 +30,25 @@ def _day(number):
     return DAY + dt.timedelta(days=number)
 
 
+def test_more_deliveries_make_more_tasks_of_a_history(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(history, "TASK_ROWS", 100, raising=False)
+    monkeypatch.setattr(history, "stored", lambda runs, purpose: tasks.append(runs.rdd.getNumPartitions()) or runs)
+    change_history(spark.range(2000).selectExpr(
+        "CAST(id AS string) AS unique_key", "timestamp'2024-09-01' AS ingested_at", "id AS ingest_id", "'OPEN' AS status",
+        "CAST(NULL AS timestamp_ntz) AS closed_at", "'Bronx' AS borough", "'Noise' AS complaint_type"))
+    assert tasks == [20]
+
+
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, small_dir, odd_dir, stored_views, name, sql):
     for d in (small_dir, odd_dir):
         check_against_sql(getattr(patterns, name)(spark, d), d, sql, views=stored_views(d))
 
 
-def test_history_of_a_key_that_many_tasks_share(spark):
+def test_history_of_a_key_that_many_tasks_share(spark, monkeypatch):
     """One key has most rows and runs that reach over several tasks."""
+    monkeypatch.setattr(history, "TASK_ROWS", 250, raising=False)
     chance = random.Random(1)
     rows, at = [], dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
     for number in range(3000):
