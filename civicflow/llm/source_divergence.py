@@ -9,7 +9,7 @@ occur once never reach a shuffle.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,8 @@ PREFIX_BYTES = (3, 6)
 FILTER_BITS = 1 << 26
 #: Counters that a task holds before it hands them on.
 HELD_COUNTS = 500_000
+#: Bytes of the texts whose prefixes are counted at once.
+JOINED_BYTES = 1 << 20
 #: Probabilities that are compared in one task, and sources whose distances it returns.
 COMPARED_CELLS = 4_000_000
 TILE_SOURCES = 256
@@ -43,69 +45,126 @@ def terms_of(text: bytes | None) -> Iterator[list[bytes]]:
         yield part.split()
 
 
+def _prefixes(letters: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the terms of a text of ``_LETTERS`` begin, and their first ``size`` bytes as numbers, shorter terms padded with zeros."""
+    every = np.frombuffer(letters + b" " * size, dtype=np.uint8)
+    inside = every != 32
+    begins = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    found, inside = np.zeros(len(begins), dtype=np.uint64), np.ones(len(begins), dtype=bool)
+    for at in range(size):
+        letter = every[begins + at]
+        inside &= letter != 32
+        found = found << np.uint64(8) | np.where(inside, letter, 0).astype(np.uint64)
+    return begins, found
+
+
+def prefix_counts(texts: Iterable[bytes | None], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some texts at a time, the prefixes of their terms as numbers, and how many of the texts hold each.
+
+    A prefix has at most 6 bytes, which leaves 16 bits of its number for the place of the text.
+    """
+
+    def count() -> tuple[np.ndarray, np.ndarray]:
+        begins, found = _prefixes(b" ".join(held), size)
+        place = np.searchsorted(np.cumsum([len(letters) + 1 for letters in held]), begins, side="right").astype(np.uint64)
+        return np.unique(np.unique(found << np.uint64(16) | place) >> np.uint64(16), return_counts=True)
+
+    held, filled = [], 0
+    for text in texts:
+        letters = (text or b"").translate(_LETTERS)
+        if len(letters) > JOINED_BYTES:
+            found = np.unique(np.concatenate([np.unique(_prefixes(part, size)[1]) for part in slices(letters)]))
+            yield found, np.ones(len(found), dtype=np.int64)
+            continue
+        held.append(letters)
+        filled += len(letters)
+        if filled > JOINED_BYTES or len(held) == 1 << 16:
+            yield count()
+            held, filled = [], 0
+    if held:
+        yield count()
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    names, place = np.unique(np.concatenate([found for found, _ in parts]), return_inverse=True)
+    return names, np.bincount(place, weights=np.concatenate([counts for _, counts in parts]), minlength=len(names)).astype(np.int64)
+
+
 def _counted_prefixes(docs: DataFrame, size: int, frequent: tuple[int, bytes] | None) -> DataFrame:
     """``lang, prefix, docs``: documents that hold terms with each prefix of up to ``size`` bytes, counted by task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, Counter] = defaultdict(Counter)
+        found: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
         def close() -> Iterator[pa.RecordBatch]:
-            for lang, counts in found.items():
-                kept = [(prefix, n) for prefix, n in counts.items() if _passes(lang, prefix, frequent)]
+            for lang, (numbers, counts) in found.items():
+                prefixes = (numbers << np.uint64(64 - 8 * size)).astype(">u8").view("S8").tolist()
+                if frequent:
+                    passing = Passing(lang, frequent[1])
+                    kept = np.array([passing[prefix[:frequent[0]]] for prefix in prefixes], dtype=bool)
+                    prefixes, counts = [prefix for prefix, keep in zip(prefixes, kept, strict=True) if keep], counts[kept]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(kept), pa.string()), pa.array([x for x, _ in kept], pa.binary()),
-                     pa.array([n for _, n in kept], pa.int64())], names=["lang", "prefix", "docs"])
+                    [pa.array([lang] * len(prefixes), pa.string()), pa.array(prefixes, pa.binary()), pa.array(counts, pa.int64())],
+                    names=["lang", "prefix", "docs"])
             found.clear()
 
         for batch in batches:
+            texts: dict[str, list[bytes | None]] = defaultdict(list)
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                prefixes: set[bytes] = set()
-                for terms in terms_of(text):
-                    prefixes.update([term[:size] for term in set(terms)])
-                found[lang].update(prefixes)
-            if sum(map(len, found.values())) > HELD_COUNTS:
+                texts[lang].append(text)
+            for lang, some in texts.items():
+                found[lang] = _summed([*([found[lang]] if lang in found else []), *prefix_counts(some, size)])
+            if sum(len(numbers) for numbers, _ in found.values()) > HELD_COUNTS:
                 yield from close()
         yield from close()
 
     return docs.select("lang", "text").mapInArrow(count, "lang string, prefix binary, docs long")
 
 
-def _counted_terms(docs: DataFrame, frequent: tuple[int, bytes] | None) -> DataFrame:
+def _counted_terms(docs: DataFrame, frequent: tuple[int, bytes]) -> DataFrame:
     """``lang, source, term, n, docs``: occurrences and documents of the terms of frequent prefixes, by task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
 
         def close() -> Iterator[pa.RecordBatch]:
-            for (lang, source), (times, docs) in found.items():
-                kept = [term for term in times if _passes(lang, term, frequent)]
+            passing = {lang: Passing(lang, frequent[1]) for lang, _ in found}
+            for (lang, source), (docs, more) in found.items():
+                kept = [term for term in docs if passing[lang][term[:frequent[0]]]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(kept), pa.string()), pa.array([source] * len(kept), pa.string()), pa.array(kept, pa.binary()),
-                     pa.array([times[x] for x in kept], pa.int64()), pa.array([docs[x] for x in kept], pa.int64())],
+                     pa.array([docs[x] + more.get(x, 0) for x in kept], pa.int64()), pa.array([docs[x] for x in kept], pa.int64())],
                     names=["lang", "source", "term", "n", "docs"])
             found.clear()
 
         for batch in batches:
             for lang, source, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                times, docs = found[lang, source]
-                distinct: set[bytes] = set()
+                docs, more = found[lang, source]
+                here: Counter = Counter()
                 for terms in terms_of(text):
-                    times.update(terms)
-                    distinct.update(terms)
-                docs.update(distinct)
-            if sum(len(times) for times, _ in found.values()) > HELD_COUNTS:
+                    here.update(terms)
+                docs.update(here.keys())
+                for term, n in here.items():
+                    if n > 1:  # few terms occur again in a text
+                        more[term] += n - 1
+            if sum(len(docs) for docs, _ in found.values()) > HELD_COUNTS:
                 yield from close()
         yield from close()
 
     return docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term binary, n long, docs long")
 
 
-def _passes(lang: str, term: bytes, frequent: tuple[int, bytes] | None) -> bool:
-    if frequent is None:
-        return True
-    size, bits = frequent
-    at = xxhash.xxh64_intdigest(lang.encode() + b" " + term[:size], _SEED) & (FILTER_BITS - 1)
-    return bool(bits[at >> 3] >> (at & 7) & 1)
+class Passing(dict):
+    """Whether prefixes of terms of a ``lang`` pass the filter of frequent ones; each is looked up once."""
+
+    def __init__(self, lang: str, bits: bytes):
+        super().__init__()
+        self.start, self.bits = lang.encode() + b" ", bits
+
+    def __missing__(self, prefix: bytes) -> int:
+        at = xxhash.xxh64_intdigest(self.start + prefix, _SEED) & (FILTER_BITS - 1)
+        found = self[prefix] = self.bits[at >> 3] >> (at & 7) & 1
+        return found
 
 
 def _filter_of(prefixes: DataFrame) -> bytes:

@@ -169,6 +169,20 @@ def test_spelling_variants_equal_all_pairs(spark, monkeypatch):
     assert any(row[3] not in (None, row[5]) for row in want)
 
 
+def test_prefix_counts_of_short_and_long_texts(monkeypatch):
+    monkeypatch.setattr(source_divergence, "JOINED_BYTES", 40)
+    texts = [None, b"", b"One two ones", b"on " * 30 + b"twofold", b"a", "été one-two".encode(), b"onerous tw", b"A"]
+    for size in (3, 6):
+        want = Counter()
+        for text in texts:
+            want.update({term[:size] for terms in source_divergence.terms_of(text) for term in terms})
+        found: Counter = Counter()
+        for numbers, counts in source_divergence.prefix_counts(texts, size):
+            for number, n in zip(numbers.tolist(), counts.tolist(), strict=True):
+                found[number.to_bytes(size, "big").rstrip(b"\0")] += n
+        assert found == want
+
+
 def test_neighbourhoods_of_few_words_are_not_broadcast(spark, capsys, tmp_path):
     spark.createDataFrame([("harbour", 2), ("harbor", 3)], "word string, n long").write.parquet(str(tmp_path / "words"))
     spelling.near_words(spark.read.parquet(str(tmp_path / "words"))).explain()
