@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import TaskContext
@@ -13,6 +13,20 @@ from pyspark.sql import types as T
 from civicflow.session import scratch_path, ship_package
 
 
+#: How to free what the tasks of each step remember in this worker.
+_remembered: dict[str, Callable[[], None]] = {}
+
+
+def begin_step(name: str, forget: Callable[[], None]) -> None:
+    """Free what the tasks of other steps remember in this worker; ``forget`` will free what this step's do.
+
+    Tasks of one step gain from what earlier ones met, but a worker serves many steps and would hold it all.
+    """
+    for other in [step for step in _remembered if step != name]:
+        _remembered.pop(other)()
+    _remembered[name] = forget
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
 

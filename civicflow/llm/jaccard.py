@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.llm.common import ship_package, stored
+from civicflow.llm.common import begin_step, ship_package, stored
 from civicflow.llm.components import connected_components
 
 #: Documents of a block, whose overlaps are counted together.
@@ -56,6 +56,10 @@ class WordHashes(dict):
 _hashes = WordHashes()
 
 
+def forget_words() -> None:
+    _hashes.clear()
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(31))) * _MIX
     return values ^ (values >> np.uint64(29))
@@ -195,6 +199,7 @@ def document_sets(docs: DataFrame, words: int) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_step("n-grams", forget_words)
         seen = {_NO_SET}
         for batch in batches:
             sizes, nodes, sketches = [], [], []
@@ -224,6 +229,7 @@ def _keys_in_buckets(docs: DataFrame, words: int, percent: int, buckets: int) ->
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_step("n-grams", forget_words)
         seen, nodes, keys, held = {_NO_SET}, [], [], 0
 
         def close() -> pa.RecordBatch:
@@ -332,6 +338,7 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     near = stored(likely.unionByName(sized.where(F.col("members") > HUB_ROWS).select("hub", "node")), "likely-candidates")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_step("n-grams", forget_words)
         seen = set()
         for batch in batches:
             found = {node: text for node, text in zip(*(column.to_pylist() for column in batch.columns), strict=True) if node not in seen}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.llm import tokens
-from civicflow.llm.common import ship_package, with_positions
+from civicflow.llm.common import begin_step, ship_package, with_positions
 
 #: Pieces that a task hands on at a time; bounds its memory.
 YIELD_ROWS = 1000
@@ -35,6 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     ship_package(docs.sparkSession)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        begin_step("tokens", tokens.forget_pieces)
         end = np.array([end_id], dtype="<u4").tobytes()
         columns = ["doc_id", "piece", "start", "length", "ids"]
         for frame in frames:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm import tokens
-from civicflow.llm.common import ship_package, stored
+from civicflow.llm.common import begin_step, ship_package, stored
 from civicflow.llm.files import read_all, write_new
 from civicflow.session import scratch_path
 
@@ -157,6 +157,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     folder = folder or scratch_path(spark, "token-files")
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        begin_step("tokens", tokens.forget_pieces)
         end, total = np.array([end_id], dtype="<u4").tobytes(), np.zeros(0, dtype=np.int64)
         for frame in frames:
             for begin in range(0, len(frame), YIELD_ROWS):

@@ -82,6 +82,10 @@ def _pieces(path: str) -> PieceIds:
     return PieceIds(path)
 
 
+def forget_pieces() -> None:
+    _pieces.cache_clear()
+
+
 def encode(text: str | None, path: str) -> bytes:
     """Ids of a whole text (null: none) as little-endian unsigned 32-bit integers."""
     pieces = _pieces(path)

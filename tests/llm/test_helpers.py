@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from civicflow.llm import jaccard, token_files, tokens, warc
+from civicflow.llm import common, jaccard, token_files, tokens, warc
 from civicflow.llm.html_text import main_text
 from civicflow.llm.packing import plan_sequences
 from civicflow.llm.quality import fit, pool, WordRows
@@ -167,3 +167,16 @@ def test_quality_of_held_out_texts():
     scores = model.score(np.array([pool(rows.of(text), model.vectors) for text in good[500:] + bad[300:] + [""]]))
     assert (scores[:100] > 0.5).mean() > 0.95 and (scores[100:-1] < 0.5).mean() > 0.9
     assert 0 <= scores[-1] <= 1
+
+
+def test_a_step_frees_what_other_steps_remember():
+    path = tokens.default_tokenizer()
+    common.begin_step("tokens", tokens.forget_pieces)
+    tokens.encode("some words", path)
+    common.begin_step("tokens", tokens.forget_pieces)
+    assert tokens._pieces.cache_info().currsize == 1
+    common.begin_step("n-grams", jaccard.forget_words)
+    assert tokens._pieces.cache_info().currsize == 0
+    jaccard.ngram_set("some words", 2)
+    common.begin_step("tokens", tokens.forget_pieces)
+    assert not jaccard._hashes
