@@ -13,10 +13,13 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -42,9 +45,10 @@ BLOCK_BITS = 1 << 16
 STRETCH_BITS = 1 << 12
 _GATES = 32
 _PRIOR = 0.2
-_RATE = 0.05
+_RATE = np.float32(0.05)
 _FIRST_WEIGHT = 0.35
 _END = b" "
+_SPREAD = np.uint32(0x9E3779B1)
 _RARE, _ENDS = 0, 1  # numbers of the escape code and of a text's end
 
 
@@ -80,15 +84,23 @@ class Codes:
 
     def __init__(self, totals: dict[bytes, int], tokens: int):
         ends = totals.pop(_END, 0)
-        self.numbers = {word: number for number, word in enumerate(totals, 2)} | {_END: _ENDS}
+        words = [_END, *totals]  # numbered from 1
+        self.words = pa.array(words, pa.large_binary())
         self.totals = np.array([0, ends, *totals.values()], dtype=np.int64)
         counts = np.maximum(self.totals, 1)
         counts[_RARE] = max(1, tokens - int(self.totals.sum()))
-        letters = np.bincount(np.frombuffer(b"".join(self.numbers), dtype=np.uint8), minlength=256) + 1
+        letters = np.bincount(np.frombuffer(b"".join(words), dtype=np.uint8), minlength=256) + 1
         lengths = code_lengths(counts), code_lengths(letters)
         #: Codes by number; those of the 256 bytes follow those of the words.
         self.codes = np.concatenate([*map(canonical_codes, lengths)]).astype(np.uint32)
         self.lengths = np.concatenate(lengths).astype(np.uint32)
+        #: The codes from the second highest bit on, after a set bit that tells how many of their bits have been read.
+        self.aligned = (self.codes | np.uint32(1) << self.lengths) << (np.uint32(31) - self.lengths)
+
+    def find(self, words: list[bytes]) -> np.ndarray:
+        """The numbers of words, that of the escape code for those without one."""
+        found = pc.index_in(pa.array(words, pa.large_binary()), value_set=self.words)
+        return found.fill_null(-1).to_numpy().astype(np.uint32) + np.uint32(_ENDS)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -97,13 +109,17 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint32(16))
 
 
+def _node(begun: np.ndarray) -> np.ndarray:
+    """What the bits of a code before the last one of ``begun`` add to the key of a context."""
+    return (begun >> np.uint32(1)) * _SPREAD
+
+
 class Bits:
     """The bits of several parts of texts, one after the other, and the slots of their contexts."""
 
     def __init__(self, parts: list[list[bytes]], topics: np.ndarray, codes: Codes, slots: int):
         words, counts = [*chain.from_iterable(parts)], np.array([*map(len, parts)])
-        find = codes.numbers.get
-        self.number = np.array([find(word, _RARE) for word in words], dtype=np.uint32)
+        self.number = codes.find(words)
         self.part = np.repeat(np.arange(len(parts)), counts)
         first = np.cumsum(counts) - counts
         rare = np.flatnonzero(self.number == _RARE)
@@ -119,24 +135,31 @@ class Bits:
         keys = np.empty((CONTEXTS, len(coded)), dtype=np.uint32)
         keys[:, coded] = self._word_keys(np.repeat(first, counts), topics[self.part])
         keys[:, ~coded] = self._letter_keys(letters, spelled[rare], topics[self.part[rare]])
-        number = np.empty(len(coded), dtype=np.int64)
+        number = np.empty(len(coded), dtype=np.uint32)
         number[coded], number[~coded] = self.number, letters + np.uint32(len(codes.totals))
-        code, length = codes.codes[number], codes.lengths[number]
+        length = codes.lengths[number]
         self.size = np.add.reduceat(length, start[first], dtype=np.int64)
         self.start = np.cumsum(self.size) - self.size
-        self._keys, self._length, self._ends, self._spelled = keys, length, np.cumsum(length, dtype=np.int64), ~coded
-        self._code = code | np.uint32(1) << length  # a set bit before the code tells how many of its bits have been read
+        keys[:, ~coded] += _node(np.full(1, 1 << 25, dtype=np.uint32))  # no code of a word begins like this
+        self._codes, self._number, self._keys, self._length, self._spelled = codes, number, keys, length, ~coded
         self._shift = np.uint32(33 - slots.bit_length())
-        self._units = np.repeat(np.arange(len(coded), dtype=np.int32), length)
+
+    @cached_property
+    def _units(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The unit of each bit; each unit's first bit, doubled, plus one in spelled words; its keys and code as one number."""
+        first = np.cumsum(self._length, dtype=np.int64) - self._length
+        packed = np.stack([*self._keys, self._codes.aligned[self._number]], axis=1).view(np.complex128)[:, 0]
+        return np.repeat(np.arange(len(first), dtype=np.int32), self._length), first * 2 + self._spelled, packed
 
     def open(self, places: np.ndarray) -> None:
         """Find ``value`` (set or not), ``spelled`` and the contexts of the bits at ``places``."""
-        self._unit = np.take(self._units, places, mode="clip").astype(np.int64)
-        left = (np.take(self._ends, self._unit, mode="clip") - places - 1).astype(np.uint32)
-        begun = np.take(self._code, self._unit, mode="clip") >> left
-        self.value = (begun & np.uint32(1)).astype(np.uint8)
-        self.spelled = np.take(self._spelled, self._unit, mode="clip")
-        self._node = ((begun >> np.uint32(1)) + self.spelled * np.uint32(1 << 24)) * np.uint32(0x9E3779B1)
+        units, first, packed = self._units
+        unit = np.take(units, places, mode="clip").astype(np.int64)
+        begin = np.take(first, unit, mode="clip")
+        *self._opened, code = np.take(packed, unit, mode="clip").view(np.uint32).reshape(-1, 4).T
+        begun = code >> (30 - places + (begin >> 1)).astype(np.uint32)
+        self.value, self.spelled = (begun & np.uint32(1)).astype(np.uint8), (begin & 1).astype(np.uint8)
+        self._node = _node(begun)
 
     def _word_keys(self, first: np.ndarray, topics: np.ndarray) -> list[np.ndarray]:
         place = np.arange(len(first))
@@ -152,7 +175,24 @@ class Bits:
         return [_mixed(_mixed(two) + np.repeat(topics, sizes)), _mixed(three), _mixed(last)]
 
     def slots(self, context: int) -> np.ndarray:
-        return ((np.take(self._keys[context], self._unit, mode="clip") + self._node) >> self._shift).astype(np.int64)
+        return ((self._opened[context] + self._node) >> self._shift).astype(np.int64)
+
+    def count(self, context: int, table: np.ndarray) -> None:
+        """Add to ``table`` how often each slot's bit is unset and set.
+
+        Equal units of one context are counted together, and in the order of their keys, which is that of the slots of
+        their first bits.
+        """
+        units, times = np.unique(self._keys[context].astype(np.uint64) << np.uint64(32) | self._number, return_counts=True)
+        key, number, times = (units >> np.uint64(32)).astype(np.uint32), units.astype(np.uint32), times.astype(np.uint32)
+        code, length = self._codes.aligned[number], self._codes.lengths[number]
+        for depth in range(int(length.max(initial=0))):
+            longer = length > depth
+            if not longer.all():
+                key, code, length, times = (each[longer] for each in (key, code, length, times))
+            begun = code >> np.uint32(30 - depth)
+            slots = (key + _node(begun)) >> self._shift
+            np.add.at(table, slots.astype(np.int64) * 2 + (begun & np.uint32(1)), times)
 
 
 def _read(frame: pd.DataFrame, codes: Codes, slots: int) -> Iterator[tuple[np.ndarray, Bits]]:
@@ -181,10 +221,8 @@ def context_counts(docs: DataFrame, codes, slots: int) -> list[tuple[int, int, b
         tables = np.zeros((CONTEXTS, slots * 2), dtype=np.uint32)
         for frame in frames:
             for _, bits in _read(frame, codes.value, slots):
-                for begin in range(0, int(bits.size.sum()), BLOCK_BITS):
-                    bits.open(np.arange(begin, min(begin + BLOCK_BITS, int(bits.size.sum()))))
-                    for context, table in enumerate(tables):
-                        np.add.at(table, bits.slots(context) * 2 + bits.value, np.uint32(1))
+                for context, table in enumerate(tables):
+                    bits.count(context, table)
         for context, table in enumerate(tables):
             for begin in range(0, slots, SUMMED_SLOTS):
                 part = table[begin * 2: (begin + SUMMED_SLOTS) * 2]
@@ -206,10 +244,14 @@ def context_counts(docs: DataFrame, codes, slots: int) -> list[tuple[int, int, b
 
 
 def opened(parts: list[tuple[int, int, bytes]], slots: int) -> list[np.ndarray]:
-    """The table of each context: for every slot how often its bit was unset and how often set."""
+    """The table of each context: for every slot the log-odds of a set bit and what it adds to the bit's gate."""
     tables = [np.zeros((slots, 2), dtype=np.float32) for _ in range(CONTEXTS)]
     for context, begin, counts in parts:
-        tables[context][begin: begin + SUMMED_SLOTS] = _unpacked(counts).reshape(-1, 2)
+        unset, are_set = _unpacked(counts).reshape(-1, 2).T.astype(np.float32)
+        part = tables[context][begin: begin + SUMMED_SLOTS]
+        part[:, 0] = np.log((are_set + np.float32(_PRIOR)) / (unset + np.float32(_PRIOR)))
+        if context:
+            part[:, 1] = np.searchsorted((1, 4, 32), unset + are_set, side="right") * (4 if context == 1 else 1)
     return tables
 
 
@@ -225,16 +267,13 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 def _inputs(bits: Bits, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """What each context (rows) says of each bit, as log-odds, and the gate of the bit."""
-    inputs, gates = np.empty((CONTEXTS, len(bits.value)), dtype=np.float32), bits.spelled * np.uint8(16)
+    inputs, gates = np.empty((CONTEXTS, len(bits.value)), dtype=np.float32), bits.spelled * np.float32(16)
     for context, table in enumerate(tables):
-        found = np.take(table.view(np.complex64)[:, 0], bits.slots(context), mode="clip")  # both counts in one look-up
-        unset, are_set = found.real, found.imag
+        found = np.take(table.view(np.complex64)[:, 0], bits.slots(context), mode="clip")  # both numbers in one look-up
+        inputs[context] = found.real
         if context:
-            seen = unset + are_set
-            for least in (1, 4, 32):
-                gates += (seen >= least).view(np.uint8) * np.uint8(4 if context == 1 else 1)
-        np.log((are_set + np.float32(_PRIOR)) / (unset + np.float32(_PRIOR)), out=inputs[context])
-    return inputs, gates
+            gates += found.imag
+    return inputs, gates.astype(np.int64)
 
 
 def mix(bits: Bits, tables: list[np.ndarray]) -> np.ndarray:
@@ -250,7 +289,8 @@ def mix(bits: Bits, tables: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(-size, kind="stable")
     start, size, part = (bits.start[part] + begin)[order], size[order], part[order]
     going = np.searchsorted(-size, -np.arange(size[0]))  # stretches that are longer than each step
-    weights = np.full((CONTEXTS, len(order) * _GATES), _FIRST_WEIGHT, dtype=np.float32)
+    # The weights of a gate lie side by side, with one unused, and are taken and put back as one number of 16 bytes.
+    weights = np.full((len(order) * _GATES, 4), _FIRST_WEIGHT, dtype=np.float32).view(np.complex128)[:, 0]
     scores, own, step = np.zeros(len(order)), np.arange(len(order)) * _GATES, 0
     while step < len(going):
         steps = going[step: step + max(1, BLOCK_BITS // int(going[step]))]
@@ -261,12 +301,16 @@ def mix(bits: Bits, tables: list[np.ndarray]) -> np.ndarray:
         for rows in steps:
             begin, end = end, end + rows
             given, gate = inputs[:, begin:end], own[:rows] + gates[begin:end]
-            weight = np.take(weights, gate, axis=1, mode="clip")
-            odds = np.exp(np.minimum((given * weight).sum(axis=0), 80)) + 1
+            taken = np.take(weights, gate, mode="clip")
+            weight = taken.view(np.float32).reshape(-1, 4).T[:CONTEXTS]
+            against = np.multiply(given, weight, order="C")
+            odds = against.sum(axis=0)
+            np.exp(np.minimum(odds, 80, out=odds), out=odds)
+            odds += 1
             scores[:rows] -= np.log(odds)
-            weight -= given * (np.float32(_RATE) - np.float32(_RATE) / odds)
-            for each, new in zip(weights, weight, strict=True):
-                each[gate] = new
+            np.subtract(_RATE, np.divide(_RATE, odds, out=odds), out=odds)
+            weight -= np.multiply(given, odds, out=against)
+            weights[gate] = taken
     return np.bincount(part, scores, len(count))
 
 

@@ -279,3 +279,16 @@ def test_empty_tables_give_empty_results(spark, no_docs):
     assert most_similar(vectors, vectors, 3).count() == 0
     model = fit_classifier(no_docs, spark.createDataFrame([], "doc_id long, label int"))
     assert score_quality(no_docs, model).count() == 0
+
+
+def test_bits_are_counted_together_as_one_by_one():
+    # texts made up for the test
+    texts = [" ".join(random.Random(seed).choices(["one", "two", "three", "Ünique", f"rare{seed}"], k=200)) for seed in range(5)]
+    parts = [part for text in texts for part in language_model._parts(text)]
+    codes = language_model.Codes({b"one": 300, b"two": 200, b"three": 200, b" ": 5}, 1005)
+    bits = language_model.Bits(parts, np.arange(5, dtype=np.uint32) % 2, codes, 1 << 10)
+    bits.open(np.arange(bits.size.sum()))
+    for context in range(language_model.CONTEXTS):
+        table = np.zeros(2 << 10, dtype=np.uint32)
+        bits.count(context, table)
+        assert table.tolist() == np.bincount(bits.slots(context) * 2 + bits.value, minlength=2 << 10).tolist()
